@@ -161,18 +161,15 @@ _YEAR_LAST = r"^([0-9]{1,2})([-/.])([0-9]{1,2})\2([0-9]{4})$"
 
 
 def _iso_fallbacks(text: Column) -> Column:
-    y1 = F.regexp_extract(text, _YEAR_FIRST, 1).try_cast("int")
-    m1 = F.regexp_extract(text, _YEAR_FIRST, 3).try_cast("int")
-    d1 = F.regexp_extract(text, _YEAR_FIRST, 4).try_cast("int")
-    a = F.regexp_extract(text, _YEAR_LAST, 1).try_cast("int")
-    sep = F.regexp_extract(text, _YEAR_LAST, 2)
-    b = F.regexp_extract(text, _YEAR_LAST, 3).try_cast("int")
-    y2 = F.regexp_extract(text, _YEAR_LAST, 4).try_cast("int")
-    first = text.rlike(_YEAR_FIRST) & _is_real_date(y1, m1, d1)
+    # The shape regexes decide which reading applies; the numbers themselves
+    # come from one split on the separators, which keeps generated code small.
+    parts = F.split(text, "[-/.]", 3)
+    n1, n2, n3 = (F.try_element_at(parts, F.lit(i)).try_cast("int") for i in (1, 2, 3))
+    slash = F.substring(text, F.length(F.try_element_at(parts, F.lit(1))) + 1, 1) == "/"
     last = text.rlike(_YEAR_LAST)
-    return (F.when(first, _iso_text(y1, m1, d1))
-            .when(last & _is_real_date(y2, b, a), _iso_text(y2, b, a))
-            .when(last & (sep == "/") & _is_real_date(y2, a, b), _iso_text(y2, a, b)))
+    return (F.when(text.rlike(_YEAR_FIRST) & _is_real_date(n1, n2, n3), _iso_text(n1, n2, n3))
+            .when(last & _is_real_date(n3, n2, n1), _iso_text(n3, n2, n1))
+            .when(last & slash & _is_real_date(n3, n1, n2), _iso_text(n3, n1, n2)))
 
 
 def iso_date_text(c: Column | str, preferred: str | None = None) -> Column:
@@ -198,7 +195,14 @@ def normalize_date(c: Column | str, preferred: str | None = None) -> Column:
     (day first) and ``02/13/2026`` (month first) can share one column.
     """
     raw = col_of(c)
-    return F.when(raw.isNotNull(), F.coalesce(iso_date_text(raw, preferred), strip(raw)))
+    general = F.when(raw.isNotNull(), F.coalesce(iso_date_text(raw, preferred), strip(raw)))
+    if preferred not in (None,) + FALLBACK_DATE_FORMATS:
+        return general
+    # Fast path for text that is already an ISO date: none of the shipped
+    # formats can read it as another date, so a real date is kept as it is.
+    y, m, d = (F.substring(raw, pos, n).try_cast("int") for pos, n in ((1, 4), (6, 2), (9, 2)))
+    iso = raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & _is_real_date(y, m, d)
+    return F.when(iso, raw).otherwise(general)
 
 
 # ---------------------------------------------------------------------------

@@ -148,9 +148,15 @@ def file_dirt_summary(files: DataFrame, conformed: DataFrame) -> DataFrame:
 
 def unparsed_dates(conformed: DataFrame) -> DataFrame:
     """Each date text no format could parse, with ``filas`` and ``archivos``."""
-    bad = conformed.filter(F.col("Fecha").isNotNull() & ~is_iso_date("Fecha"))
-    return bad.groupBy("Fecha").agg(F.count(F.lit(1)).alias("filas"),
-                                   F.count_distinct("file_id").alias("archivos"))
+    # Aggregate first and test the date on the aggregate's output: a filter on
+    # a grouping column would be pushed into the scan and inline the whole
+    # date-cleaning expression a second time.
+    per_file = conformed.groupBy("Fecha", "file_id").agg(
+        F.count(F.lit(1)).alias("filas"),
+        F.max(F.col("Fecha").isNotNull() & ~is_iso_date("Fecha")).alias("_bad"))
+    return (per_file.filter(F.col("_bad")).groupBy("Fecha")
+            .agg(F.sum("filas").cast("bigint").alias("filas"),
+                 F.count(F.lit(1)).alias("archivos")))
 
 
 def source_period_mismatch(master: DataFrame) -> DataFrame:

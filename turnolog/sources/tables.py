@@ -4,13 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-ROW_TABLES = ("layout_a_rows", "layout_b_rows", "layout_c_lines")
+ROW_TABLES = ("layout_a_rows", "layout_b_rows", "layout_c_lines", "master_prior")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``<folder>/<name>.parquet``.
 
     Parquet keeps filters and column pruning at the scan, so callers select
-    only the columns they use.
+    only the columns they use. Row tables are spread when their scan is thin.
     """
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread_thin_scan(df) if name in ROW_TABLES else df
+
+
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as one large row group reads as a single task, which would
+    leave every later narrow stage on one core. Such a scan is redistributed
+    round-robin; a scan with enough splits (the normal case for large tables)
+    is returned untouched, so no shuffle is added where it is not needed.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
