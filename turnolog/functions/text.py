@@ -51,3 +51,9 @@ def null_if_token(c: Column | str) -> Column:
 def is_iso_date(c: Column | str) -> Column:
     """True when the text has the form ``yyyy-MM-dd`` (four, two and two digits)."""
     return F.coalesce(col_of(c).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.lit(False))
+
+
+def is_real_iso_date(c: Column | str) -> Column:
+    """True when the text has the form ``yyyy-MM-dd`` and names a real calendar date."""
+    c = col_of(c)
+    return is_iso_date(c) & F.try_to_date(c, F.lit("yyyy-MM-dd")).isNotNull()

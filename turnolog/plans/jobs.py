@@ -19,7 +19,7 @@ from turnolog.functions.cleaning import (clean_quantity as clean_quantity_expr,
                                          normalize_date as normalize_date_expr,
                                          normalize_machine as normalize_machine_expr,
                                          normalize_product as normalize_product_expr)
-from turnolog.operators import consolidate, deliveries, kpis, merge, quality
+from turnolog.operators import analytics, consolidate, deliveries, graph, kpis, matching, merge, quality
 from turnolog.operators.conform import conform_layout
 from turnolog.plans.landing import Landing
 from turnolog.session import run_folder
@@ -509,3 +509,49 @@ def append_new_records(spark: SparkSession, tables: str, store: str | None = Non
 def master_vs_prior_diff(spark: SparkSession, tables: str) -> DataFrame:
     land = Landing(spark, tables)
     return merge.diff_on_shared_labels(land.master, land.master_prior)
+
+
+# ---------------------------------------------------------------------------
+# Sketches, samples, crews, outliers, forecasts and name resolution
+# ---------------------------------------------------------------------------
+
+
+def approx_master_profile(spark: SparkSession, tables: str) -> DataFrame:
+    from turnolog.operators.profile import approx_master_profile as profile
+    return profile(_master(spark, tables))
+
+
+def approx_quantity_quantiles_by_machine(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.approx_quantiles_by_machine(_master(spark, tables))
+
+
+def heavy_hitter_operators(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.heavy_hitter_operators(_master(spark, tables))
+
+
+def approx_distinct_operators_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.approx_distinct_operators_by_day(_master(spark, tables))
+
+
+def review_sample_by_source(spark: SparkSession, tables: str, k: int = 20) -> DataFrame:
+    return analytics.sample_per_label(_master(spark, tables), k)
+
+
+def shift_crew_components(spark: SparkSession, tables: str) -> DataFrame:
+    return graph.crews(_master(spark, tables))
+
+
+def quantity_outlier_detection(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.quantity_outliers(_master(spark, tables))
+
+
+def production_forecast_by_machine(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.monthly_forecast_by_machine(_master(spark, tables))
+
+
+def product_catalog_matching(spark: SparkSession, tables: str) -> DataFrame:
+    return matching.product_catalog(_master(spark, tables))
+
+
+def operator_identity_resolution(spark: SparkSession, tables: str) -> DataFrame:
+    return matching.operator_identities(_master(spark, tables))

@@ -14,17 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnolog.functions.text import strip
+from turnolog.operators.joins import join_small
 from turnolog.sources.layouts import PRESETS, LayoutSpec
 
 log = logging.getLogger(__name__)
 
 LOADED, MISSING, EMPTY, MISSING_COLUMN = "loaded", "missing", "empty", "missing_column"
 
-# Largest file listing joined to row tables by broadcast; beyond it the join
-# shuffles both sides and adaptive execution splits hot files.
-BROADCAST_MAX_FILES = 1_000_000
-
-
 def _per_layout(specs: dict[str, LayoutSpec], value, default=None) -> Column:
     expr = None
     for name, spec in specs.items():
@@ -87,13 +83,7 @@ def loadable_files(export_files: DataFrame, layout: str | None = None,
     return files.select("file_id", "layout", "source_label", "header", "arrived_at")
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_FILES) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows, checked with a bounded scan."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def attach_files(rows: DataFrame, files: DataFrame, how: str = "inner",
-                 max_rows: int = BROADCAST_MAX_FILES) -> DataFrame:
+def attach_files(rows: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
     """Join row-level data to per-file attributes on ``file_id``.
 
     The per-file side is broadcast when a bounded count proves it small, so
@@ -101,8 +91,7 @@ def attach_files(rows: DataFrame, files: DataFrame, how: str = "inner",
     of all rows costs nothing extra. Otherwise both sides are shuffled and
     adaptive execution splits skewed files.
     """
-    side = F.broadcast(files) if fits_broadcast(files, max_rows) else files
-    return rows.join(side, "file_id", how)
+    return join_small(rows, files, "file_id", how)
 
 
 def warn_skipped(audit: DataFrame, shown: int = 20) -> int:
