@@ -56,4 +56,4 @@ def is_iso_date(c: Column | str) -> Column:
 def is_real_iso_date(c: Column | str) -> Column:
     """True when the text has the form ``yyyy-MM-dd`` and names a real calendar date."""
     c = col_of(c)
-    return is_iso_date(c) & F.try_to_date(c, F.lit("yyyy-MM-dd")).isNotNull()
+    return is_iso_date(c) & F.try_to_date(c, "yyyy-MM-dd").isNotNull()

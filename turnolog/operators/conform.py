@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from turnolog.functions.cleaning import (clean_quantity, coerce_integer, normalize_date,
                                          normalize_machine, normalize_product)
+from turnolog.functions.memo import per_context
 from turnolog.functions.text import null_if_token
 from turnolog.sources.csvlines import parse_records
 from turnolog.sources.files import attach_files, loadable_files
@@ -25,7 +26,7 @@ CONFORMED_COLUMNS = ("file_id", "line_no") + CANONICAL + ("Origen",)
 
 
 def raw_records(export_files: DataFrame, rows: DataFrame, spec: LayoutSpec,
-                files: DataFrame | None = None) -> DataFrame:
+                files: DataFrame | None = None, broadcast: bool | None = None) -> DataFrame:
     """Raw text records of the loadable files of one layout, with ``source_label``.
 
     For a line table (a layout with a preamble, or any table with a ``line``
@@ -40,11 +41,12 @@ def raw_records(export_files: DataFrame, rows: DataFrame, spec: LayoutSpec,
     if "line" in rows.columns:
         heads = files.select("file_id", "source_label", "header")
         return parse_records(rows.select("file_id", "line_no", "line"), heads, names,
-                             spec.preamble_lines, spec.delimiter, out_names=cols)
+                             spec.preamble_lines, spec.delimiter, out_names=cols, broadcast=broadcast)
     body = rows.select("file_id", "line_no", *cols)
-    return attach_files(body, files.select("file_id", "source_label"))
+    return attach_files(body, files.select("file_id", "source_label"), broadcast=broadcast)
 
 
+@per_context
 def conformed_columns(spec: LayoutSpec) -> list:
     """Cleaning projection from raw text columns to the canonical record."""
     src = {canon: F.col(table_column(s)) for s, canon in spec.column_map}
@@ -65,30 +67,33 @@ def conformed_columns(spec: LayoutSpec) -> list:
 
 
 def conform_layout(export_files: DataFrame, rows: DataFrame, spec: LayoutSpec,
-                   files: DataFrame | None = None) -> DataFrame:
+                   files: DataFrame | None = None, broadcast: bool | None = None) -> DataFrame:
     """Canonical records of every body row of the loadable files of a layout.
 
     Output columns: ``file_id``, ``line_no``, ``Fecha``, ``Producto``,
     ``Cantidad``, ``Maquina``, ``Operador``, ``Origen``. No row is dropped or
     merged: repeated lines stay repeated.
     """
-    raw = raw_records(export_files, rows, spec, files)
+    raw = raw_records(export_files, rows, spec, files, broadcast)
     return raw.select("file_id", "line_no", *conformed_columns(spec))
 
 
-def conform_layout_a(export_files: DataFrame, layout_a_rows: DataFrame) -> DataFrame:
+def conform_layout_a(export_files: DataFrame, layout_a_rows: DataFrame,
+                     broadcast: bool | None = None) -> DataFrame:
     """Conform comma exports with the canonical header."""
-    return conform_layout(export_files, layout_a_rows, LAYOUT_A)
+    return conform_layout(export_files, layout_a_rows, LAYOUT_A, broadcast=broadcast)
 
 
-def conform_layout_b(export_files: DataFrame, layout_b_rows: DataFrame) -> DataFrame:
+def conform_layout_b(export_files: DataFrame, layout_b_rows: DataFrame,
+                     broadcast: bool | None = None) -> DataFrame:
     """Conform semicolon exports whose header names differ (day-first dates)."""
-    return conform_layout(export_files, layout_b_rows, LAYOUT_B)
+    return conform_layout(export_files, layout_b_rows, LAYOUT_B, broadcast=broadcast)
 
 
-def conform_layout_c(export_files: DataFrame, layout_c_lines: DataFrame) -> DataFrame:
+def conform_layout_c(export_files: DataFrame, layout_c_lines: DataFrame,
+                     broadcast: bool | None = None) -> DataFrame:
     """Conform legacy exports: skip the preamble, net approved minus rejected."""
-    return conform_layout(export_files, layout_c_lines, LAYOUT_C)
+    return conform_layout(export_files, layout_c_lines, LAYOUT_C, broadcast=broadcast)
 
 
 def conform_all(export_files: DataFrame, layout_a_rows: DataFrame, layout_b_rows: DataFrame,

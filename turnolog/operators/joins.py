@@ -15,13 +15,15 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def join_small(big: DataFrame, side: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS, small: bool | None = None) -> DataFrame:
     """Join ``big`` to a per-key side, broadcasting that side when it is proven small.
 
     A broadcast keeps ``big`` where it is, so a key holding a third of all rows
     costs nothing extra. Beyond ``max_rows`` both sides are shuffled and
-    adaptive execution splits skewed keys.
+    adaptive execution splits skewed keys. ``small`` passes a size decision
+    already made (for example for a table this side is a subset of).
     """
-    side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
-    return big.join(side, on, how)
+    if small is None:
+        small = fits_broadcast(side, max_rows)
+    return big.join(F.broadcast(side) if small else side, on, how)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from turnolog.operators.conform import conform_layout_a, conform_layout_b, conform_layout_c
 from turnolog.operators.consolidate import distinct_records, union_sources
+from turnolog.operators.joins import fits_broadcast
 from turnolog.sources.files import classify_files, loadable_files
 from turnolog.sources.layouts import LAYOUT_C, MASTER_COLUMNS
 from turnolog.sources.csvlines import parse_records
@@ -49,6 +50,11 @@ class Landing:
         prior = self.table("master_prior")
         return prior.select(*[prior[c.lower()].alias(c) for c in MASTER_COLUMNS])
 
+    @cached_property
+    def listing_fits(self) -> bool:
+        """Whether the file listing may be broadcast; every subset of it then may too."""
+        return fits_broadcast(self.export_files)
+
     @cached_property
     def audit(self) -> DataFrame:
         return classify_files(self.export_files)
@@ -58,15 +64,15 @@ class Landing:
 
     @cached_property
     def conformed_a(self) -> DataFrame:
-        return conform_layout_a(self.export_files, self.layout_a_rows)
+        return conform_layout_a(self.export_files, self.layout_a_rows, self.listing_fits)
 
     @cached_property
     def conformed_b(self) -> DataFrame:
-        return conform_layout_b(self.export_files, self.layout_b_rows)
+        return conform_layout_b(self.export_files, self.layout_b_rows, self.listing_fits)
 
     @cached_property
     def conformed_c(self) -> DataFrame:
-        return conform_layout_c(self.export_files, self.layout_c_lines)
+        return conform_layout_c(self.export_files, self.layout_c_lines, self.listing_fits)
 
     @cached_property
     def union(self) -> DataFrame:
@@ -83,4 +89,5 @@ class Landing:
         """Raw text records of loadable legacy files, fields named in lower case."""
         files = self.loadable("C").select("file_id", "source_label", "header")
         return parse_records(self.layout_c_lines.select("file_id", "line_no", "line"), files,
-                             LAYOUT_C.required, LAYOUT_C.preamble_lines, LAYOUT_C.delimiter)
+                             LAYOUT_C.required, LAYOUT_C.preamble_lines, LAYOUT_C.delimiter,
+                             broadcast=self.listing_fits)

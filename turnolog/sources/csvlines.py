@@ -54,7 +54,7 @@ def header_positions(header: Column, names: tuple[str, ...], delimiter: str = ",
 
 def parse_records(lines: DataFrame, headers: DataFrame, names: tuple[str, ...],
                   preamble_lines: int, delimiter: str = ",",
-                  out_names: tuple[str, ...] | None = None) -> DataFrame:
+                  out_names: tuple[str, ...] | None = None, broadcast: bool | None = None) -> DataFrame:
     """Bind each body line of each file to that file's header, by position.
 
     ``lines`` holds ``file_id``, ``line_no`` and ``line``; ``headers`` holds
@@ -74,7 +74,7 @@ def parse_records(lines: DataFrame, headers: DataFrame, names: tuple[str, ...],
     body = lines.filter((F.col("line_no") > header_line) & (F.col("line") != ""))
     # The split is its own projection so that it runs once per line, not once
     # per picked field; the optimizer keeps an expensive shared expression apart.
-    joined = attach_files(body, heads).withColumn("_fields", split_fields(F.col("line"), delimiter))
+    joined = attach_files(body, heads, broadcast=broadcast).withColumn("_fields", split_fields(F.col("line"), delimiter))
     picked = [
         null_if_token(F.when(F.col(c) > 0, F.try_element_at(F.col("_fields"), F.col(c)))).alias(o)
         for c, o in zip(pos_cols, out_names)

@@ -13,6 +13,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnolog.functions.memo import per_context
 from turnolog.functions.text import strip
 from turnolog.operators.joins import join_small
 from turnolog.sources.layouts import PRESETS, LayoutSpec
@@ -36,10 +37,25 @@ def classify_files(export_files: DataFrame, specs: dict[str, LayoutSpec] | None
     ``missing_column`` (a required header name is absent) or ``loaded``.
     ``faltantes`` lists absent required names in layout order; ``extras`` lists
     the header's other names in header order. Files whose layout has no spec
-    are ``missing_column`` with every name of no layout required, and are not
-    loadable.
+    are ``missing_column`` and are not loadable.
     """
     specs = specs or PRESETS
+    estado, faltantes, extras = _classify_columns(tuple(sorted(specs.items())))
+    listed = export_files.select(
+        "file_id", "file_name", "layout", "source_label", "arrived_at", "byte_size", "header"
+    )
+    out = listed.withColumn("estado", estado)
+    in_audit = F.col("estado").isin(MISSING_COLUMN, LOADED)
+    return (
+        out.withColumn("faltantes", F.when(in_audit, faltantes))
+        .withColumn("extras", F.when(in_audit, extras))
+        .withColumn("loadable", F.col("estado") == LOADED)
+    )
+
+
+@per_context
+def _classify_columns(spec_items: tuple) -> tuple[Column, Column, Column]:
+    specs = dict(spec_items)
     required = _per_layout(specs, lambda s: F.array(*[F.lit(n) for n in s.required]),
                            F.array().cast("array<string>"))
     delim_rx = _per_layout(specs, lambda s: F.lit(_split_regex(s.delimiter)), None)
@@ -58,16 +74,7 @@ def classify_files(export_files: DataFrame, specs: dict[str, LayoutSpec] | None
         .when(~known | (F.size(faltantes) > 0), F.lit(MISSING_COLUMN))
         .otherwise(F.lit(LOADED))
     )
-    listed = export_files.select(
-        "file_id", "file_name", "layout", "source_label", "arrived_at", "byte_size", "header"
-    )
-    out = listed.withColumn("estado", estado)
-    in_audit = F.col("estado").isin(MISSING_COLUMN, LOADED)
-    return (
-        out.withColumn("faltantes", F.when(in_audit, faltantes))
-        .withColumn("extras", F.when(in_audit, extras))
-        .withColumn("loadable", F.col("estado") == LOADED)
-    )
+    return estado, faltantes, extras
 
 
 def _split_regex(delimiter: str) -> str:
@@ -83,15 +90,17 @@ def loadable_files(export_files: DataFrame, layout: str | None = None,
     return files.select("file_id", "layout", "source_label", "header", "arrived_at")
 
 
-def attach_files(rows: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
+def attach_files(rows: DataFrame, files: DataFrame, how: str = "inner",
+                 broadcast: bool | None = None) -> DataFrame:
     """Join row-level data to per-file attributes on ``file_id``.
 
     The per-file side is broadcast when a bounded count proves it small, so
     the row table is never shuffled for this join and a file holding a third
     of all rows costs nothing extra. Otherwise both sides are shuffled and
-    adaptive execution splits skewed files.
+    adaptive execution splits skewed files. ``broadcast`` passes a decision
+    already made for the whole listing, which bounds every subset of it.
     """
-    return join_small(rows, files, "file_id", how)
+    return join_small(rows, files, "file_id", how, small=broadcast)
 
 
 def warn_skipped(audit: DataFrame, shown: int = 20) -> int:

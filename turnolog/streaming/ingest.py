@@ -91,10 +91,15 @@ def merge_batch(spark: SparkSession, notices: DataFrame, batch_id: int, tables:
      .partitionBy("batch").parquet(paths.errors))
     files = audit.filter(F.col("loadable")).select("file_id", "layout", "source_label", "header",
                                                    "arrived_at").cache()
+    # A micro-batch announces at most files_per_batch files, so their ids are a
+    # short literal list; as a scan filter it lets the row tables skip every
+    # row group and partition that holds other files.
+    ids = [r["file_id"] for r in files.select("file_id").collect()]
     parts = []
     for spec, table in _ROW_TABLES:
-        rows = read_table(spark, tables, table)
-        parts.append(conform_layout(notices, rows, spec, files.filter(F.col("layout") == spec.layout))
+        rows = read_table(spark, tables, table).filter(F.col("file_id").isin(ids))
+        parts.append(conform_layout(notices, rows, spec, files.filter(F.col("layout") == spec.layout),
+                                    broadcast=True)
                      .select(*MASTER_COLUMNS))
     fresh = distinct_records(parts[0].unionByName(parts[1]).unionByName(parts[2]))
     held = _read_or_none(spark, paths.master, MASTER_SCHEMA)
@@ -104,20 +109,21 @@ def merge_batch(spark: SparkSession, notices: DataFrame, batch_id: int, tables:
                    .join(F.broadcast(labels), "Origen", "left_semi")
                    .select(*MASTER_COLUMNS))
         fresh = fresh.subtract(earlier)
-    added = fresh.withColumn("batch", F.lit(batch_id).cast("bigint")).cache()
+    added = fresh.withColumn("batch", F.lit(batch_id).cast("bigint"))
     (added.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("Origen", "batch").parquet(paths.master))
-    deltas = (added.filter(F.col("Maquina").isNotNull()).groupBy("Maquina", "batch")
+    # The deltas read back only this batch's partitions instead of recomputing it.
+    written = spark.read.schema(MASTER_SCHEMA).parquet(paths.master).filter(F.col("batch") == batch_id)
+    deltas = (written.filter(F.col("Maquina").isNotNull()).groupBy("Maquina", "batch")
               .agg(F.sum("Cantidad").cast("bigint").alias("Total_Piezas"),
                    F.count(F.lit(1)).alias("Registros")))
     (deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(paths.totals))
-    added.unpersist()
     files.unpersist()
 
 
 def start_ingest(spark: SparkSession, notices_dir: str, tables: str, paths: IngestPaths,
-                 files_per_batch: int = 4, available_now: bool = True) -> StreamingQuery:
+                 files_per_batch: int = 16, available_now: bool = True) -> StreamingQuery:
     """Start the ingest stream over ``notices_dir``; returns the running query.
 
     With ``available_now`` the query processes every notice present and stops,
