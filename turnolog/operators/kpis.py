@@ -221,3 +221,30 @@ def cross_source_repeats(master: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("Origen")).alias("origenes"),
                  F.count(F.lit(1)).alias("n"))
             .filter(F.col("n") >= 2))
+
+
+def plant_of(file_name) -> F.Column:
+    """The plant code that starts an export's relative path (``'PL003/2026-02/...'``)."""
+    return F.nullif(F.regexp_extract(file_name, r"^(PL[0-9]+)/", 1), F.lit(""))
+
+
+def production_by_plant_machine(conformed: DataFrame, files: DataFrame) -> DataFrame:
+    """Pieces and records per plant and machine.
+
+    Machine names repeat across plants, and only an export's path names its
+    plant, so the plant comes from the file listing. Records are de-duplicated
+    within a plant on the six master columns, as the master does globally.
+    """
+    with_plant = conformed.join(files.select("file_id", plant_of(F.col("file_name")).alias("Planta")),
+                                "file_id")
+    records = with_plant.select("Planta", *MASTER_COLUMNS).dropDuplicates()
+    return (records.filter(F.col("Maquina").isNotNull()).groupBy("Planta", "Maquina")
+            .agg(F.sum("Cantidad").cast("bigint").alias("Piezas"), F.count(F.lit(1)).alias("Registros")))
+
+
+def monthly_production_by_machine(master: DataFrame) -> DataFrame:
+    """Pieces and records per machine and calendar month of real production dates."""
+    dated = master.filter(F.col("Maquina").isNotNull() & F.try_to_date("Fecha", "yyyy-MM-dd").isNotNull()
+                          & F.col("Fecha").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
+    return (dated.groupBy("Maquina", F.substring("Fecha", 1, 7).alias("Mes"))
+            .agg(F.sum("Cantidad").cast("bigint").alias("Piezas"), F.count(F.lit(1)).alias("Registros")))

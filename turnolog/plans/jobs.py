@@ -555,3 +555,13 @@ def product_catalog_matching(spark: SparkSession, tables: str) -> DataFrame:
 
 def operator_identity_resolution(spark: SparkSession, tables: str) -> DataFrame:
     return matching.operator_identities(_master(spark, tables))
+
+
+def production_by_plant_machine(spark: SparkSession, tables: str) -> DataFrame:
+    land = Landing(spark, tables)
+    conformed = land.conformed_a.unionByName(land.conformed_b).unionByName(land.conformed_c)
+    return kpis.production_by_plant_machine(conformed, land.export_files)
+
+
+def monthly_production_by_machine(spark: SparkSession, tables: str) -> DataFrame:
+    return kpis.monthly_production_by_machine(_master(spark, tables))
