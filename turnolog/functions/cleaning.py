@@ -146,11 +146,22 @@ def _iso_text(y: Column, m: Column, d: Column) -> Column:
                        F.lpad(d.cast("string"), 2, "0"))
 
 
+def _int_when(ok: Column, digits: Column) -> Column:
+    """``digits`` as an int, evaluated only where ``ok`` guarantees a short digit string.
+
+    A failed ``try_cast`` is far slower than a successful one, and a common
+    subexpression may be computed for every row; the guard sits inside the
+    expression so no non-numeric text ever reaches the cast.
+    """
+    return F.when(ok, digits.try_cast("int"))
+
+
 def _iso_with(text: Column, fmt: str) -> Column:
     """ISO text of the date ``text`` names in format ``fmt``, or null."""
     rx, g = date_format_pattern(fmt)
-    y, m, d = (F.regexp_extract(text, rx, g[k]).try_cast("int") for k in ("y", "m", "d"))
-    return F.when(text.rlike(rx) & _is_real_date(y, m, d), _iso_text(y, m, d))
+    ok = text.rlike(rx)
+    y, m, d = (_int_when(ok, F.regexp_extract(text, rx, g[k])) for k in ("y", "m", "d"))
+    return F.when(ok & _is_real_date(y, m, d), _iso_text(y, m, d))
 
 
 # The six fallbacks fall into two shapes. Year first: Y-M-D and Y/M/D. Year
@@ -164,17 +175,22 @@ def _iso_fallbacks(text: Column) -> Column:
     # The shape regexes decide which reading applies; the numbers themselves
     # come from one split on the separators, which keeps generated code small.
     parts = F.split(text, "[-/.]", 3)
-    n1, n2, n3 = (F.try_element_at(parts, F.lit(i)).try_cast("int") for i in (1, 2, 3))
-    slash = F.substring(text, F.length(F.try_element_at(parts, F.lit(1))) + 1, 1) == "/"
+    first = text.rlike(_YEAR_FIRST)
     last = text.rlike(_YEAR_LAST)
-    return (F.when(text.rlike(_YEAR_FIRST) & _is_real_date(n1, n2, n3), _iso_text(n1, n2, n3))
+    n1, n2, n3 = (_int_when(first | last, F.try_element_at(parts, F.lit(i))) for i in (1, 2, 3))
+    slash = F.substring(text, F.length(F.try_element_at(parts, F.lit(1))) + 1, 1) == "/"
+    return (F.when(first & _is_real_date(n1, n2, n3), _iso_text(n1, n2, n3))
             .when(last & _is_real_date(n3, n2, n1), _iso_text(n3, n2, n1))
             .when(last & slash & _is_real_date(n3, n1, n2), _iso_text(n3, n1, n2)))
 
 
 def iso_date_text(c: Column | str, preferred: str | None = None) -> Column:
     """ISO text of the first real date found by the preferred format, then the fallbacks."""
-    text = strip(c)
+    return iso_date_of_stripped(strip(c), preferred)
+
+
+def iso_date_of_stripped(text: Column, preferred: str | None = None) -> Column:
+    """As ``iso_date_text`` for a value that is already stripped."""
     fallbacks = _iso_fallbacks(text)
     return F.coalesce(_iso_with(text, preferred), fallbacks) if preferred else fallbacks
 
@@ -194,15 +210,25 @@ def normalize_date(c: Column | str, preferred: str | None = None) -> Column:
     Null stays null. The choice of format is made per value, so ``05/02/2026``
     (day first) and ``02/13/2026`` (month first) can share one column.
     """
-    raw = col_of(c)
-    general = F.when(raw.isNotNull(), F.coalesce(iso_date_text(raw, preferred), strip(raw)))
+    return normalize_stripped_date(strip(col_of(c)), preferred)
+
+
+def normalize_stripped_date(text: Column | str, preferred: str | None = None) -> Column:
+    """``normalize_date`` of a value that is already stripped.
+
+    Stripping is a regex; a caller that projects the stripped text once and
+    passes the column here avoids repeating it inside every format test.
+    """
+    text = col_of(text)
+    general = F.coalesce(iso_date_of_stripped(text, preferred), text)
     if preferred not in (None,) + FALLBACK_DATE_FORMATS:
         return general
     # Fast path for text that is already an ISO date: none of the shipped
     # formats can read it as another date, so a real date is kept as it is.
-    y, m, d = (F.substring(raw, pos, n).try_cast("int") for pos, n in ((1, 4), (6, 2), (9, 2)))
-    iso = raw.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & _is_real_date(y, m, d)
-    return F.when(iso, raw).otherwise(general)
+    shaped = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    y, m, d = (_int_when(shaped, F.substring(text, pos, n)) for pos, n in ((1, 4), (6, 2), (9, 2)))
+    iso = shaped & _is_real_date(y, m, d)
+    return F.when(iso, text).otherwise(general)
 
 
 # ---------------------------------------------------------------------------

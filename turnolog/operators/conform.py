@@ -13,16 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnolog.functions.cleaning import (clean_quantity, coerce_integer, normalize_date,
-                                         normalize_machine, normalize_product)
+from turnolog.functions.cleaning import (clean_quantity, coerce_integer, normalize_machine,
+                                         normalize_product, normalize_stripped_date)
 from turnolog.functions.memo import per_context
-from turnolog.functions.text import null_if_token
+from turnolog.functions.text import null_if_token, strip
 from turnolog.sources.csvlines import parse_records
 from turnolog.sources.files import attach_files, loadable_files
 from turnolog.sources.layouts import (APPROVED, APPROVED_MINUS_REJECTED, CANONICAL, LAYOUT_A,
                                       LAYOUT_B, LAYOUT_C, REJECTED, LayoutSpec, table_column)
 
 CONFORMED_COLUMNS = ("file_id", "line_no") + CANONICAL + ("Origen",)
+STRIPPED_DATE = "_fecha_stripped"
 
 
 def raw_records(export_files: DataFrame, rows: DataFrame, spec: LayoutSpec,
@@ -57,7 +58,7 @@ def conformed_columns(spec: LayoutSpec) -> list:
     else:
         cantidad = clean_quantity(src["Cantidad"])
     return [
-        normalize_date(null_if_token(src["Fecha"]), spec.preferred_date_format).alias("Fecha"),
+        normalize_stripped_date(F.col(STRIPPED_DATE), spec.preferred_date_format).alias("Fecha"),
         normalize_product(null_if_token(src["Producto"])).alias("Producto"),
         cantidad.alias("Cantidad"),
         normalize_machine(null_if_token(src["Maquina"])).alias("Maquina"),
@@ -75,7 +76,17 @@ def conform_layout(export_files: DataFrame, rows: DataFrame, spec: LayoutSpec,
     merged: repeated lines stay repeated.
     """
     raw = raw_records(export_files, rows, spec, files, broadcast)
-    return raw.select("file_id", "line_no", *conformed_columns(spec))
+    return with_stripped_date(raw, spec).select("file_id", "line_no", *conformed_columns(spec))
+
+
+def with_stripped_date(raw: DataFrame, spec: LayoutSpec) -> DataFrame:
+    """Add the date field stripped once, as its own projection.
+
+    Date parsing refers to the stripped text many times inside conditional
+    branches; projecting it first keeps the strip regex to one run per row.
+    """
+    date_col = table_column(spec.source_for("Fecha"))
+    return raw.withColumn(STRIPPED_DATE, strip(null_if_token(F.col(date_col))))
 
 
 def conform_layout_a(export_files: DataFrame, layout_a_rows: DataFrame,

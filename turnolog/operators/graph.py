@@ -17,15 +17,15 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnolog.functions.text import is_real_iso_date
+from turnolog.functions.text import is_iso_date
 from turnolog.session import checkpoint_root
 
 log = logging.getLogger(__name__)
 
 
 def memberships(master: DataFrame) -> DataFrame:
-    """Distinct ``(Operador, slot)`` pairs; a slot is one machine on one real calendar day."""
-    rows = master.filter(F.col("Operador").isNotNull() & F.col("Maquina").isNotNull() & is_real_iso_date("Fecha"))
+    """Distinct ``(Operador, slot)`` pairs; a slot is one machine on one day written yyyy-MM-dd."""
+    rows = master.filter(F.col("Operador").isNotNull() & F.col("Maquina").isNotNull() & is_iso_date("Fecha"))
     return rows.select("Operador", F.struct("Maquina", "Fecha").alias("slot")).dropDuplicates()
 
 

@@ -286,14 +286,15 @@ def quarantine_bad_rows(spark: SparkSession, tables: str, output: str | None = N
 
 def conform_with_raw(land: Landing, layout: str) -> DataFrame:
     """Conformed rows of one layout carrying the raw quantity fields they came from."""
-    from turnolog.operators.conform import conformed_columns, raw_records
+    from turnolog.operators.conform import conformed_columns, raw_records, with_stripped_date
 
     spec = {"A": LAYOUT_A, "B": LAYOUT_B, "C": LAYOUT_C}[layout]
     rows = {"A": land.layout_a_rows, "B": land.layout_b_rows, "C": land.layout_c_lines}[layout]
     raw = raw_records(land.export_files, rows, spec)
     extra = (["cant_aprobada", "cant_rechazada"] if layout == "C"
              else [F.col("cantidad" if layout == "A" else "qty").alias("raw_cantidad")])
-    return raw.select(F.lit(layout).alias("layout"), "file_id", "line_no", *conformed_columns(spec), *extra)
+    return with_stripped_date(raw, spec).select(F.lit(layout).alias("layout"), "file_id", "line_no",
+                                                *conformed_columns(spec), *extra)
 
 
 # ---------------------------------------------------------------------------
