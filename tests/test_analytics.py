@@ -104,6 +104,7 @@ def test_outliers_and_forecast_shapes(master):
 
 
 def test_name_resolution_keys(spark):
+    # Made-up spellings of one product and two people.
     df = spark.createDataFrame(
         [("Tornillo  10 mm", "Ana Soto Perez", 1), ("TORNILLO 10MM", "ana soto", 2),
          ("10mm tornilo", " Ana  Sotto", 3), ("Buje", "Luis Mora", 4)],

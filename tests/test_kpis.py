@@ -7,6 +7,7 @@ from turnolog.operators import kpis
 from turnolog.operators.consolidate import count_duplicates, distinct_records, duplicate_records
 from turnolog.operators.profile import master_profile, preview
 
+# Made-up production records for the tests; names and labels are invented.
 SCHEMA = "Fecha STRING, Producto STRING, Cantidad BIGINT, Maquina STRING, Operador STRING, Origen STRING"
 ROWS = [
     ("2026-01-02", "Eje", 100, "CNC-01", "Ana", "Enero 2026"),

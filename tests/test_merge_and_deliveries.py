@@ -12,6 +12,7 @@ from turnolog.plans import jobs
 from turnolog.plans.landing import Landing
 from turnolog.plans.reference_sql import MASTER_CONSOLIDATION_SQL
 
+# Records below are made up for the tests.
 SCHEMA = "Fecha STRING, Producto STRING, Cantidad BIGINT, Maquina STRING, Operador STRING, Origen STRING"
 
 

@@ -10,6 +10,7 @@ from turnolog.sources.csvlines import parse_records, split_fields
 from turnolog.sources.files import NoLoadableFiles, classify_files, require_some_loadable
 from turnolog.sources.layouts import LAYOUT_C
 
+# File listings and rows below are made up for the tests.
 FILES_SCHEMA = ("file_id BIGINT, file_name STRING, layout STRING, source_label STRING, "
                 "arrived_at TIMESTAMP_NTZ, byte_size BIGINT, header STRING")
 T = dt.datetime(2026, 2, 3, 10, 0)

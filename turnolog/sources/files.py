@@ -107,7 +107,7 @@ def warn_skipped(audit: DataFrame, shown: int = 20) -> int:
     """Log how many files will not be loaded, naming the first ``shown`` of them.
 
     The full list stays a DataFrame (the audit table); only a bounded sample of
-    names reaches the driver for the message. Returns the number skipped.
+    names reaches the Spark driver for the message. Returns the number skipped.
     """
     failed = audit.filter(F.col("estado") != LOADED)
     n = failed.count()
