@@ -214,3 +214,138 @@ REFERENCE_SQL = {
     "operator_ranking": OPERATOR_RANKING_SQL,
     "top_operator_by_source": TOP_OPERATOR_BY_SOURCE_SQL,
 }
+
+_MASTER_QUERIES = {
+    "production_by_source": """
+SELECT Origen, CAST(sum(Cantidad) AS BIGINT) AS Piezas, count(*) AS Registros, sum(Cantidad) / count(*) AS Promedio
+FROM master GROUP BY Origen""",
+    "production_by_product": """
+SELECT Producto, CAST(sum(Cantidad) AS BIGINT) AS Total_Piezas, count(*) AS Registros,
+       sum(Cantidad) / count(*) AS Promedio, count(DISTINCT Maquina) AS Maquinas
+FROM master WHERE Producto IS NOT NULL GROUP BY Producto""",
+    "machine_grand_total": """
+SELECT CAST(coalesce(sum(Cantidad), 0) AS BIGINT) AS Total_General FROM master WHERE Maquina IS NOT NULL""",
+    "top_operator": """
+SELECT Operador, CAST(sum(Cantidad) AS BIGINT) AS Total_Piezas, count(*) AS Registros,
+       sum(Cantidad) / count(*) AS Promedio
+FROM master WHERE Operador IS NOT NULL GROUP BY Operador ORDER BY Total_Piezas DESC, Operador LIMIT 1""",
+    "top_operator_best_machine": """
+SELECT Operador, Maquina, CAST(sum(Cantidad) AS BIGINT) AS Piezas FROM master
+WHERE Maquina IS NOT NULL AND Operador = (SELECT Operador FROM master WHERE Operador IS NOT NULL
+  GROUP BY Operador ORDER BY sum(Cantidad) DESC, Operador LIMIT 1)
+GROUP BY Operador, Maquina ORDER BY Piezas DESC, Maquina LIMIT 1""",
+    "master_preview": """
+SELECT CAST(row_number() OVER (ORDER BY Fecha NULLS LAST, Producto NULLS LAST, Cantidad NULLS LAST,
+       Maquina NULLS LAST, Operador NULLS LAST, Origen NULLS LAST) AS INTEGER) AS Posicion, *
+FROM master ORDER BY Posicion LIMIT 10""",
+    "daily_production": """
+SELECT Fecha, CAST(sum(Cantidad) AS BIGINT) AS Piezas, count(*) AS Registros,
+       count(DISTINCT Maquina) AS Maquinas, count(DISTINCT Operador) AS Operadores
+FROM master WHERE regexp_full_match(Fecha, '[0-9]{4}-[0-9]{2}-[0-9]{2}') GROUP BY Fecha""",
+    "machine_by_source": """
+SELECT Maquina, Origen, Piezas, Registros,
+       100.0 * Piezas / nullif(sum(Piezas) OVER (PARTITION BY Origen), 0) AS Porcentaje,
+       CAST(row_number() OVER (PARTITION BY Origen ORDER BY Piezas DESC, Maquina) AS INTEGER) AS Posicion
+FROM (SELECT Maquina, Origen, CAST(sum(Cantidad) AS BIGINT) AS Piezas, count(*) AS Registros
+      FROM master WHERE Maquina IS NOT NULL GROUP BY Maquina, Origen)""",
+    "operator_by_machine": """
+SELECT Operador, Maquina, CAST(sum(Cantidad) AS BIGINT) AS Piezas, count(*) AS Registros
+FROM master WHERE Operador IS NOT NULL AND Maquina IS NOT NULL GROUP BY Operador, Maquina""",
+    "top_operators_per_machine": """
+SELECT Maquina, Posicion, Operador, Piezas FROM (
+  SELECT Maquina, Operador, Piezas,
+         CAST(row_number() OVER (PARTITION BY Maquina ORDER BY Piezas DESC, Operador) AS INTEGER) AS Posicion
+  FROM (SELECT Operador, Maquina, CAST(sum(Cantidad) AS BIGINT) AS Piezas FROM master
+        WHERE Operador IS NOT NULL AND Maquina IS NOT NULL GROUP BY Operador, Maquina))
+WHERE Posicion <= 3""",
+    "cumulative_production_by_machine": """
+SELECT Maquina, Fecha, Piezas_Dia,
+       CAST(sum(Piezas_Dia) OVER (PARTITION BY Maquina ORDER BY Fecha ROWS UNBOUNDED PRECEDING) AS BIGINT) AS Acumulado
+FROM (SELECT Maquina, Fecha, CAST(sum(Cantidad) AS BIGINT) AS Piezas_Dia FROM master
+      WHERE Maquina IS NOT NULL AND regexp_full_match(Fecha, '[0-9]{4}-[0-9]{2}-[0-9]{2}') GROUP BY Maquina, Fecha)""",
+    "operator_by_source": """
+SELECT Operador, Origen, CAST(sum(Cantidad) AS BIGINT) AS Piezas, count(*) AS Registros,
+       sum(Cantidad) / count(*) AS Promedio
+FROM master WHERE Operador IS NOT NULL GROUP BY Operador, Origen""",
+    "cross_source_repeats": """
+SELECT Fecha, Producto, Cantidad, Maquina, Operador, list_sort(list(Origen)) AS origenes, count(*) AS n
+FROM master GROUP BY Fecha, Producto, Cantidad, Maquina, Operador HAVING count(*) >= 2""",
+    "machine_name_conflicts": """
+SELECT clave, list_sort(list(Maquina)) AS nombres, CAST(sum(n) AS BIGINT) AS filas FROM (
+  SELECT Maquina, upper(regexp_replace(Maquina, '-|""" + _WS + """', '', 'g')) AS clave, count(*) AS n
+  FROM master WHERE Maquina IS NOT NULL GROUP BY Maquina)
+GROUP BY clave HAVING count(*) >= 2""",
+    "operator_name_conflicts": """
+SELECT clave, list_sort(list(Operador)) AS nombres, CAST(sum(n) AS BIGINT) AS filas, CAST(sum(p) AS BIGINT) AS piezas
+FROM (SELECT Operador, upper(regexp_replace(""" + _strip("Operador") + """, '""" + _WS + """+', ' ', 'g')) AS clave,
+             count(*) AS n, sum(Cantidad) AS p
+      FROM master WHERE Operador IS NOT NULL GROUP BY Operador)
+GROUP BY clave HAVING count(*) >= 2""",
+    "duplicate_records": """
+SELECT Fecha, Producto, Cantidad, Maquina, Operador, Origen, count(*) AS copias FROM conformed
+GROUP BY ALL HAVING count(*) >= 2""",
+    "unparsed_dates": """
+SELECT Fecha, count(*) AS filas, count(DISTINCT file_id) AS archivos FROM conformed
+WHERE Fecha IS NOT NULL AND NOT regexp_full_match(Fecha, '[0-9]{4}-[0-9]{2}-[0-9]{2}') GROUP BY Fecha""",
+    "file_dirt_summary": """
+SELECT e.file_id, e.layout, count(c.file_id) AS filas,
+  count(*) FILTER (WHERE c.file_id IS NOT NULL AND (c.Fecha IS NULL OR NOT regexp_full_match(c.Fecha,
+    '[0-9]{4}-[0-9]{2}-[0-9]{2}'))) AS fecha_invalida,
+  count(*) FILTER (WHERE c.Cantidad = 0) AS cantidad_cero,
+  count(*) FILTER (WHERE c.file_id IS NOT NULL AND c.Producto IS NULL) AS producto_nulo,
+  count(*) FILTER (WHERE c.file_id IS NOT NULL AND c.Maquina IS NULL) AS maquina_nula,
+  count(*) FILTER (WHERE c.file_id IS NOT NULL AND c.Operador IS NULL) AS operador_nulo
+FROM (SELECT file_id, layout FROM export_files WHERE file_id IN (SELECT file_id FROM fa UNION ALL
+      SELECT file_id FROM fb UNION ALL SELECT file_id FROM fc)) e
+LEFT JOIN conformed c USING (file_id) GROUP BY e.file_id, e.layout""",
+    "count_null_quantity": """
+SELECT f.file_id, count(r.file_id) FILTER (WHERE r.cantidad IS NULL OR r.cantidad IN (""" + _TOKENS + """)) AS nulos
+FROM fa f LEFT JOIN layout_a_rows r USING (file_id) GROUP BY f.file_id""",
+    "count_text_quantity": """
+SELECT f.file_id, count(r.file_id) FILTER (WHERE r.qty NOT IN (""" + _TOKENS + """)
+       AND regexp_matches(r.qty, '[a-zA-Z]')) AS con_texto
+FROM fb f LEFT JOIN layout_b_rows r USING (file_id) GROUP BY f.file_id""",
+    "total_rejected": """
+SELECT f.file_id, CAST(coalesce(sum(""" + _coerce("c.cant_rechazada") + """), 0) AS BIGINT) AS rechazadas
+FROM fc f LEFT JOIN c_rec c USING (file_id) GROUP BY f.file_id""",
+    "negative_net_rows": """
+SELECT file_id, line_no, a AS aprobada, r AS rechazada, a - r AS neta FROM (
+  SELECT file_id, line_no, """ + _coerce("cant_aprobada") + """ AS a, """ + _coerce("cant_rechazada") + """ AS r
+  FROM c_rec) WHERE a - r < 0""",
+    "strict_master": """
+SELECT DISTINCT CASE WHEN regexp_full_match(Fecha, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+       THEN try_strptime(Fecha, '%Y-%m-%d')::DATE END AS Fecha, Producto, Cantidad, Maquina, Operador, Origen
+FROM conformed""",
+    "row_count_reconciliation": """
+, lab AS (SELECT source_label AS Origen, file_id FROM fa UNION ALL SELECT source_label, file_id FROM fb
+          UNION ALL SELECT source_label, file_id FROM fc),
+per AS (SELECT l.Origen,
+  (SELECT count(*) FROM layout_a_rows r WHERE r.file_id IN (SELECT file_id FROM lab x WHERE x.Origen = l.Origen))
+  + (SELECT count(*) FROM layout_b_rows r WHERE r.file_id IN (SELECT file_id FROM lab x WHERE x.Origen = l.Origen))
+  + (SELECT count(*) FROM c_rec r WHERE r.file_id IN (SELECT file_id FROM lab x WHERE x.Origen = l.Origen)) AS Leidas,
+  (SELECT count(*) FROM conformed c WHERE c.Origen = l.Origen) AS Limpias
+  FROM (SELECT DISTINCT Origen FROM lab) l)
+SELECT Origen, CAST(Leidas AS BIGINT) AS Leidas, CAST(Limpias AS BIGINT) AS Limpias,
+       CAST(Limpias - Leidas AS BIGINT) AS Diferencia, CASE WHEN Limpias = Leidas THEN 'OK' ELSE 'DESCUADRE' END AS Estado
+FROM per
+UNION ALL
+SELECT 'TOTAL', CAST(sum(Leidas) AS BIGINT), CAST(sum(Limpias) AS BIGINT), CAST(sum(Limpias) - sum(Leidas) AS BIGINT),
+       CASE WHEN sum(Limpias) = sum(Leidas) THEN 'OK' ELSE 'DESCUADRE' END FROM per""",
+    "master_vs_prior_diff": """
+, prior AS (SELECT fecha AS Fecha, producto AS Producto, cantidad AS Cantidad, maquina AS Maquina,
+                   operador AS Operador, origen AS Origen FROM master_prior),
+shared AS (SELECT Origen FROM master INTERSECT SELECT Origen FROM prior),
+n AS (SELECT * FROM master WHERE Origen IN (SELECT Origen FROM shared)),
+p AS (SELECT * FROM prior WHERE Origen IN (SELECT Origen FROM shared))
+(SELECT *, 'nuevo' AS lado FROM (SELECT * FROM n EXCEPT SELECT * FROM p))
+UNION ALL (SELECT *, 'anterior' FROM (SELECT * FROM p EXCEPT SELECT * FROM n))""",
+    "append_new_records": """
+SELECT * FROM master EXCEPT SELECT fecha, producto, cantidad, maquina, operador, origen FROM master_prior""",
+    "master_upsert_by_source": """
+SELECT * FROM master UNION
+SELECT fecha, producto, cantidad, maquina, operador, origen FROM master_prior
+WHERE origen NOT IN (SELECT DISTINCT Origen FROM master)""",
+}
+
+for _name, _body in _MASTER_QUERIES.items():
+    REFERENCE_SQL[_name] = CONFORMED_SQL + _body
