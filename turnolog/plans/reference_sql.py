@@ -349,3 +349,91 @@ WHERE origen NOT IN (SELECT DISTINCT Origen FROM master)""",
 
 for _name, _body in _MASTER_QUERIES.items():
     REFERENCE_SQL[_name] = CONFORMED_SQL + _body
+
+_RAW_AB = """
+raw_ab AS (SELECT 'A' AS layout, file_id, line_no, {a} AS raw FROM layout_a_rows
+           UNION ALL SELECT 'B', file_id, line_no, {b} FROM layout_b_rows)
+"""
+
+_PREAMBLE_SCAN = """
+WITH h AS (SELECT file_id, line AS header FROM layout_c_lines WHERE line_no = 4),
+c_rec AS (
+  SELECT l.file_id, l.line_no, """ + _c_fields() + """
+  FROM layout_c_lines l JOIN h f USING (file_id) WHERE l.line_no > 4 AND l.line <> '')
+"""
+
+REFERENCE_SQL.update({
+    "clean_quantity": "WITH " + _RAW_AB.format(a="cantidad", b="qty")
+    + f"SELECT layout, file_id, line_no, raw, {_quantity('raw')} AS cantidad FROM raw_ab",
+    "normalize_product": "WITH " + _RAW_AB.format(a="producto", b="item")
+    + f"SELECT layout, file_id, line_no, raw, {_product('raw')} AS producto FROM raw_ab",
+    "normalize_machine": "WITH " + _RAW_AB.format(a="maquina", b="machine_id")
+    + f"SELECT layout, file_id, line_no, raw, {_machine('raw')} AS maquina FROM raw_ab",
+    "normalize_date": "WITH " + _RAW_AB.format(a="fecha", b="dia_de_produccion")
+    + f"SELECT layout, file_id, line_no, raw, CASE WHEN layout = 'B' THEN {_date('raw', '%d/%m/%Y')} "
+      f"ELSE {_date('raw')} END AS fecha FROM raw_ab",
+    "csv_scan_skip_preamble": _PREAMBLE_SCAN
+    + "SELECT file_id, line_no, fecha, producto, cant_aprobada, cant_rechazada, maquina, operador FROM c_rec",
+    "coerce_integer": _PREAMBLE_SCAN
+    + f"SELECT file_id, line_no, {_coerce('cant_aprobada')} AS aprobada, {_coerce('cant_rechazada')} AS rechazada, "
+      f"{_coerce('cant_aprobada')} - {_coerce('cant_rechazada')} AS neta FROM c_rec",
+    "spec_driven_conform": CONFORMED_SQL
+    + "SELECT layout, file_id, line_no, Fecha, Producto, Cantidad, Maquina, Operador, Origen FROM conformed",
+    "full_etl_run": MASTER_CONSOLIDATION_SQL,
+    "streaming_file_ingest": MASTER_CONSOLIDATION_SQL,
+    "streaming_machine_totals": CONFORMED_SQL + """
+SELECT Maquina, CAST(sum(Cantidad) AS BIGINT) AS Total_Piezas, count(*) AS Registros
+FROM master WHERE Maquina IS NOT NULL GROUP BY Maquina""",
+    "source_period_mismatch": CONFORMED_SQL + """,
+months AS (SELECT * FROM (VALUES ('Enero',1),('Febrero',2),('Marzo',3),('Abril',4),('Mayo',5),('Junio',6),
+           ('Julio',7),('Agosto',8),('Septiembre',9),('Octubre',10),('Noviembre',11),('Diciembre',12)) m(name, n)),
+lab AS (SELECT m.*, printf('%04d-%02d', CAST(regexp_extract(m.Origen, '^([A-Za-z]+) ([0-9]{4})$', 2) AS INTEGER),
+               mo.n) AS ym
+        FROM master m JOIN months mo ON regexp_extract(m.Origen, '^([A-Za-z]+) ([0-9]{4})$', 1) = mo.name
+        WHERE regexp_full_match(m.Fecha, '[0-9]{4}-[0-9]{2}-[0-9]{2}'))
+SELECT Origen, count(*) AS filas, count(*) FILTER (WHERE Fecha < ym || '-01') AS anteriores,
+       min(Fecha) AS fecha_min, max(Fecha) AS fecha_max
+FROM lab WHERE substr(Fecha, 1, 7) <> ym GROUP BY Origen""",
+    "late_file_detection": """
+WITH months AS (SELECT * FROM (VALUES ('Enero',1),('Febrero',2),('Marzo',3),('Abril',4),('Mayo',5),('Junio',6),
+           ('Julio',7),('Agosto',8),('Septiembre',9),('Octubre',10),('Noviembre',11),('Diciembre',12)) m(name, n)),
+e AS (SELECT f.file_id, f.source_label, f.arrived_at,
+             make_timestamp(CAST(regexp_extract(f.source_label, '^([A-Za-z]+) ([0-9]{4})$', 2) AS BIGINT), mo.n, 1,
+                            0, 0, 0) + INTERVAL 1 MONTH AS period_end
+      FROM export_files f JOIN months mo ON regexp_extract(f.source_label, '^([A-Za-z]+) ([0-9]{4})$', 1) = mo.name
+      WHERE f.arrived_at IS NOT NULL)
+SELECT file_id, source_label, arrived_at,
+       CAST(floor(epoch(arrived_at - period_end) / 86400) AS INTEGER) AS dias_tarde
+FROM e WHERE epoch(arrived_at - period_end) > 30 * 86400""",
+    "ambiguous_dates": """
+WITH f AS (""" + _loadable("A", ",", _REQ_A) + " UNION ALL " + _loadable("B", ";", _REQ_B) + """),
+raw AS (SELECT file_id, fecha AS raw FROM layout_a_rows UNION ALL SELECT file_id, dia_de_produccion FROM layout_b_rows),
+t AS (SELECT file_id, raw, """ + _strip("raw") + """ AS s FROM raw WHERE file_id IN (SELECT file_id FROM f)),
+p AS (SELECT file_id, raw, try_strptime(s, '%d/%m/%Y') AS dm, try_strptime(s, '%m/%d/%Y') AS md FROM t
+      WHERE regexp_full_match(s, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}'))
+SELECT file_id, count(*) AS ambiguas, count(DISTINCT raw) AS distintas FROM p
+WHERE dm IS NOT NULL AND md IS NOT NULL AND dm <> md GROUP BY file_id""",
+    "incremental_master_load": CONFORMED_SQL + """
+SELECT fecha AS Fecha, producto AS Producto, cantidad AS Cantidad, maquina AS Maquina, operador AS Operador,
+       origen AS Origen FROM master_prior
+UNION
+SELECT c.Fecha, c.Producto, c.Cantidad, c.Maquina, c.Operador, c.Origen FROM conformed c
+JOIN export_files e USING (file_id) WHERE e.arrived_at > TIMESTAMP '2025-10-01 00:00:00'""",
+    "quarantine_bad_rows": CONFORMED_SQL + """,
+raw_q AS (SELECT 'A' AS layout, file_id, line_no, cantidad AS q1, NULL AS q2 FROM layout_a_rows
+          UNION ALL SELECT 'B', file_id, line_no, qty, NULL FROM layout_b_rows
+          UNION ALL SELECT 'C', file_id, line_no, cant_aprobada, cant_rechazada FROM c_rec),
+j AS (SELECT c.*, r.q1, r.q2 FROM conformed c JOIN (SELECT DISTINCT * FROM raw_q) r
+      USING (layout, file_id, line_no)),
+m AS (SELECT *, CASE
+  WHEN Fecha IS NULL OR NOT regexp_full_match(Fecha, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN 'fecha'
+  WHEN layout IN ('A', 'B') AND """ + _nt("q1") + """ IS NOT NULL AND NOT regexp_full_match(
+       regexp_replace(lower(q1), '[a-záéíóúñ/]|""" + _WS + """', '', 'g'), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+       THEN 'cantidad'
+  WHEN layout = 'C' AND ((q1 IS NOT NULL AND NOT regexp_full_match(""" + _strip("q1") + """,
+       '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')) OR (q2 IS NOT NULL AND NOT regexp_full_match(
+       """ + _strip("q2") + """, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'))) THEN 'cantidad'
+  END AS motivo FROM j)
+SELECT layout, file_id, line_no, motivo, Fecha, Producto, Cantidad, Maquina, Operador, Origen FROM m
+WHERE motivo IS NOT NULL""",
+})
