@@ -437,3 +437,63 @@ m AS (SELECT *, CASE
 SELECT layout, file_id, line_no, motivo, Fecha, Producto, Cantidad, Maquina, Operador, Origen FROM m
 WHERE motivo IS NOT NULL""",
 })
+
+_REDELIVERED = """
+redelivered AS (
+  WITH content AS (
+    SELECT file_id, list_sort(list(DISTINCT row)) AS rows FROM (
+      SELECT file_id, [CAST(line_no AS VARCHAR), coalesce(fecha, '<null>'), coalesce(producto, '<null>'),
+              coalesce(cantidad, '<null>'), coalesce(maquina, '<null>'), coalesce(operador, '<null>')]::VARCHAR[] AS row
+      FROM layout_a_rows
+      UNION ALL
+      SELECT file_id, [CAST(line_no AS VARCHAR), coalesce(dia_de_produccion, '<null>'), coalesce(item, '<null>'),
+              coalesce(qty, '<null>'), coalesce(machine_id, '<null>'), coalesce(responsable, '<null>')]::VARCHAR[]
+      FROM layout_b_rows
+      UNION ALL
+      SELECT file_id, [CAST(line_no AS VARCHAR), line]::VARCHAR[] FROM layout_c_lines WHERE line_no > 4)
+    GROUP BY file_id),
+  keyed AS (SELECT e.file_id, e.layout, e.source_label, e.arrived_at, c.rows,
+                   first_value(e.file_id) OVER (PARTITION BY e.layout, e.source_label, c.rows
+                                                ORDER BY e.arrived_at, e.file_id) AS original_id
+            FROM export_files e JOIN content c USING (file_id) WHERE e.arrived_at IS NOT NULL)
+  SELECT file_id, original_id, arrived_at FROM keyed WHERE file_id <> original_id)
+"""
+
+
+def _rejection(key: str, expr: str) -> str:
+    return CONFORMED_SQL + "," + _REDELIVERED + f"""
+SELECT {key}, CAST(sum(a) AS BIGINT) AS Aprobadas, CAST(sum(r) AS BIGINT) AS Rechazadas, count(*) AS Registros,
+       sum(r) / nullif(sum(a), 0) AS Tasa
+FROM (SELECT {expr} AS {key}, {_coerce('cant_aprobada')} AS a, {_coerce('cant_rechazada')} AS r
+      FROM c_rec WHERE file_id NOT IN (SELECT file_id FROM redelivered))
+WHERE {key} IS NOT NULL GROUP BY {key}"""
+
+
+def _csv_scan(layout: str, table: str, fields: tuple[str, ...], loadable: str) -> str:
+    cols = ", ".join(f"{_nt('r.' + f)} AS {c}" for f, c in zip(
+        fields, ("Fecha", "Producto", "Cantidad", "Maquina", "Operador")))
+    return (f"WITH f AS ({loadable}) SELECT e.file_name, {cols} FROM {table} r "
+            f"JOIN f USING (file_id) JOIN export_files e USING (file_id)")
+
+
+REFERENCE_SQL.update({
+    "heavy_hitter_operators": CONFORMED_SQL + """
+SELECT Operador, CAST(count(*) AS DOUBLE) AS filas_estimadas FROM master WHERE Operador IS NOT NULL
+GROUP BY Operador HAVING count(*) >= 0.01 * (SELECT count(*) FROM master)""",
+    "redelivered_files": "WITH " + _REDELIVERED + "SELECT * FROM redelivered",
+    "rejection_rate_by_machine": _rejection("Maquina", _machine("maquina")),
+    "rejection_rate_by_product": _rejection("Producto", _product("producto")),
+    "csv_scan_layout_a": _csv_scan("A", "layout_a_rows", ("fecha", "producto", "cantidad", "maquina", "operador"),
+                                   _loadable("A", ",", _REQ_A)),
+    "csv_scan_layout_b": _csv_scan("B", "layout_b_rows", ("dia_de_produccion", "item", "qty", "machine_id",
+                                                          "responsable"), _loadable("B", ";", _REQ_B)),
+    "source_coverage_by_label": "WITH " + _REDELIVERED + ", audit AS (" + SOURCE_FILE_AUDIT_SQL.strip() + """)
+SELECT a.source_label, count(*) AS esperados,
+       count(*) FILTER (WHERE estado = 'loaded') AS cargados, count(*) FILTER (WHERE estado = 'missing') AS faltantes,
+       count(*) FILTER (WHERE estado = 'empty') AS vacios,
+       count(*) FILTER (WHERE estado = 'missing_column') AS sin_columna,
+       count(*) FILTER (WHERE a.file_id IN (SELECT file_id FROM redelivered)) AS reenvios,
+       CAST(coalesce(sum(filas) FILTER (WHERE estado = 'loaded'), 0) AS BIGINT) AS filas,
+       max(e.arrived_at) AS ultima_llegada
+FROM audit a JOIN export_files e USING (file_id) GROUP BY a.source_label""",
+})
