@@ -566,3 +566,18 @@ def production_by_plant_machine(spark: SparkSession, tables: str) -> DataFrame:
 
 def monthly_production_by_machine(spark: SparkSession, tables: str) -> DataFrame:
     return kpis.monthly_production_by_machine(_master(spark, tables))
+
+
+def top_operator_rows(spark: SparkSession, tables: str) -> DataFrame:
+    """Master rows of the most productive operator (a one-row broadcast semi-join)."""
+    master = _master(spark, tables)
+    top = kpis.top_operator(master).select("Operador")
+    return master.join(F.broadcast(top), "Operador", "left_semi").select(*MASTER_COLUMNS)
+
+
+def master_by_date(spark: SparkSession, tables: str) -> DataFrame:
+    """Every master row with its position in master order (date first, nulls last)."""
+    from turnolog.operators.consolidate import master_order
+    from turnolog.operators.ordering import with_positions
+
+    return with_positions(_master(spark, tables), master_order())

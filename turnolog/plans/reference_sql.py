@@ -497,3 +497,12 @@ SELECT a.source_label, count(*) AS esperados,
        max(e.arrived_at) AS ultima_llegada
 FROM audit a JOIN export_files e USING (file_id) GROUP BY a.source_label""",
 })
+
+REFERENCE_SQL.update({
+    "top_operator_rows": CONFORMED_SQL + """
+SELECT * FROM master WHERE Operador = (SELECT Operador FROM master WHERE Operador IS NOT NULL
+  GROUP BY Operador ORDER BY sum(Cantidad) DESC, Operador LIMIT 1)""",
+    "master_by_date": CONFORMED_SQL + """
+SELECT row_number() OVER (ORDER BY Fecha NULLS LAST, Producto NULLS LAST, Cantidad NULLS LAST,
+       Maquina NULLS LAST, Operador NULLS LAST, Origen NULLS LAST) AS Posicion, * FROM master""",
+})
