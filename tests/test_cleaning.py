@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from turnolog.functions import cleaning
-from turnolog.functions.text import null_if_token, strip
+from turnolog.functions.text import null_if_token
 
 QUANTITY = [
     ("78 pzas", 78), (" 100 PZAS ", 100), (None, 0), ("sin dato", 0), ("12.9", 12),
@@ -79,15 +79,34 @@ def test_normalize_date_month_first_preferred(spark):
     assert _apply(spark, cases, lambda c: cleaning.normalize_date(c, "%m/%d/%Y")) == []
 
 
-def test_fallbacks_equal_formats_in_order(spark):
-    """The two-shape fallback equals trying the six formats one after another."""
-    values = [v for v, _ in DATES_A] + ["1/1/2026", "13/1/2026", "1/13/2026", "31.12.1999",
-                                        "2026/2/30", "2026/2/28", "10-10-2010"]
+def _python_date(value):
+    """Try the formats in order with Python's strptime, after the digit-count shape check."""
+    import datetime
+    import re
+
+    shapes = {"%Y-%m-%d": r"\d{4}-\d{1,2}-\d{1,2}", "%d/%m/%Y": r"\d{1,2}/\d{1,2}/\d{4}",
+              "%m/%d/%Y": r"\d{1,2}/\d{1,2}/\d{4}", "%d-%m-%Y": r"\d{1,2}-\d{1,2}-\d{4}",
+              "%Y/%m/%d": r"\d{4}/\d{1,2}/\d{1,2}", "%d.%m.%Y": r"\d{1,2}\.\d{1,2}\.\d{4}"}
+    if value is None:
+        return None
+    text = value.strip()
+    for fmt in cleaning.FALLBACK_DATE_FORMATS:
+        if re.fullmatch(shapes[fmt], text, flags=re.ASCII):
+            try:
+                return datetime.datetime.strptime(text, fmt).strftime("%Y-%m-%d")
+            except ValueError:
+                continue
+    return text
+
+
+def test_dates_match_python_strptime(spark):
+    """Every fallback reading agrees with Python's strptime on a grid of day, month and year values."""
+    values = [v for v, _ in DATES_A] + ["1/1/2026", "13/1/2026", "1/13/2026", "31.12.1999", "2026/2/30",
+                                        "2026/2/28", "10-10-2010", "29-02-2000", "29.02.1900"]
+    values += [f"{d}/{m}/{y}" for d in (1, 12, 13, 29, 31) for m in ("2", "02", "12", "13") for y in (2024, 2025)]
     df = spark.createDataFrame([(v,) for v in values], "v string")
-    text = strip(F.col("v"))
-    sequential = F.coalesce(*[cleaning._iso_with(text, f) for f in cleaning.FALLBACK_DATE_FORMATS])
-    rows = df.select("v", sequential.alias("a"), cleaning.iso_date_text(F.col("v")).alias("b")).collect()
-    assert [(r.v, r.a, r.b) for r in rows if r.a != r.b] == []
+    got = {r.v: r.f for r in df.select("v", cleaning.normalize_date(F.col("v")).alias("f")).collect()}
+    assert [(v, got[v], _python_date(v)) for v in values if got[v] != _python_date(v)] == []
 
 
 def test_normalize_product(spark):

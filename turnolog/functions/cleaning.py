@@ -141,11 +141,6 @@ def _is_real_date(y: Column, m: Column, d: Column) -> Column:
     return (y >= 1) & (m >= 1) & (m <= 12) & (d >= 1) & (d <= last)
 
 
-def _iso_text(y: Column, m: Column, d: Column) -> Column:
-    return F.concat_ws("-", F.lpad(y.cast("string"), 4, "0"), F.lpad(m.cast("string"), 2, "0"),
-                       F.lpad(d.cast("string"), 2, "0"))
-
-
 def _int_when(ok: Column, digits: Column) -> Column:
     """``digits`` as an int, evaluated only where ``ok`` guarantees a short digit string.
 
@@ -156,32 +151,36 @@ def _int_when(ok: Column, digits: Column) -> Column:
     return F.when(ok, digits.try_cast("int"))
 
 
-def _iso_with(text: Column, fmt: str) -> Column:
-    """ISO text of the date ``text`` names in format ``fmt``, or null."""
-    rx, g = date_format_pattern(fmt)
-    ok = text.rlike(rx)
-    y, m, d = (_int_when(ok, F.regexp_extract(text, rx, g[k])) for k in ("y", "m", "d"))
-    return F.when(ok & _is_real_date(y, m, d), _iso_text(y, m, d))
+def spark_date_pattern(fmt: str) -> str:
+    """The Spark datetime pattern for a strptime format of %Y, %m and %d.
 
+    Single-letter month and day accept one or two digits, as strptime does.
+    """
+    date_format_pattern(fmt)
+    out, i = [], 0
+    while i < len(fmt):
+        tok = fmt[i:i + 2]
+        if tok in ("%Y", "%m", "%d"):
+            out.append({"%Y": "yyyy", "%m": "M", "%d": "d"}[tok])
+            i += 2
+        else:
+            ch = fmt[i]
+            out.append(f"'{ch}'" if ch.isalpha() else ("''" if ch == "'" else ch))
+            i += 1
+    return "".join(out)
 
-# The six fallbacks fall into two shapes. Year first: Y-M-D and Y/M/D. Year
-# last: D/M/Y then M/D/Y for slashes, D-M-Y for hyphens, D.M.Y for dots. One
-# regex per shape keeps the expression small enough for code generation.
-_YEAR_FIRST = r"^([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})$"
-_YEAR_LAST = r"^([0-9]{1,2})([-/.])([0-9]{1,2})\2([0-9]{4})$"
 
+def parse_date_with(text: Column, fmt: str) -> Column:
+    """The ``DATE`` that ``text`` names in format ``fmt``, or null.
 
-def _iso_fallbacks(text: Column) -> Column:
-    # The shape regexes decide which reading applies; the numbers themselves
-    # come from one split on the separators, which keeps generated code small.
-    parts = F.split(text, "[-/.]", 3)
-    first = text.rlike(_YEAR_FIRST)
-    last = text.rlike(_YEAR_LAST)
-    n1, n2, n3 = (_int_when(first | last, F.try_element_at(parts, F.lit(i))) for i in (1, 2, 3))
-    slash = F.substring(text, F.length(F.try_element_at(parts, F.lit(1))) + 1, 1) == "/"
-    return (F.when(first & _is_real_date(n1, n2, n3), _iso_text(n1, n2, n3))
-            .when(last & _is_real_date(n3, n2, n1), _iso_text(n3, n2, n1))
-            .when(last & slash & _is_real_date(n3, n1, n2), _iso_text(n3, n1, n2)))
+    The whole text must match the format's shape (year four digits, month and
+    day one or two), checked by a regex before Spark's strict date parser
+    runs, so impossible dates such as 31 February give null and the parser
+    is only handed text of the right shape.
+    """
+    rx, _ = date_format_pattern(fmt)
+    parsed = F.when(text.rlike(rx), F.try_to_date(text, spark_date_pattern(fmt)))
+    return F.when(F.year(parsed) >= 1, parsed)
 
 
 def iso_date_text(c: Column | str, preferred: str | None = None) -> Column:
@@ -191,17 +190,8 @@ def iso_date_text(c: Column | str, preferred: str | None = None) -> Column:
 
 def iso_date_of_stripped(text: Column, preferred: str | None = None) -> Column:
     """As ``iso_date_text`` for a value that is already stripped."""
-    fallbacks = _iso_fallbacks(text)
-    return F.coalesce(_iso_with(text, preferred), fallbacks) if preferred else fallbacks
-
-
-def parse_date_with(text: Column, fmt: str) -> Column:
-    """The ``DATE`` that ``text`` names in format ``fmt``, or null.
-
-    The whole text must match; year is four digits, month and day one or two.
-    Impossible calendar dates such as 31 February give null.
-    """
-    return F.to_date(_iso_with(text, fmt), "yyyy-MM-dd")
+    formats = ([preferred] if preferred else []) + list(FALLBACK_DATE_FORMATS)
+    return F.date_format(F.coalesce(*[parse_date_with(text, f) for f in formats]), "yyyy-MM-dd")
 
 
 def normalize_date(c: Column | str, preferred: str | None = None) -> Column:
