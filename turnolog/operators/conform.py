@@ -19,10 +19,9 @@ from turnolog.functions.memo import per_context
 from turnolog.functions.text import null_if_token, strip
 from turnolog.sources.csvlines import parse_records
 from turnolog.sources.files import attach_files, loadable_files
-from turnolog.sources.layouts import (APPROVED, APPROVED_MINUS_REJECTED, CANONICAL, LAYOUT_A,
+from turnolog.sources.layouts import (APPROVED, APPROVED_MINUS_REJECTED, LAYOUT_A,
                                       LAYOUT_B, LAYOUT_C, REJECTED, LayoutSpec, table_column)
 
-CONFORMED_COLUMNS = ("file_id", "line_no") + CANONICAL + ("Origen",)
 STRIPPED_DATE = "_fecha_stripped"
 
 
@@ -105,17 +104,3 @@ def conform_layout_c(export_files: DataFrame, layout_c_lines: DataFrame,
                      broadcast: bool | None = None) -> DataFrame:
     """Conform legacy exports: skip the preamble, net approved minus rejected."""
     return conform_layout(export_files, layout_c_lines, LAYOUT_C, broadcast=broadcast)
-
-
-def conform_all(export_files: DataFrame, layout_a_rows: DataFrame, layout_b_rows: DataFrame,
-                layout_c_lines: DataFrame) -> DataFrame:
-    """All conformed rows of the three shipped layouts, with a ``layout`` column."""
-    parts = [
-        conform_layout_a(export_files, layout_a_rows).withColumn("layout", F.lit("A")),
-        conform_layout_b(export_files, layout_b_rows).withColumn("layout", F.lit("B")),
-        conform_layout_c(export_files, layout_c_lines).withColumn("layout", F.lit("C")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

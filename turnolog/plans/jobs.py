@@ -25,7 +25,7 @@ from turnolog.plans.landing import Landing
 from turnolog.session import run_folder
 from turnolog.sources import csvfiles
 from turnolog.sources.csvlines import header_lines, parse_records
-from turnolog.sources.files import NoLoadableFiles, classify_files, require_some_loadable, warn_skipped
+from turnolog.sources.files import classify_files, require_some_loadable, warn_skipped
 from turnolog.sources.layouts import LAYOUT_A, LAYOUT_B, LAYOUT_C, MASTER_COLUMNS, specs_from_table
 from turnolog.sources.store import VersionedTable
 
