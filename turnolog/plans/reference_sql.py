@@ -506,3 +506,15 @@ SELECT * FROM master WHERE Operador = (SELECT Operador FROM master WHERE Operado
 SELECT row_number() OVER (ORDER BY Fecha NULLS LAST, Producto NULLS LAST, Cantidad NULLS LAST,
        Maquina NULLS LAST, Operador NULLS LAST, Origen NULLS LAST) AS Posicion, * FROM master""",
 })
+
+REFERENCE_SQL.update({
+    "product_name_conflicts": CONFORMED_SQL + """
+SELECT clave, list_sort(list(Producto)) AS nombres, CAST(sum(n) AS BIGINT) AS filas
+FROM (SELECT Producto, upper(regexp_replace(""" + _strip("Producto") + """, '""" + _WS + """+', ' ', 'g')) AS clave,
+             count(*) AS n
+      FROM master WHERE Producto IS NOT NULL GROUP BY Producto)
+GROUP BY clave HAVING count(*) >= 2""",
+    "master_csv_export": CONFORMED_SQL + """
+SELECT nullif(Fecha, '') AS Fecha, nullif(Producto, '') AS Producto, Cantidad, nullif(Maquina, '') AS Maquina,
+       nullif(Operador, '') AS Operador, nullif(Origen, '') AS Origen FROM master""",
+})
