@@ -45,9 +45,12 @@ def heavy_hitter_operators(master: DataFrame, share: float = 0.01) -> DataFrame:
 
 def approx_distinct_operators_by_day(master: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per ISO day: exact row count and a HyperLogLog++ estimate of distinct operators."""
-    return (master.filter(is_iso_date("Fecha")).groupBy("Fecha")
+    # The date test is an aggregate output so it is not pushed into the scan.
+    return (master.groupBy("Fecha")
             .agg(F.count(F.lit(1)).alias("Registros"),
-                 F.approx_count_distinct("Operador", rsd).cast("double").alias("Operadores_Aprox")))
+                 F.approx_count_distinct("Operador", rsd).cast("double").alias("Operadores_Aprox"),
+                 F.max(is_iso_date("Fecha")).alias("_iso"))
+            .filter(F.col("_iso")).drop("_iso"))
 
 
 def sample_per_label(master: DataFrame, k: int = 20, seed: int = 20240101, salts: int = 64) -> DataFrame:
@@ -110,9 +113,13 @@ def monthly_forecast_by_machine(master: DataFrame, min_months: int = 3) -> DataF
     with fewer than ``min_months`` months get the mean of their months
     instead. The forecast is never below zero.
     """
-    dated = master.filter(F.col("Maquina").isNotNull() & is_real_iso_date("Fecha"))
+    # Daily totals first, with the date test as an aggregate output so it is
+    # not pushed into the scan; then months from the real dates.
+    daily = (master.filter(F.col("Maquina").isNotNull()).groupBy("Maquina", "Fecha")
+             .agg(F.sum("Cantidad").alias("piezas"), F.max(is_real_iso_date("Fecha")).alias("_real"))
+             .filter(F.col("_real")))
     month = F.substring("Fecha", 1, 7)
-    monthly = dated.groupBy("Maquina", month.alias("mes")).agg(F.sum("Cantidad").alias("piezas"))
+    monthly = daily.groupBy("Maquina", month.alias("mes")).agg(F.sum("piezas").alias("piezas"))
     idx = (F.substring("mes", 1, 4).cast("int") * 12 + F.substring("mes", 6, 2).cast("int") - 1)
     monthly = monthly.withColumn("t", idx)
     # The last month of the whole history is a single number, read once.

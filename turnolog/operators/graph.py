@@ -25,8 +25,11 @@ log = logging.getLogger(__name__)
 
 def memberships(master: DataFrame) -> DataFrame:
     """Distinct ``(Operador, slot)`` pairs; a slot is one machine on one day written yyyy-MM-dd."""
-    rows = master.filter(F.col("Operador").isNotNull() & F.col("Maquina").isNotNull() & is_iso_date("Fecha"))
-    return rows.select("Operador", F.struct("Maquina", "Fecha").alias("slot")).dropDuplicates()
+    # The date test is an aggregate output so it is not pushed into the scan.
+    rows = master.filter(F.col("Operador").isNotNull() & F.col("Maquina").isNotNull())
+    pairs = (rows.groupBy("Operador", "Maquina", "Fecha").agg(F.max(is_iso_date("Fecha")).alias("_iso"))
+             .filter(F.col("_iso")))
+    return pairs.select("Operador", F.struct("Maquina", "Fecha").alias("slot"))
 
 
 def crews(master: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:

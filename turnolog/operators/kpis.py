@@ -132,11 +132,15 @@ def production_by_product(master: DataFrame) -> DataFrame:
 
 def daily_production(master: DataFrame) -> DataFrame:
     """Per ISO production day: pieces, records, distinct machines and operators."""
-    return (master.filter(is_iso_date("Fecha")).groupBy("Fecha")
+    # The date test is an aggregate output, so it is not pushed into the scan
+    # where it would evaluate the date-cleaning expression a second time.
+    return (master.groupBy("Fecha")
             .agg(F.sum("Cantidad").cast("bigint").alias("Piezas"),
                  F.count(F.lit(1)).alias("Registros"),
                  F.count_distinct("Maquina").alias("Maquinas"),
-                 F.count_distinct("Operador").alias("Operadores")))
+                 F.count_distinct("Operador").alias("Operadores"),
+                 F.max(is_iso_date("Fecha")).alias("_iso"))
+            .filter(F.col("_iso")).drop("_iso"))
 
 
 def machine_by_source(master: DataFrame) -> DataFrame:
@@ -168,8 +172,10 @@ def top_operators_per_machine(master: DataFrame, k: int = 3) -> DataFrame:
 
 def cumulative_production_by_machine(master: DataFrame) -> DataFrame:
     """Daily pieces per machine and the running total to date."""
-    daily = (master.filter(F.col("Maquina").isNotNull() & is_iso_date("Fecha"))
-             .groupBy("Maquina", "Fecha").agg(F.sum("Cantidad").cast("bigint").alias("Piezas_Dia")))
+    daily = (master.filter(F.col("Maquina").isNotNull())
+             .groupBy("Maquina", "Fecha").agg(F.sum("Cantidad").cast("bigint").alias("Piezas_Dia"),
+                                              F.max(is_iso_date("Fecha")).alias("_iso"))
+             .filter(F.col("_iso")).drop("_iso"))
     to_date = (Window.partitionBy("Maquina").orderBy("Fecha")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return daily.withColumn("Acumulado", F.sum("Piezas_Dia").over(to_date).cast("bigint"))

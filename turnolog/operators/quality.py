@@ -160,13 +160,22 @@ def unparsed_dates(conformed: DataFrame) -> DataFrame:
 
 
 def source_period_mismatch(master: DataFrame) -> DataFrame:
-    """Per label, master rows dated outside the month the label names."""
+    """Per label, master rows dated outside the month the label names.
+
+    Rows are first counted per (label, date) with the period test computed
+    inside the aggregate: a filter on the date column would be pushed into the
+    scan and evaluate the date-cleaning expression a second time.
+    """
     month = label_month("Origen")
-    rows = master.filter(is_iso_date("Fecha") & month.isNotNull())
-    out = rows.filter(F.substring("Fecha", 1, 7) != F.date_format(month, "yyyy-MM"))
+    outside = is_iso_date("Fecha") & month.isNotNull() & (
+        F.substring("Fecha", 1, 7) != F.date_format(month, "yyyy-MM"))
+    before = F.col("Fecha") < F.date_format(month, "yyyy-MM-dd")
+    per_day = master.groupBy("Origen", "Fecha").agg(
+        F.count(F.lit(1)).alias("n"), F.max(outside).alias("_out"), F.max(before).alias("_before"))
+    out = per_day.filter(F.col("_out"))
     return out.groupBy("Origen").agg(
-        F.count(F.lit(1)).alias("filas"),
-        F.count_if(F.col("Fecha") < F.date_format(month, "yyyy-MM-dd")).alias("anteriores"),
+        F.sum("n").cast("bigint").alias("filas"),
+        F.coalesce(F.sum(F.when(F.col("_before"), F.col("n"))), F.lit(0)).cast("bigint").alias("anteriores"),
         F.min("Fecha").alias("fecha_min"), F.max("Fecha").alias("fecha_max"),
     )
 
