@@ -22,7 +22,7 @@ from turnolog.functions.cleaning import (clean_quantity as clean_quantity_expr,
 from turnolog.operators import analytics, consolidate, deliveries, graph, kpis, matching, merge, quality
 from turnolog.operators.conform import conform_layout
 from turnolog.plans.landing import Landing
-from turnolog.session import run_folder
+from turnolog.session import checkpoint_root, run_folder
 from turnolog.sources import csvfiles
 from turnolog.sources.csvlines import header_lines, parse_records
 from turnolog.sources.files import classify_files, require_some_loadable, warn_skipped
@@ -306,6 +306,17 @@ def _master(spark: SparkSession, tables: str) -> DataFrame:
     return Landing(spark, tables).master
 
 
+def _checkpointed_master(spark: SparkSession, tables: str) -> DataFrame:
+    """The master computed once and checkpointed to the shared checkpoint folder.
+
+    For jobs that read the master twice in one plan (the top operator and its
+    rows): without it the optimizer pushes the semi-join below the
+    de-duplication and the cleaning runs twice.
+    """
+    checkpoint_root(spark)
+    return _master(spark, tables).checkpoint()
+
+
 def master_profile(spark: SparkSession, tables: str) -> DataFrame:
     from turnolog.operators.profile import master_profile as profile
     return profile(_master(spark, tables))
@@ -333,11 +344,11 @@ def top_operator(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def top_operator_by_source(spark: SparkSession, tables: str) -> DataFrame:
-    return kpis.top_operator_by_source(_master(spark, tables))
+    return kpis.top_operator_by_source(_checkpointed_master(spark, tables))
 
 
 def top_operator_best_machine(spark: SparkSession, tables: str) -> DataFrame:
-    return kpis.top_operator_best_machine(_master(spark, tables))
+    return kpis.top_operator_best_machine(_checkpointed_master(spark, tables))
 
 
 def production_by_source(spark: SparkSession, tables: str) -> DataFrame:
@@ -570,7 +581,7 @@ def monthly_production_by_machine(spark: SparkSession, tables: str) -> DataFrame
 
 def top_operator_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Master rows of the most productive operator (a one-row broadcast semi-join)."""
-    master = _master(spark, tables)
+    master = _checkpointed_master(spark, tables)
     top = kpis.top_operator(master).select("Operador")
     return master.join(F.broadcast(top), "Operador", "left_semi").select(*MASTER_COLUMNS)
 
