@@ -99,19 +99,32 @@ def read_export_csv_folder(spark: SparkSession, folder: str, layout: str) -> Dat
 # ---------------------------------------------------------------------------
 
 
+def _report_layout(land: Landing, layout: str, audit: DataFrame, measure: str) -> None:
+    """Log the skipped files of one layout and a per-file audit total before cleaning."""
+    warn_skipped(land.audit.filter(F.col("layout") == layout))
+    total = audit.agg(F.coalesce(F.sum(measure), F.lit(0))).first()[0]
+    log.info("layout %s: %s = %d over its loadable files", layout, measure, total)
+
+
 def conform_layout_a(spark: SparkSession, tables: str) -> DataFrame:
-    """Canonical records of loadable layout A files."""
-    return Landing(spark, tables).conformed_a
+    """Canonical records of loadable layout A files; logs skipped files and missing quantities."""
+    land = Landing(spark, tables)
+    _report_layout(land, "A", quality.count_null_quantity(land.loadable("A"), land.layout_a_rows), "nulos")
+    return land.conformed_a
 
 
 def conform_layout_b(spark: SparkSession, tables: str) -> DataFrame:
-    """Canonical records of loadable layout B files."""
-    return Landing(spark, tables).conformed_b
+    """Canonical records of loadable layout B files; logs skipped files and quantities with text."""
+    land = Landing(spark, tables)
+    _report_layout(land, "B", quality.count_text_quantity(land.loadable("B"), land.layout_b_rows), "con_texto")
+    return land.conformed_b
 
 
 def conform_layout_c(spark: SparkSession, tables: str) -> DataFrame:
-    """Canonical records of loadable legacy files."""
-    return Landing(spark, tables).conformed_c
+    """Canonical records of loadable legacy files; logs skipped files and rejected pieces."""
+    land = Landing(spark, tables)
+    _report_layout(land, "C", quality.total_rejected(land.loadable("C"), _coerced(land.c_records)), "rechazadas")
+    return land.conformed_c
 
 
 def spec_driven_conform(spark: SparkSession, tables: str) -> DataFrame:
@@ -147,6 +160,7 @@ def _row_table(land: Landing, layout: str) -> DataFrame:
 def source_file_audit(spark: SparkSession, tables: str) -> DataFrame:
     """State of every expected export file, header differences and body rows."""
     land = Landing(spark, tables)
+    warn_skipped(land.audit)
     return quality.source_file_audit(land.export_files, land.layout_a_rows, land.layout_b_rows,
                                      land.layout_c_lines)
 
