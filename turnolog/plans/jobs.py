@@ -180,23 +180,29 @@ def duplicate_records(spark: SparkSession, tables: str) -> DataFrame:
     return consolidate.duplicate_records(Landing(spark, tables).union)
 
 
-def build_master(spark: SparkSession, tables: str, output: str | None = None) -> tuple[DataFrame, str]:
-    """Check sources, consolidate and write the master; returns it read back and its path.
-
-    Raises ``NoLoadableFiles`` before writing anything when no file loads.
+def build_master(spark: SparkSession, tables: str, output: str | None = None) -> tuple[DataFrame, str, int]:
+    """Check sources, consolidate and write the master.
+
+    Returns the master read back, its path and the number of surplus duplicate
+    rows removed. The conformed rows are grouped once with their copy count
+    and checkpointed, so the master and the duplicate count share one pass
+    over the raw tables. Raises ``NoLoadableFiles`` before writing anything
+    when no file loads.
     """
     land = Landing(spark, tables)
     require_some_loadable(land.audit)
     warn_skipped(land.audit)
     output = output or run_folder(spark, "master")
-    consolidate.write_master(land.master, output)
-    return spark.read.parquet(output), output
+    checkpoint_root(spark)
+    grouped = land.union.groupBy(*MASTER_COLUMNS).agg(F.count(F.lit(1)).alias("_copias")).checkpoint()
+    consolidate.write_master(grouped.select(*MASTER_COLUMNS), output)
+    dups = grouped.agg(F.coalesce(F.sum(F.col("_copias") - 1), F.lit(0))).first()[0]
+    return spark.read.parquet(output), output, dups
 
 
 def master_consolidation(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The de-duplicated master, written ordered by date and read back."""
-    master, path = build_master(spark, tables, output)
-    dups = consolidate.count_duplicates(Landing(spark, tables).union).first()["duplicados"]
+    master, path, dups = build_master(spark, tables, output)
     log.info("removed %d surplus duplicate rows; master at %s", dups, path)
     return master
 
