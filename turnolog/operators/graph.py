@@ -1,14 +1,4 @@
-"""Connected components of operators who shared a machine on a day (crews).
-
-The link relation is never materialised as pairs. Each operator is a member
-of the (machine, day) slots it worked; components are found by iterative
-minimum-label propagation over this membership table: each slot takes the
-smallest label among its members, each operator the smallest label among its
-slots, until no label changes. Every step is a grouped aggregate and a join
-over the distinct memberships, so a slot with many operators is reduced
-map-side. Lineage is cut with reliable checkpoints every few rounds, so a
-lost executor recomputes at most those rounds.
-"""
+"""Connected components, and crews of operators who shared a machine on a day."""
 
 from __future__ import annotations
 
@@ -18,11 +8,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnolog.functions.text import is_iso_date
-from turnolog.session import checkpoint_root
+from turnolog.session import saved
 
 log = logging.getLogger(__name__)
 
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (its smallest node) for every node of the undirected ``edges``.
+
+    ``edges`` has the columns ``a`` and ``b``, of one orderable type; rows with a
+    null are ignored. Large-star and small-star steps alternate: each replaces a
+    node's edges by edges to the smallest node it knows, first for its larger
+    neighbours and then for its smaller ones. The number of edges never grows and
+    the number of rounds grows with the logarithm of the longest chain. Each round
+    is written to the shared checkpoint folder.
+    """
+    def mark(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        return pairs.filter("a != b").distinct()
+
+    links = saved(linked(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                         .filter("a IS NOT NULL AND b IS NOT NULL")), "components")
+    before, rounds = None, 0
+    while (now := mark(links)) != before:
+        before, rounds = now, rounds + 1
+        both = links.union(links.select("b", "a"))
+        low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = linked(both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
+        # ``large`` links every node to a smaller one, as the small-star step needs.
+        low = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        links = saved(linked(small.union(low.select("a", F.col("m").alias("b")))), "components")
+    log.info("components settled after %d rounds", rounds)
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
+
+
 def memberships(master: DataFrame) -> DataFrame:
     """Distinct ``(Operador, slot)`` pairs; a slot is one machine on one day written yyyy-MM-dd."""
     # The date test is an aggregate output so it is not pushed into the scan.
@@ -32,31 +55,16 @@ def memberships(master: DataFrame) -> DataFrame:
     return pairs.select("Operador", F.struct("Maquina", "Fecha").alias("slot"))
 
 
-def crews(master: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3) -> DataFrame:
+def crews(master: DataFrame) -> DataFrame:
     """``Operador``, ``crew`` (smallest name in its component) and ``tamano``.
 
-    Raises ``RuntimeError`` if labels still change after ``max_rounds``.
+    Operators who worked the same slot are linked to the slot's first name only,
+    which connects them all without listing their pairs.
     """
-    spark = master.sparkSession
-    checkpoint_root(spark)
-    members = memberships(master).checkpoint()
-    labels = members.select("Operador").distinct().withColumn("crew", F.col("Operador")).checkpoint()
-    for rnd in range(1, max_rounds + 1):
-        slot_min = (members.join(labels, "Operador")
-                    .groupBy("slot").agg(F.min("crew").alias("crew")))
-        proposed = (members.join(slot_min, "slot")
-                    .groupBy("Operador").agg(F.min("crew").alias("proposed")))
-        updated = (labels.join(proposed, "Operador", "left")
-                   .select("Operador", F.least("crew", F.coalesce("proposed", "crew")).alias("crew"),
-                           (F.coalesce(F.col("proposed"), F.col("crew")) < F.col("crew")).alias("_changed")))
-        updated = updated.checkpoint(eager=True) if rnd % checkpoint_every == 0 else updated.cache()
-        changed = updated.filter(F.col("_changed")).limit(1).count()
-        labels.unpersist()
-        labels = updated.select("Operador", "crew")
-        log.debug("crew round %d: %s", rnd, "changed" if changed else "stable")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"crew labels did not settle in {max_rounds} rounds")
+    members = saved(memberships(master), "crew-slots")
+    first = members.groupBy("slot").agg(F.min("Operador").alias("a"))
+    found = connected_components(members.join(first, "slot").select("a", F.col("Operador").alias("b")))
+    labels = saved(members.select("Operador").distinct().join(found, F.col("Operador") == F.col("node"), "left")
+                   .select("Operador", F.coalesce("component", "Operador").alias("crew")), "crews")
     sizes = labels.groupBy("crew").agg(F.count(F.lit(1)).alias("tamano"))
     return labels.join(sizes, "crew").select("Operador", "crew", "tamano")
