@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from turnolog.llm.arrow_text import BLOCK_BYTES, BYTE_VALUES, BYTES, signed, utf8
-from turnolog.llm.tables import documents, saved
+from turnolog.llm.tables import documents
+from turnolog.session import saved
 
 KEY = ["_print1", "_print2", "_bytes"]
 COMPARED_BYTES = 1 << 16

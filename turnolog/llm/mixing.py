@@ -22,7 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnolog.llm.tables import documents, saved
+from turnolog.llm.tables import documents
+from turnolog.session import saved
 
 
 def poisson_cdf(rate: float) -> np.ndarray:

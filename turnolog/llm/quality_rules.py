@@ -22,7 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnolog.llm.tables import documents, saved
+from turnolog.llm.tables import documents
+from turnolog.session import saved
 
 WHITE = r"[\\x20\\x09-\\x0D]+"
 SYMBOLS = "[#*$%&|<>]"

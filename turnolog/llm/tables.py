@@ -1,24 +1,9 @@
-"""Intermediate tables in the cluster's shared folder."""
+"""The tables of a text corpus."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnolog.session import run_folder
-
-
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet in the shared checkpoint folder and read back.
-
-    The written table cuts the lineage: a lost executor costs the tasks that
-    read it, never the work that made it. Small tables read back this way have
-    a known size, so Spark itself decides whether to broadcast them.
-    """
-    spark = df.sparkSession
-    path = run_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` table of a corpus folder."""
