@@ -16,8 +16,11 @@ a wrong class costs time and never a link.
 
 **Candidates.** The sets under one signature are not paired with each other but
 with one hub. Verified links merge sets into components, and only signatures that
-still hold different components go into the next round, with more hubs. The
-rounds end when no two sets with a common signature are both untested and apart.
+still hold different components go into the next round, with more hubs. From
+then on each set carries the parities of its shingles in 1,024 hash buckets: two
+sets differ in at least as many shingles as in parities, which rules out most
+pairs on the spot. The rounds end when no two sets with a common signature are
+both untested and apart.
 
 Defined results for odd input: texts without words have no shingles and no links;
 fewer than five words count as one shingle; null texts count as empty; equal sets
@@ -44,6 +47,7 @@ SHINGLE_WORDS = 5
 COUNTERS = 1 << 22
 SLICES = 64
 TOKEN_BITS = np.uint64(58)
+PARITIES = 1024
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -174,65 +178,78 @@ def signature_rows(docs: DataFrame, classes: np.ndarray, frequent: int) -> DataF
 def hub_pairs(rows: DataFrame, hubs: int) -> DataFrame:
     """Pair every set under a signature with the first ``hubs`` sets there.
 
-    ``rows`` has ``sig``, ``node``, ``n`` and ``component``. The result has a row
-    with ``hub`` for each pair of different components whose sizes allow a link,
-    and one without for each set that was no hub. Rows stream through a task in the
+    ``rows`` has ``sig``, ``node``, ``n``, ``component`` and perhaps ``parities``.
+    The result has a row with ``hub`` for each pair of different components whose
+    sizes and parities allow a link, and one without for each set that was no hub. Rows stream through a task in the
     order of their signatures; it holds one batch and the last signature's hubs.
     """
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             columns = [batch[c].to_numpy() for c in ("sig", "node", "n", "component")]
+            columns.append(np.frombuffer(b"".join(batch["parities"].to_pylist()), np.uint64)
+                           .reshape(batch.num_rows, -1) if "parities" in names else np.zeros((batch.num_rows, 0), np.uint64))
             old = 0
             if held is not None:
                 old = len(held[0])
                 columns = [np.concatenate(x) for x in zip(held, columns)]
-            sig, node, n, component = columns
+            sig, node, n, component, parities = columns
             repeated = np.zeros(len(sig), bool)
             repeated[1:] = (sig[1:] == sig[:-1]) & (node[1:] == node[:-1])
             if repeated.any():
                 old -= int(repeated[:old].sum())
-                sig, node, n, component = (x[~repeated] for x in columns)
+                sig, node, n, component, parities = (x[~repeated] for x in columns)
             first = np.flatnonzero(np.concatenate([[True], sig[1:] != sig[:-1]]))
             start = np.repeat(first, np.diff(np.append(first, len(sig))))
             rank = np.arange(len(sig)) - start
             new = np.arange(len(sig)) >= old
+            n = n.astype(np.int64)
             for k in range(min(hubs, int(rank.max(initial=0)))):
                 at = np.flatnonzero(new & (rank > k))
                 hub = start[at] + k
                 fit = ((component[at] != component[hub])
-                       & (4 * np.minimum(n[at], n[hub]).astype(np.int64) >= 3 * np.maximum(n[at], n[hub]).astype(np.int64)))
+                       & (4 * np.minimum(n[at], n[hub]) >= 3 * np.maximum(n[at], n[hub])))
                 at, hub = at[fit], hub[fit]
-                a, b = np.minimum(node[at], node[hub]), np.maximum(node[at], node[hub])
-                a, b = np.unique(np.stack([a, b]), axis=1) if len(a) else (a, b)
+                apart = np.bitwise_count(parities[at] ^ parities[hub]).sum(axis=1, dtype=np.int64)
+                near = 7 * apart <= n[at] + n[hub]
+                a, b = node[at[near]], node[hub[near]]
+                if len(a) == 0:
+                    continue
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64()), pa.nulls(len(a), pa.int32())],
+                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.nulls(len(a), pa.int64()), pa.nulls(len(a), pa.int32())],
                     ["hub", "node", "sig", "n"])
             rest = np.flatnonzero(new & (rank >= hubs))
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(rest), pa.int64()), pa.array(node[rest]), pa.array(sig[rest]), pa.array(n[rest])],
+                [pa.nulls(len(rest), pa.int64()), pa.array(node[rest]), pa.array(sig[rest]), pa.array(n[rest].astype(np.int32))],
                 ["hub", "node", "sig", "n"])
             last = slice(first[-1], first[-1] + hubs)
-            held = [x[last] for x in (sig, node, n, component)]
+            held = [x[last] for x in (sig, node, n, component, parities)]
 
-    return (rows.select("sig", "node", "n", "component").repartition("sig").sortWithinPartitions("sig", "node")
+    names = rows.columns
+    return (rows.repartition("sig").sortWithinPartitions("sig", "node")
             .mapInArrow(pair, "hub long, node long, sig long, n int"))
 
 
 # Verification
 
+def parities(tokens: np.ndarray) -> bytes:
+    """For each of ``PARITIES`` buckets by hash, whether it holds an odd number of the shingles."""
+    return np.packbits(np.bincount((tokens % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1).tobytes()
+
+
 def token_sets(docs: DataFrame, wanted: DataFrame, members: DataFrame) -> DataFrame:
-    """``node`` and its shingles packed in ``tokens``, for the nodes of ``wanted``."""
+    """``node``, its shingles packed in ``tokens`` and their ``parities``, for the nodes of ``wanted``."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(node_of(tokens), tokens.tobytes()) for _, tokens in shingle_sets(batch["text"])]
+            rows = [(node_of(tokens), tokens.tobytes(), parities(tokens)) for _, tokens in shingle_sets(batch["text"])]
             yield pa.RecordBatch.from_pydict({"node": pa.array([r[0] for r in rows], pa.int64()),
-                                              "tokens": pa.array([r[1] for r in rows], pa.binary())})
+                                              "tokens": pa.array([r[1] for r in rows], pa.binary()),
+                                              "parities": pa.array([r[2] for r in rows], pa.binary())})
 
     one = (members.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
            .select("doc_id"))
     return docs.select("doc_id", "text").join(one, "doc_id", "left_semi").select("text").mapInArrow(
-        pack, "node long, tokens binary")
+        pack, "node long, tokens binary, parities binary")
 
 
 def links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -282,7 +299,8 @@ def near_duplicate_groups(docs: DataFrame, frequent: int = 5) -> DataFrame:
                 .select("sig", "node", "n", F.coalesce("component", "node").alias("component")))
         apart = (rest.groupBy("sig").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .filter("low < high").select("sig"))
-        rows = saved(rest.join(apart, "sig", "left_semi"), "open-signatures")
+        rows = saved(rest.join(apart, "sig", "left_semi").join(sets.select("node", "parities").dropDuplicates(["node"]),
+                                                               "node"), "open-signatures")
         if rows.isEmpty():
             break
         hubs *= 8
