@@ -237,19 +237,46 @@ def parities(tokens: np.ndarray) -> bytes:
     return np.packbits(np.bincount((tokens % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1).tobytes()
 
 
-def token_sets(docs: DataFrame, wanted: DataFrame, members: DataFrame) -> DataFrame:
-    """``node``, its shingles packed in ``tokens`` and their ``parities``, for the nodes of ``wanted``."""
+def sized_sets(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles``, and the ``node`` and ``parities`` of its set for every row of ``docs``."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(len(tokens), node_of(tokens), parities(tokens)) for _, tokens in shingle_sets(batch["text"])]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], *(pa.array([r[k] for r in rows], kind)
+                                    for k, kind in enumerate((pa.int64(), pa.int64(), pa.binary())))],
+                ["doc_id", "n_shingles", "node", "parities"])
+
+    return docs.select("doc_id", "text").mapInArrow(
+        describe, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, node long, parities binary")
+
+
+def perhaps_linked(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``pairs`` that sizes and parities do not rule out."""
+    @F.pandas_udf("boolean")
+    def near(one: pd.Series, two: pd.Series, n: pd.Series) -> pd.Series:
+        left, right = (np.frombuffer(b"".join(x), np.uint64).reshape(len(x), -1) for x in (one, two))
+        return pd.Series(7 * np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64) <= n.to_numpy())
+
+    def side(name: str) -> DataFrame:
+        return nodes.select(F.col("node").alias(name), F.col("parities").alias(f"_{name}"),
+                            F.col("n_shingles").alias(f"_n{name}"))
+
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .filter(near("_a", "_b", F.col("_na") + F.col("_nb"))).select("a", "b"))
+
+
+def token_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node`` and its shingles packed in ``tokens``, read again from one document of each of ``nodes``."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(node_of(tokens), tokens.tobytes(), parities(tokens)) for _, tokens in shingle_sets(batch["text"])]
+            rows = [(node_of(tokens), tokens.tobytes()) for _, tokens in shingle_sets(batch["text"])]
             yield pa.RecordBatch.from_pydict({"node": pa.array([r[0] for r in rows], pa.int64()),
-                                              "tokens": pa.array([r[1] for r in rows], pa.binary()),
-                                              "parities": pa.array([r[2] for r in rows], pa.binary())})
+                                              "tokens": pa.array([r[1] for r in rows], pa.binary())})
 
-    one = (members.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-           .select("doc_id"))
-    return docs.select("doc_id", "text").join(one, "doc_id", "left_semi").select("text").mapInArrow(
-        pack, "node long, tokens binary, parities binary")
+    ids = saved(nodes.select("doc_id"), "documents-to-compare")
+    return docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("text").mapInArrow(
+        pack, "node long, tokens binary")
 
 
 def links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -274,24 +301,20 @@ def near_duplicate_groups(docs: DataFrame, frequent: int = 5) -> DataFrame:
     ``frequent`` is the binary logarithm of the number of documents from which on
     a shingle is indexed in combinations of two.
     """
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(node_of(tokens), len(tokens)) for _, tokens in shingle_sets(batch["text"])]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64())],
-                ["doc_id", "node", "n_shingles"])
-
-    id_type = dict(docs.dtypes)["doc_id"]
-    members = saved(docs.select("doc_id", "text").mapInArrow(sizes, f"doc_id {id_type}, node long, n_shingles long"),
-                    "shingle-sets")
+    members = saved(sized_sets(docs), "shingle-sets")
+    nodes = saved(members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
+                                              F.first("parities").alias("parities")), "distinct-sets")
     rows = signature_rows(docs, frequency_classes(docs), frequent).withColumn("component", F.col("node"))
     found, sets, hubs = None, None, 1
     while True:
         step = saved(hub_pairs(rows, hubs), "hub-pairs")
         pairs = step.filter("hub IS NOT NULL").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+        pairs = saved(perhaps_linked(pairs, nodes) if found is None else pairs, "near-pairs")
+        wanted = nodes.join(pairs.select(F.col("a").alias("node")).union(pairs.select("b")), "node", "left_semi")
         if sets is None:
-            sets = saved(token_sets(docs, step.select("node").union(step.select("hub")).distinct(), members),
-                         "token-sets")
+            sets = saved(token_sets(docs, wanted), "token-sets")
+        else:
+            sets = sets.union(saved(token_sets(docs, wanted.join(sets, "node", "left_anti")), "token-sets"))
         new = links(pairs, sets)
         found = saved(new if found is None else found.union(new), "near-duplicate-links")
         components = saved(connected_components(found), "near-duplicates")
@@ -299,8 +322,8 @@ def near_duplicate_groups(docs: DataFrame, frequent: int = 5) -> DataFrame:
                 .select("sig", "node", "n", F.coalesce("component", "node").alias("component")))
         apart = (rest.groupBy("sig").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .filter("low < high").select("sig"))
-        rows = saved(rest.join(apart, "sig", "left_semi").join(sets.select("node", "parities").dropDuplicates(["node"]),
-                                                               "node"), "open-signatures")
+        rows = saved(rest.join(apart, "sig", "left_semi").join(nodes.select("node", "parities"), "node"),
+                     "open-signatures")
         if rows.isEmpty():
             break
         hubs *= 8
