@@ -48,6 +48,7 @@ COUNTERS = 1 << 22
 SLICES = 64
 TOKEN_BITS = np.uint64(58)
 PARITIES = 1024
+ROWS_AT_ONCE = 500
 
 
 def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -94,7 +95,7 @@ def frequency_classes(docs: DataFrame) -> np.ndarray:
             held: list[np.ndarray] = []
             for _, tokens in shingle_sets(batch["text"]):
                 held.append(tokens)
-                if len(held) == 1000:
+                if len(held) == ROWS_AT_ONCE:
                     np.add.at(counts, np.concatenate(held) % np.uint64(COUNTERS), 1)
                     held = []
             if held:
@@ -164,11 +165,17 @@ def signature_rows(docs: DataFrame, classes: np.ndarray, frequent: int) -> DataF
                     sigs.append(signatures(tokens, table.value, frequent))
                     nodes.append(node)
                     sizes.append(len(tokens))
+                    if len(sigs) == ROWS_AT_ONCE:
+                        yield rows(sigs, nodes, sizes)
+                        sigs, nodes, sizes = [], [], []
             if sigs:
-                each = [len(s) for s in sigs]
-                yield pa.RecordBatch.from_pydict({
-                    "sig": signed(np.concatenate(sigs)), "node": np.repeat(np.array(nodes, np.int64), each),
-                    "n": np.repeat(np.array(sizes, np.int32), each)})
+                yield rows(sigs, nodes, sizes)
+
+    def rows(sigs: list[np.ndarray], nodes: list[int], sizes: list[int]) -> pa.RecordBatch:
+        each = [len(s) for s in sigs]
+        return pa.RecordBatch.from_pydict({
+            "sig": signed(np.concatenate(sigs)), "node": np.repeat(np.array(nodes, np.int64), each),
+            "n": np.repeat(np.array(sizes, np.int32), each)})
 
     return docs.select("text").mapInArrow(index, "sig long, node long, n int")
 
@@ -334,6 +341,12 @@ def near_duplicate_groups(docs: DataFrame, frequent: int = 5) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is their group's smallest, with all their columns unchanged."""
+    others = near_duplicate_groups(docs).filter("doc_id != component_id").select("doc_id")
+    return docs.join(saved(others, "near-copies"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document of the corpus in ``folder``."""
     return near_duplicate_groups(documents(spark, folder))

@@ -51,7 +51,8 @@ class Passages:
     rejoin: Callable[[bytes, np.ndarray], bytes]
 
 
-ROW = "key long, state int, doc_id long, at int"
+# In this order of columns, neighbouring rows differ in one stretch of bytes, which compresses well.
+ROW = "key long, at int, state int, doc_id long"
 SINGLE, EARLIEST, KNOWN = 0, 1, 2
 
 
@@ -59,7 +60,7 @@ def dealt(hashes: np.ndarray, doc_id: np.ndarray, at: np.ndarray) -> pa.RecordBa
     """Rows of ``ROW`` for the places of a block of texts.
 
     Of places with equal hashes, the first is ``EARLIEST``; the others are ``KNOWN``
-    to repeat and get keys of their own. A place that is given twice counts once.
+    to repeat and are dealt out by document. A place that is given twice counts once.
     """
     order = np.lexsort((at, doc_id, hashes))
     hashes, doc_id, at = hashes[order], doc_id[order], at[order]
@@ -67,11 +68,12 @@ def dealt(hashes: np.ndarray, doc_id: np.ndarray, at: np.ndarray) -> pa.RecordBa
     start = np.repeat(first, np.diff(np.append(first, len(order))))
     state = np.where((doc_id != doc_id[start]) | (at != at[start]), KNOWN, SINGLE)
     state[start[state == KNOWN]] = EARLIEST
-    own = mixed(mixed(doc_id.view(np.uint64)) + at.astype(np.uint64))
-    rows = (state != SINGLE) | (np.arange(len(order)) == start)
+    key = np.where(state == KNOWN, mixed(doc_id.view(np.uint64)), hashes)
+    rows = np.flatnonzero((state != SINGLE) | (np.arange(len(order)) == start))
+    rows = rows[np.argsort(order[rows])]
     return pa.RecordBatch.from_arrays(
-        [signed(np.where(state == KNOWN, own, hashes)[rows]), pa.array(state[rows].astype(np.int32)),
-         pa.array(doc_id[rows]), pa.array(at[rows].astype(np.int32))], ["key", "state", "doc_id", "at"])
+        [signed(key[rows]), pa.array(at[rows].astype(np.int32)), pa.array(state[rows].astype(np.int32)),
+         pa.array(doc_id[rows])], ["key", "at", "state", "doc_id"])
 
 
 def repeating(rows: DataFrame, earliest: bool) -> DataFrame:
