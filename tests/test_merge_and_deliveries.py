@@ -51,8 +51,19 @@ def test_append_twice_appends_nothing(spark, sf001, tmp_path):
     stored = spark.read.parquet(store)
     prior = Landing(spark, sf001).master_prior
     assert stored.count() == prior.count() + first.count()
-    again = merge.new_records(stored, Landing(spark, sf001).master)
-    assert again.count() == 0
+    extra = spark.createDataFrame([("d", "p", 1, "m", "o", "Otra etiqueta")], SCHEMA)
+    extra.write.mode("append").parquet(store)
+    assert jobs.append_new_records(spark, sf001, store).count() == 0
+    assert spark.read.parquet(store).filter("Origen = 'Otra etiqueta'").count() == 1
+
+
+def test_upsert_keeps_labels_that_are_not_reloaded(spark, sf001, tmp_path):
+    store = str(tmp_path / "by_label")
+    first = jobs.master_upsert_by_source(spark, sf001, store).count()
+    extra = spark.createDataFrame([("d", "p", 1, "m", "o", "Otra etiqueta")], SCHEMA)
+    extra.write.mode("append").partitionBy("Origen").parquet(store)
+    again = jobs.master_upsert_by_source(spark, sf001, store)
+    assert again.count() == first + 1 and again.filter("Origen = 'Otra etiqueta'").count() == 1
 
 
 def test_incremental_load_is_rerunnable(spark, sf001, tmp_path):

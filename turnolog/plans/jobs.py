@@ -22,7 +22,7 @@ from turnolog.functions.cleaning import (clean_quantity as clean_quantity_expr,
 from turnolog.operators import analytics, consolidate, deliveries, graph, kpis, matching, merge, quality
 from turnolog.operators.conform import conform_layout
 from turnolog.plans.landing import Landing
-from turnolog.session import checkpoint_root, run_folder
+from turnolog.session import is_written, checkpoint_root, run_folder
 from turnolog.sources import csvfiles
 from turnolog.sources.csvlines import header_lines, parse_records
 from turnolog.sources.files import classify_files, require_some_loadable, warn_skipped
@@ -160,6 +160,7 @@ def _row_table(land: Landing, layout: str) -> DataFrame:
 def source_file_audit(spark: SparkSession, tables: str) -> DataFrame:
     """State of every expected export file, header differences and body rows."""
     land = Landing(spark, tables)
+    require_some_loadable(land.audit)
     warn_skipped(land.audit)
     return quality.source_file_audit(land.export_files, land.layout_a_rows, land.layout_b_rows,
                                      land.layout_c_lines)
@@ -515,9 +516,9 @@ def master_upsert_by_source(spark: SparkSession, tables: str, store: str | None
     land = Landing(spark, tables)
     path = store or run_folder(spark, "master_by_label")
     fresh = land.master
-    # Seed the store from the prior master, one folder per label.
-    (consolidate.distinct_records(land.master_prior).write.mode("overwrite")
-     .partitionBy("Origen").parquet(path))
+    if not is_written(spark, path):
+        # A new store starts from the prior master, one folder per label.
+        consolidate.distinct_records(land.master_prior).write.partitionBy("Origen").parquet(path)
     (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("Origen").parquet(path))
     stored = spark.read.parquet(path).select(*MASTER_COLUMNS)
@@ -528,7 +529,8 @@ def append_new_records(spark: SparkSession, tables: str, store: str | None = Non
     """Append to the stored master the consolidated records it lacks; return them."""
     land = Landing(spark, tables)
     path = store or run_folder(spark, "master_appended")
-    land.master_prior.write.mode("overwrite").parquet(path)
+    if not is_written(spark, path):
+        land.master_prior.write.parquet(path)
     stored = spark.read.parquet(path)
     added = merge.new_records(stored, land.master)
     out = run_folder(spark, "appended_batch")
