@@ -157,9 +157,14 @@ def fitted(texts: list[str], languages: list[str], run_words: int = 24, chain_wo
 
 
 def learned(labelled: DataFrame, sample_rows: int = 1500) -> LanguageModel | None:
-    """The model fitted on ``sample_rows`` whole texts of ``labelled``, chosen by the hash of their text."""
-    rows = (labelled.filter("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-            .orderBy(F.xxhash64("text")).limit(sample_rows).collect())
+    """The model fitted on ``sample_rows`` whole texts of ``labelled``, those with the smallest hashes.
+
+    The hashes are ranked first, so only the texts of the sample reach the driver.
+    """
+    rows = (labelled.filter("text IS NOT NULL AND lang IS NOT NULL")
+            .select("text", "lang", F.xxhash64("doc_id", "text").alias("hash")))
+    last = rows.select("hash").orderBy("hash").limit(sample_rows).agg(F.max("hash")).first()[0]
+    rows = rows.filter(F.col("hash") <= F.lit(last)).limit(sample_rows).collect()
     rows = [r for r in rows if r.text.split()]
     return fitted([r.text for r in rows], [r.lang for r in rows]) if rows else None
 
