@@ -15,12 +15,12 @@ shingle or a frequent pair. Classes come from a table of counters of fixed size;
 a wrong class costs time and never a link.
 
 **Candidates.** The sets under one signature are not paired with each other but
-with one hub. Verified links merge sets into components, and only signatures that
-still hold different components go into the next round, with more hubs. From
-then on each set carries the parities of its shingles in 1,024 hash buckets: two
-sets differ in at least as many shingles as in parities, which rules out most
-pairs on the spot. The rounds end when no two sets with a common signature are
-both untested and apart.
+with one hub. The parities of their shingles in hash buckets rule out most pairs
+before whole sets are compared: two sets differ in at least as many shingles as in
+parities. Verified links merge sets into components, and only signatures that
+still hold different components go into the next round, with more hubs and with
+1,024 parities beside each set. The rounds end when no two sets with a common
+signature are both untested and apart.
 
 Defined results for odd input: texts without words have no shingles and no links;
 fewer than five words count as one shingle; null texts count as empty; equal sets
@@ -240,8 +240,29 @@ def hub_pairs(rows: DataFrame, hubs: int) -> DataFrame:
 # Verification
 
 def parities(tokens: np.ndarray) -> bytes:
-    """For each of ``PARITIES`` buckets by hash, whether it holds an odd number of the shingles."""
-    return np.packbits(np.bincount((tokens % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1).tobytes()
+    """For each bucket by hash, whether it holds an odd number of the shingles.
+
+    There are ``PARITIES`` buckets, or for larger sets the next power of two above their size.
+    """
+    buckets = max(PARITIES, 1 << len(tokens).bit_length())
+    return np.packbits(np.bincount((tokens % np.uint64(buckets)).astype(np.int64), minlength=buckets) & 1).tobytes()
+
+
+def folded(packed: bytes, size: int) -> np.ndarray:
+    """The parities in ``size`` bytes, as if the shingles had been dealt into fewer buckets."""
+    bits = np.frombuffer(packed, np.uint64)
+    while 8 * len(bits) > size:
+        bits = bits[:len(bits) // 2] ^ bits[len(bits) // 2:]
+    return bits
+
+
+def with_short_parities(nodes: DataFrame) -> DataFrame:
+    """``node`` and its parities in ``PARITIES`` buckets."""
+    @F.pandas_udf("binary")
+    def short(packed: pd.Series) -> pd.Series:
+        return packed.map(lambda x: folded(x, PARITIES // 8).tobytes())
+
+    return nodes.select("node", short("parities").alias("parities"))
 
 
 def sized_sets(docs: DataFrame) -> DataFrame:
@@ -262,8 +283,10 @@ def perhaps_linked(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The ``pairs`` that sizes and parities do not rule out."""
     @F.pandas_udf("boolean")
     def near(one: pd.Series, two: pd.Series, n: pd.Series) -> pd.Series:
-        left, right = (np.frombuffer(b"".join(x), np.uint64).reshape(len(x), -1) for x in (one, two))
-        return pd.Series(7 * np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64) <= n.to_numpy())
+        def apart(x: bytes, y: bytes) -> int:
+            size = min(len(x), len(y))
+            return int(np.bitwise_count(folded(x, size) ^ folded(y, size)).sum(dtype=np.int64))
+        return pd.Series([7 * apart(x, y) <= both for x, y, both in zip(one, two, n)], dtype=bool)
 
     def side(name: str) -> DataFrame:
         return nodes.select(F.col("node").alias(name), F.col("parities").alias(f"_{name}"),
@@ -312,25 +335,24 @@ def near_duplicate_groups(docs: DataFrame, frequent: int = 5) -> DataFrame:
     nodes = saved(members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
                                               F.first("parities").alias("parities")), "distinct-sets")
     rows = signature_rows(docs, frequency_classes(docs), frequent).withColumn("component", F.col("node"))
-    found, sets, hubs = None, None, 1
+    components, hubs = None, 1
     while True:
         step = saved(hub_pairs(rows, hubs), "hub-pairs")
-        pairs = step.filter("hub IS NOT NULL").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-        pairs = saved(perhaps_linked(pairs, nodes) if found is None else pairs, "near-pairs")
+        pairs = saved(step.filter("hub IS NOT NULL").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(),
+                      "candidate-pairs")
+        pairs = saved(perhaps_linked(pairs, nodes), "near-pairs")
         wanted = nodes.join(pairs.select(F.col("a").alias("node")).union(pairs.select("b")), "node", "left_semi")
-        if sets is None:
-            sets = saved(token_sets(docs, wanted), "token-sets")
-        else:
-            sets = sets.union(saved(token_sets(docs, wanted.join(sets, "node", "left_anti")), "token-sets"))
-        new = links(pairs, sets)
-        found = saved(new if found is None else found.union(new), "near-duplicate-links")
-        components = saved(connected_components(found), "near-duplicates")
+        new = saved(links(pairs, saved(token_sets(docs, wanted), "token-sets")), "near-duplicate-links")
+        if components is None:
+            components = saved(connected_components(new), "near-duplicates")
+        elif not new.isEmpty():
+            merged = components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(new)
+            components = saved(connected_components(merged), "near-duplicates")
         rest = (step.filter("hub IS NULL").join(components, "node", "left")
                 .select("sig", "node", "n", F.coalesce("component", "node").alias("component")))
         apart = (rest.groupBy("sig").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .filter("low < high").select("sig"))
-        rows = saved(rest.join(apart, "sig", "left_semi").join(nodes.select("node", "parities"), "node"),
-                     "open-signatures")
+        rows = saved(rest.join(apart, "sig", "left_semi").join(with_short_parities(nodes), "node"), "open-signatures")
         if rows.isEmpty():
             break
         hubs *= 8
