@@ -100,10 +100,11 @@ def read_export_csv_folder(spark: SparkSession, folder: str, layout: str) -> Dat
 
 
 def _report_layout(land: Landing, layout: str, audit: DataFrame, measure: str) -> None:
-    """Log the skipped files of one layout and a per-file audit total before cleaning."""
+    """Log the skipped files of one layout; write its per-file counts before cleaning as a table."""
     warn_skipped(land.audit.filter(F.col("layout") == layout))
-    total = audit.agg(F.coalesce(F.sum(measure), F.lit(0))).first()[0]
-    log.info("layout %s: %s = %d over its loadable files", layout, measure, total)
+    counts = run_folder(audit.sparkSession, f"file-counts-{layout.lower()}")
+    audit.write.parquet(counts)
+    log.info("layout %s: %s of each loadable file written to %s", layout, measure, counts)
 
 
 def conform_layout_a(spark: SparkSession, tables: str) -> DataFrame:
@@ -132,10 +133,8 @@ def spec_driven_conform(spark: SparkSession, tables: str) -> DataFrame:
     land = Landing(spark, tables)
     specs = specs_from_table(land.table("source_specs"))
     audit = classify_files(land.export_files, specs)
-    unknown = audit.filter(~F.col("layout").isin(*specs.keys()))
-    n = unknown.count()
-    if n:
-        log.warning("skipping %d export files whose layout has no spec", n)
+    for row in audit.filter(~F.col("layout").isin(*specs.keys())).select("file_name", "layout").toLocalIterator():
+        log.warning("skipping export file %s: layout %s has no spec", row["file_name"], row["layout"])
     parts = []
     for name, spec in sorted(specs.items()):
         rows = _row_table(land, name)

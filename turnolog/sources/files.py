@@ -103,19 +103,15 @@ def attach_files(rows: DataFrame, files: DataFrame, how: str = "inner",
     return join_small(rows, files, "file_id", how, small=broadcast)
 
 
-def warn_skipped(audit: DataFrame, shown: int = 20) -> int:
-    """Log how many files will not be loaded, naming the first ``shown`` of them.
+def warn_skipped(audit: DataFrame) -> int:
+    """Log every file that will not be loaded with its state; returns their number.
 
-    The full list stays a DataFrame (the audit table); only a bounded sample of
-    names reaches the Spark driver for the message. Returns the number skipped.
+    The names are read one partition at a time, so the Spark driver never holds the whole list.
     """
-    failed = audit.filter(F.col("estado") != LOADED)
-    n = failed.count()
-    if n:
-        sample = failed.select("file_name", "estado").orderBy("file_id").limit(shown).collect()
-        more = f" and {n - len(sample)} more" if n > len(sample) else ""
-        log.warning("skipping %d export files: %s%s", n,
-                    ", ".join(f"{r['file_name']} ({r['estado']})" for r in sample), more)
+    n = 0
+    for row in audit.filter(F.col("estado") != LOADED).select("file_name", "estado").toLocalIterator():
+        log.warning("skipping export file %s (%s)", row["file_name"], row["estado"])
+        n += 1
     return n
 
 
