@@ -66,3 +66,14 @@ def test_linked_sets_share_a_signature():
 
 def test_empty_table(spark):
     assert j.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_folded_parities_equal_those_of_fewer_buckets_and_never_exceed_the_difference():
+    tokens = np.unique(np.random.default_rng(5).integers(0, 2**58, 9_000, np.uint64))
+    one, two = tokens[:8_500], tokens[700:]
+    long, short = j.parities(one), j.parities(one[:900])
+    assert (len(long), len(short)) == (16_384 // 8, 1_024 // 8)
+    odd = np.bincount((one % np.uint64(1_024)).astype(np.int64), minlength=1_024) & 1
+    assert j.folded(long, 128).tobytes() == np.packbits(odd).tobytes()
+    apart = np.bitwise_count(j.folded(long, 2_048) ^ j.folded(j.parities(two), 2_048)).sum()
+    assert 0 < apart <= len(np.setxor1d(one, two))
