@@ -77,3 +77,10 @@ def test_folded_parities_equal_those_of_fewer_buckets_and_never_exceed_the_diffe
     assert j.folded(long, 128).tobytes() == np.packbits(odd).tobytes()
     apart = np.bitwise_count(j.folded(long, 2_048) ^ j.folded(j.parities(two), 2_048)).sum()
     assert 0 < apart <= len(np.setxor1d(one, two))
+
+
+def test_new_links_join_whole_components(spark):
+    known = spark.createDataFrame([(1, 1), (4, 1), (2, 2), (3, 2), (7, 7), (9, 7)], "node long, component long")
+    new = spark.createDataFrame([(3, 4), (5, 9), (10, 11)], "a long, b long")
+    found = {tuple(r) for r in j.joined_components(known, new).collect()}
+    assert found == {(1, 1), (4, 1), (2, 1), (3, 1), (7, 5), (9, 5), (5, 5), (10, 10), (11, 10)}

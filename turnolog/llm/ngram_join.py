@@ -48,6 +48,7 @@ COUNTERS = 1 << 22
 SLICES = 64
 TOKEN_BITS = np.uint64(58)
 PARITIES = 1024
+HUB_GROWTH = 64
 ROWS_AT_ONCE = 500
 
 
@@ -108,7 +109,8 @@ def frequency_classes(docs: DataFrame) -> np.ndarray:
     schema = "slice int, counts binary"
     slices = docs.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add_counters, schema)
     table = np.zeros((SLICES, COUNTERS // SLICES), np.uint32)
-    for row in slices.toLocalIterator():
+    # The counters are as many for any corpus: 16 MB, fetched in one job.
+    for row in slices.collect():
         table[row["slice"]] = np.frombuffer(zlib.decompress(row["counts"]), np.uint32)
     chance = table.mean() + 3 * table.mean() ** 0.5
     return np.log2(np.maximum(table.ravel() - chance, 1)).astype(np.uint8)
@@ -325,6 +327,23 @@ def links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .filter(linked("_a", "_b")).select("a", "b"))
 
 
+def joined_components(components: DataFrame, new: DataFrame) -> DataFrame:
+    """``components`` after the links ``new`` have joined some of them.
+
+    Only the components that a new link touches are linked anew, not all their members.
+    """
+    def side(name: str) -> DataFrame:
+        return components.select(F.col("node").alias(name), F.col("component").alias(f"_{name}"))
+
+    between = (new.join(side("a"), "a", "left").join(side("b"), "b", "left")
+               .select(F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b")))
+    found = saved(connected_components(between), "joined-components")
+    # A node without links so far is a component of its own.
+    known = components.union(found.select("node", F.col("node").alias("component"))).distinct()
+    roots = found.select(F.col("node").alias("component"), F.col("component").alias("_root"))
+    return known.join(roots, "component", "left").select("node", F.coalesce("_root", "component").alias("component"))
+
+
 def near_duplicate_groups(docs: DataFrame, frequent: int = 5) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
@@ -346,8 +365,7 @@ def near_duplicate_groups(docs: DataFrame, frequent: int = 5) -> DataFrame:
         if components is None:
             components = saved(connected_components(new), "near-duplicates")
         elif not new.isEmpty():
-            merged = components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(new)
-            components = saved(connected_components(merged), "near-duplicates")
+            components = saved(joined_components(components, new), "near-duplicates")
         rest = (step.filter("hub IS NULL").join(components, "node", "left")
                 .select("sig", "node", "n", F.coalesce("component", "node").alias("component")))
         apart = (rest.groupBy("sig").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -355,7 +373,7 @@ def near_duplicate_groups(docs: DataFrame, frequent: int = 5) -> DataFrame:
         rows = saved(rest.join(apart, "sig", "left_semi").join(with_short_parities(nodes), "node"), "open-signatures")
         if rows.isEmpty():
             break
-        hubs *= 8
+        hubs *= HUB_GROWTH
     labelled = members.join(components, "node", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("_class"))
     smallest = labelled.filter("_class IS NOT NULL").groupBy("_class").agg(F.min("doc_id").alias("component_id"))
