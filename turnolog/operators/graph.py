@@ -23,17 +23,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the number of rounds grows with the logarithm of the longest chain. Each round
     is written to the shared checkpoint folder.
     """
-    def mark(df: DataFrame) -> tuple:
-        return tuple(df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
+    def settled(links: DataFrame) -> bool:
+        """Whether every node has one edge to a smaller node that has none itself."""
+        ends = links.select(F.col("a").alias("x"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            links.select("b", F.lit(0), F.lit(1)))
+        return (ends.groupBy("x").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+                .filter("up > 1 OR (up = 1 AND down = 1)").isEmpty())
 
     def linked(pairs: DataFrame) -> DataFrame:
         return pairs.filter("a != b").distinct()
 
     links = saved(linked(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                          .filter("a IS NOT NULL AND b IS NOT NULL")), "components")
-    before, rounds = None, 0
-    while (now := mark(links)) != before:
-        before, rounds = now, rounds + 1
+    rounds = 0
+    while not settled(links):
+        rounds += 1
         both = links.union(links.select("b", "a"))
         low = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = linked(both.filter("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
