@@ -111,7 +111,7 @@ def test_name_resolution_keys(spark):
     keys = df.select(matching.product_key(F.col("Producto")).alias("p"),
                      matching.operator_key(F.col("Operador")).alias("o")).collect()
     assert len({r["p"] for r in keys[:3]}) == 1 and keys[3]["p"] != keys[0]["p"]
-    assert len({r["o"] for r in keys[:3]}) == 1 and keys[3]["o"] != keys[0]["o"]
+    assert [r["o"] for r in keys] == ["ANA SOTO PEREZ", "ANA SOTO", "ANA SOTO", "LUIS MORA"]
     people = matching.operator_identities(df.withColumn("Fecha", F.lit("x"))).toPandas()
     assert people["persona"].nunique() == 2
 

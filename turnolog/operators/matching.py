@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnolog.functions.text import WS_CLASS, strip
+from turnolog.operators.kpis import name_fold_key
+from turnolog.operators.ordering import with_positions
 
 # Accented capitals and their plain letters, in matching order.
 _ACCENTED = "ÁÀÂÄÉÈÊËÍÌÎÏÓÒÔÖÚÙÛÜÑÇ"
@@ -51,37 +53,74 @@ def product_key(c: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(coded)), " ")
 
 
+def person_key(c: Column) -> Column:
+    """A person's name without regard to case, spacing and accents on vowels; Ñ stays."""
+    return F.translate(name_fold_key(c), "ÁÉÍÓÚÜ", "AEIOUU")
+
+
 def operator_key(c: Column) -> Column:
-    """Key of a person's name: first name as written (folded), then the first surname's skeleton.
+    """``person_key`` with doubled letters written once: ``'Ana  Sotto'`` gives ``'ANA SOTO'``."""
+    return F.regexp_replace(person_key(c), r"(\p{L})\1+", "$1")
+
 
-    A missing second surname, case, accents, spacing and vowel typos in the
-    first surname do not change it.
+def same_people(spellings: DataFrame) -> DataFrame:
+    """``spellings`` with a short name's ``clave`` replaced by the full name's, and ``ambiguo``.
+
+    A key of two or more words that begins exactly one other key lacks the second
+    surname and means the same person. One that begins several stays a person of
+    its own and is marked ``ambiguo``.
     """
-    tokens = F.split(fold(c), " ")
-    first = F.try_element_at(tokens, F.lit(1))
-    surname = F.try_element_at(tokens, F.lit(2))
-    return F.when(surname.isNull(), first).otherwise(F.concat_ws(" ", first, skeleton(surname)))
+    keys = spellings.select("clave").distinct()
+    words = F.split("clave", " ")
+    shorter = F.transform(F.sequence(F.lit(2), F.size(words) - 1), lambda k: F.array_join(F.slice(words, 1, k), " "))
+    begins = keys.filter(F.size(words) > 2).select(F.col("clave").alias("_full"), F.explode(shorter).alias("clave"))
+    longer = begins.groupBy("clave").agg(F.count(F.lit(1)).alias("_n"), F.min("_full").alias("_full"))
+    return (spellings.join(longer, "clave", "left")
+            .withColumn("clave", F.when(F.col("_n") == 1, F.col("_full")).otherwise(F.col("clave")))
+            .withColumn("ambiguo", F.coalesce(F.col("_n") > 1, F.lit(False))).drop("_n", "_full"))
+
+
+def counted_spellings(master: DataFrame, column: str, key) -> DataFrame:
+    """Each distinct spelling of ``column`` with its rows, pieces and ``clave``."""
+    return (master.filter(F.col(column).isNotNull()).groupBy(column)
+            .agg(F.count(F.lit(1)).alias("filas"), F.sum("Cantidad").cast("bigint").alias("piezas"))
+            .withColumn("clave", key(F.col(column))))
 
 
-def resolve(master: DataFrame, column: str, key, pieces: bool = False) -> DataFrame:
-    """Each distinct spelling of ``column`` with its key, canonical spelling and counts."""
-    spellings = (master.filter(F.col(column).isNotNull()).groupBy(column)
-                 .agg(F.count(F.lit(1)).alias("filas"), F.sum("Cantidad").cast("bigint").alias("piezas"))
-                 .withColumn("clave", key(F.col(column))))
+def with_canonical(spellings: DataFrame, column: str) -> DataFrame:
+    """``spellings`` with the most frequent spelling of their key and the key's counts."""
     canon = (spellings.groupBy("clave")
              .agg(F.max_by(column, F.struct("filas", F.length(column), column)).alias("canonico"),
                   F.count(F.lit(1)).alias("variantes"),
                   F.sum("filas").alias("filas_clave")))
-    out = spellings.join(canon, "clave")
-    cols = [column, "canonico", "clave", "filas", "variantes", "filas_clave"]
-    return out.select(*cols, "piezas") if pieces else out.select(*cols)
+    return spellings.join(canon, "clave").select(column, "canonico", "clave", "filas", "variantes", "filas_clave",
+                                                 *[c for c in spellings.columns if c not in (column, "clave", "filas")])
 
 
 def product_catalog(master: DataFrame) -> DataFrame:
     """Product spellings mapped to a canonical product name."""
-    return resolve(master, "Producto", product_key).withColumnRenamed("canonico", "producto_canonico")
+    return (with_canonical(counted_spellings(master, "Producto", product_key).drop("piezas"), "Producto")
+            .withColumnRenamed("canonico", "producto_canonico"))
 
 
 def operator_identities(master: DataFrame) -> DataFrame:
-    """Operator spellings mapped to one person, with rows and pieces per spelling."""
-    return resolve(master, "Operador", operator_key, pieces=True).withColumnRenamed("canonico", "persona")
+    """Operator spellings mapped to one person, with rows and pieces per spelling.
+
+    People with different surnames stay apart; ``ambiguo`` marks a short name that fits several.
+    """
+    return (with_canonical(same_people(counted_spellings(master, "Operador", operator_key)), "Operador")
+            .withColumnRenamed("canonico", "persona"))
+
+
+def operator_productivity_per_person(master: DataFrame) -> DataFrame:
+    """Pieces, records, mean and position per person, over all spellings of the name.
+
+    ``Persona`` is the spelling on most rows, ties going to the smaller text.
+    """
+    people = (same_people(counted_spellings(master, "Operador", person_key)).groupBy("clave")
+              .agg(F.min_by("Operador", F.struct(-F.col("filas"), F.col("Operador"))).alias("Persona"),
+                   F.count(F.lit(1)).alias("Grafias"), F.sum("piezas").cast("bigint").alias("Total_Piezas"),
+                   F.sum("filas").alias("Registros"), F.max("ambiguo").alias("Ambiguo")))
+    return with_positions(people, [F.desc("Total_Piezas"), F.asc("Persona")]).select(
+        "Persona", "Grafias", "Total_Piezas", "Registros", (F.col("Total_Piezas") / F.col("Registros")).alias("Promedio"),
+        F.col("Posicion").cast("int").alias("Posicion"), "Ambiguo")

@@ -19,7 +19,7 @@ from turnolog.functions.cleaning import (clean_quantity as clean_quantity_expr,
                                          normalize_date as normalize_date_expr,
                                          normalize_machine as normalize_machine_expr,
                                          normalize_product as normalize_product_expr)
-from turnolog.operators import analytics, consolidate, deliveries, graph, kpis, matching, merge, quality
+from turnolog.operators import analytics, consolidate, deliveries, graph, kpis, matching, merge, plants, quality
 from turnolog.operators.conform import conform_layout
 from turnolog.plans.landing import Landing
 from turnolog.session import is_written, checkpoint_root, run_folder
@@ -419,23 +419,42 @@ def cross_source_repeats(spark: SparkSession, tables: str) -> DataFrame:
     return kpis.cross_source_repeats(_master(spark, tables))
 
 
+def _counted_c_records(land: Landing) -> DataFrame:
+    """Raw records of loadable legacy files, those of re-delivered files left out."""
+    nothing = F.lit(False)
+    redelivered = deliveries.redelivered_files(land.export_files.filter("layout = 'C'"), land.layout_a_rows.filter(nothing),
+                                               land.layout_b_rows.filter(nothing), land.layout_c_lines)
+    return land.c_records.join(redelivered.select("file_id"), "file_id", "left_anti")
+
+
 def rejection_rate(spark: SparkSession, tables: str, by: str) -> DataFrame:
     """Approved and rejected pieces and the rate per machine or product, legacy records."""
-    land = Landing(spark, tables)
-    redelivered = deliveries.redelivered_files(land.export_files, land.layout_a_rows,
-                                               land.layout_b_rows, land.layout_c_lines)
-    recs = land.c_records.join(redelivered.select("file_id"), "file_id", "left_anti")
     key = (normalize_machine_expr(F.col("maquina")) if by == "Maquina"
            else normalize_product_expr(F.col("producto")))
     a = coerce_integer_expr("cant_aprobada")
     r = coerce_integer_expr("cant_rechazada")
-    per = (recs.select(key.alias(by), a.alias("a"), r.alias("r"))
+    per = (_counted_c_records(Landing(spark, tables)).select(key.alias(by), a.alias("a"), r.alias("r"))
            .filter(F.col(by).isNotNull())
            .groupBy(by).agg(F.sum("a").cast("bigint").alias("Aprobadas"),
                             F.sum("r").cast("bigint").alias("Rechazadas"),
                             F.count(F.lit(1)).alias("Registros")))
-    return per.withColumn("Tasa", F.try_divide(F.col("Rechazadas").cast("double"),
-                                               F.nullif(F.col("Aprobadas"), F.lit(0))))
+    return per.withColumn("Tasa", plants.rejection_rate())
+
+
+def shift_level_rejection_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Rejection rate per plant, machine and month of the legacy records, with its change."""
+    land = Landing(spark, tables)
+    counts = _counted_c_records(land).select(
+        "file_id", normalize_machine_expr(F.col("maquina")).alias("Maquina"), normalize_date_expr("fecha").alias("Fecha"),
+        coerce_integer_expr("cant_aprobada").alias("aprobada"), coerce_integer_expr("cant_rechazada").alias("rechazada"))
+    return plants.rejection_trend(counts, land.export_files)
+
+
+def machine_idle_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """When and for how long each plant's machines stood still between working days."""
+    land = Landing(spark, tables)
+    conformed = land.conformed_a.unionByName(land.conformed_b).unionByName(land.conformed_c)
+    return plants.idle_spans(conformed, land.export_files)
 
 
 def rejection_rate_by_machine(spark: SparkSession, tables: str) -> DataFrame:
@@ -590,6 +609,11 @@ def operator_identity_resolution(spark: SparkSession, tables: str) -> DataFrame:
     return matching.operator_identities(_master(spark, tables))
 
 
+def operator_productivity_per_person(spark: SparkSession, tables: str) -> DataFrame:
+    """Operators ranked as people: spellings of one name count together."""
+    return matching.operator_productivity_per_person(_master(spark, tables))
+
+
 def production_by_plant_machine(spark: SparkSession, tables: str) -> DataFrame:
     land = Landing(spark, tables)
     conformed = land.conformed_a.unionByName(land.conformed_b).unionByName(land.conformed_c)
