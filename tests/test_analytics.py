@@ -116,3 +116,15 @@ def test_name_resolution_keys(spark):
     assert people["persona"].nunique() == 2
 
 
+def test_outliers_and_forecasts_of_small_groups(spark):
+    # Made-up quantities: one typing error each in a long and a short history, and a machine with one month.
+    rows = ([("M", "Eje", f"2026-01-{d:02}", 100 + d) for d in range(1, 21)] + [("M", "Eje", "2026-02-01", 9000)]
+            + [("N", "Eje", "2026-01-05", 10), ("N", "Eje", "2026-01-06", 10), ("N", "Eje", "2026-02-06", 1000)]
+            + [("O", "Eje", "2026-01-05", 10), ("O", "Eje", "2026-01-06", 11), ("O", "Eje", "2026-01-07", 14)])
+    master = (spark.createDataFrame(rows, "Maquina string, Producto string, Fecha string, Cantidad long")
+              .withColumns({"Operador": F.lit("ANA"), "Origen": F.lit("Enero 2026")}))
+    assert {(r.Maquina, r.Cantidad, r.motivo) for r in analytics.quantity_outliers(master).collect()} == {
+        ("M", 9000, "alta"), ("N", 1000, "alta")}
+    found = {r.Maquina: (r.mes_pronostico, round(r.piezas_pronostico)) for r in
+             analytics.monthly_forecast_by_machine(master).collect()}
+    assert found == {"M": ("2026-03", 15790), "N": ("2026-03", 1980), "O": ("2026-03", 35)}

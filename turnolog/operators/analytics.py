@@ -72,22 +72,20 @@ def sample_per_label(master: DataFrame, k: int = 20, seed: int = 20240101, salts
     return second.select(*MASTER_COLUMNS)
 
 
-def quantity_outliers(master: DataFrame, threshold: float = 3.5, min_rows: int = 8,
-                      accuracy: int = 10_000) -> DataFrame:
+def quantity_outliers(master: DataFrame, threshold: float = 3.5, accuracy: int = 10_000) -> DataFrame:
     """Shift quantities abnormal for their machine and product (robust z-score).
 
-    For each (machine, product) group with at least ``min_rows`` rows, the
-    median and the median absolute deviation (MAD) come from quantile
-    sketches. A quantity is flagged when ``|x - median| / (1.4826 * MAD)``
-    exceeds ``threshold``; when the MAD is 0 (most values equal), any value
+    For each (machine, product) group of n rows, the median and the median
+    absolute deviation (MAD) come from quantile sketches. A quantity is flagged
+    when ``|x - median| / (1.4826 * MAD)`` exceeds ``threshold * (1 + 4 / n)``, so
+    the fewer rows tell what is usual, the further off it must be; when the MAD is 0 (most values equal), any value
     other than the median that is ten times larger or smaller, or negative
     against a positive median, is flagged as a likely unit or typing error.
     """
     keys = ["Maquina", "Producto"]
     rows = master.filter(F.col("Maquina").isNotNull() & F.col("Producto").isNotNull())
     med = (rows.groupBy(*keys)
-           .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("Cantidad", 0.5, accuracy).alias("mediana"))
-           .filter(F.col("n") >= min_rows))
+           .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("Cantidad", 0.5, accuracy).alias("mediana")))
     with_med = join_small(rows, med, keys)
     mad = (with_med.groupBy(*keys)
            .agg(F.percentile_approx(F.abs(F.col("Cantidad") - F.col("mediana")), 0.5, accuracy).alias("mad")))
@@ -97,21 +95,20 @@ def quantity_outliers(master: DataFrame, threshold: float = 3.5, min_rows: int =
     ratio = F.col("Cantidad") / F.nullif(F.col("mediana"), F.lit(0))
     unit_error = (F.col("mad") == 0) & (F.col("Cantidad") != F.col("mediana")) & (
         (ratio >= 10) | (ratio <= 0.1))
-    flagged = scored.filter((F.col("z") > threshold) | unit_error)
+    flagged = scored.filter((F.col("z") > threshold * (1 + 4 / F.col("n"))) | unit_error)
     motivo = F.when(F.col("Cantidad") < 0, F.lit("negativa")).when(
         F.col("Cantidad") > F.col("mediana"), F.lit("alta")).otherwise(F.lit("baja"))
     return flagged.select(*MASTER_COLUMNS, F.col("n").alias("registros_grupo"), "mediana", "mad",
                           F.col("z").alias("puntuacion"), motivo.alias("motivo"))
 
 
-def monthly_forecast_by_machine(master: DataFrame, min_months: int = 3) -> DataFrame:
+def monthly_forecast_by_machine(master: DataFrame) -> DataFrame:
     """Forecast next month's pieces per machine from its monthly history.
 
     Monthly totals come from ISO-dated rows. A least-squares trend over the
     machine's months (``regr_slope``/``regr_intercept``, plain aggregates) is
-    extended to the month after the last month in the whole history; machines
-    with fewer than ``min_months`` months get the mean of their months
-    instead. The forecast is never below zero.
+    extended to the month after the last month in the whole history; the line
+    through a single month is flat. The forecast is never below zero.
     """
     # Daily totals first, with the date test as an aggregate output so it is
     # not pushed into the scan; then months from the real dates.
@@ -133,8 +130,7 @@ def monthly_forecast_by_machine(master: DataFrame, min_months: int = 3) -> DataF
     )
     target = (t_last if t_last is not None else 0) + 1
     trend = F.col("intercepto") + F.col("pendiente") * F.lit(float(target))
-    forecast = (F.when((F.col("meses_historia") >= min_months) & F.col("pendiente").isNotNull(), trend)
-                .otherwise(F.col("media_mensual")))
+    forecast = F.coalesce(trend, F.col("media_mensual"))
     mes = f"{target // 12:04d}-{target % 12 + 1:02d}"
     return fit.select("Maquina", F.lit(mes).alias("mes_pronostico"),
                       F.greatest(forecast, F.lit(0.0)).alias("piezas_pronostico"),

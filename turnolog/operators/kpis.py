@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from turnolog.functions.labels import label_month
 from turnolog.functions.text import WS_CLASS, is_iso_date, strip
+from turnolog.operators.ordering import with_positions
 from turnolog.sources.layouts import MASTER_COLUMNS
 
 
@@ -70,9 +71,8 @@ def operator_totals(master: DataFrame) -> DataFrame:
 
 def operator_ranking(master: DataFrame) -> DataFrame:
     """Operators by pieces descending (ties by name), with ``Posicion`` and ``Podio``."""
-    t = operator_totals(master)
-    pos = F.row_number().over(Window.orderBy(F.desc("Total_Piezas"), F.asc("Operador"))).cast("int")
-    return (t.withColumn("Posicion", pos)
+    ranked = with_positions(operator_totals(master), [F.desc("Total_Piezas"), F.asc("Operador")])
+    return (ranked.withColumn("Posicion", F.col("Posicion").cast("int"))
             .withColumn("Podio", F.col("Posicion") <= 3)
             .select("Operador", "Total_Piezas", "Registros", "Promedio", "Posicion", "Podio"))
 
