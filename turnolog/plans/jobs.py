@@ -22,7 +22,7 @@ from turnolog.functions.cleaning import (clean_quantity as clean_quantity_expr,
 from turnolog.operators import analytics, consolidate, deliveries, graph, kpis, matching, merge, plants, quality
 from turnolog.operators.conform import conform_layout
 from turnolog.plans.landing import Landing
-from turnolog.session import is_written, checkpoint_root, run_folder
+from turnolog.session import checkpoint_root, is_written, run_folder, saved
 from turnolog.sources import csvfiles
 from turnolog.sources.csvlines import header_lines, parse_records
 from turnolog.sources.files import classify_files, require_some_loadable, warn_skipped
@@ -285,8 +285,8 @@ def source_period_mismatch(spark: SparkSession, tables: str) -> DataFrame:
 def quarantine_bad_rows(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Conformed rows with an unreadable date or quantity, with the reason.
 
-    The quarantined rows and the clean rows are written to two tables side by
-    side; the quarantined ones are returned.
+    They are written to ``quarantined`` under ``output`` and returned. The clean
+    rows are loaded into a master of their own beside it, ``master``.
     """
     land = Landing(spark, tables)
     a = (conform_with_raw(land, "A")
@@ -297,11 +297,12 @@ def quarantine_bad_rows(spark: SparkSession, tables: str, output: str | None = N
          .withColumn("motivo", quality.quarantine_reason("C")))
     cols = ["layout", "file_id", "line_no", "motivo", *MASTER_COLUMNS]
     rows = a.select(*cols).unionByName(b.select(*cols)).unionByName(c.select(*cols))
-    output = output or run_folder(spark, "quarantine")
-    tagged = rows.withColumn("limpia", F.col("motivo").isNull())
-    tagged.write.mode("overwrite").partitionBy("limpia").parquet(output)
-    stored = spark.read.parquet(output)
-    return stored.filter(~F.col("limpia")).select(*cols)
+    output = (output or run_folder(spark, "quarantine")).rstrip("/")
+    rows = saved(rows, "validated-rows")
+    rows.filter("motivo IS NOT NULL").write.mode("overwrite").parquet(f"{output}/quarantined")
+    clean = rows.filter("motivo IS NULL").select(*MASTER_COLUMNS)
+    consolidate.write_master(consolidate.distinct_records(clean), f"{output}/master")
+    return spark.read.parquet(f"{output}/quarantined")
 
 
 def conform_with_raw(land: Landing, layout: str) -> DataFrame:
