@@ -7,8 +7,8 @@ import pytest
 from turnolog.llm import line_dedup, substring_dedup
 
 
-def plain(rows, window, items, rejoin):
-    """Mark every window whose items were seen before; documents come in the order of their ids."""
+def plain(rows, window, items, rejoin, alone=lambda part, parts: False):
+    """Mark every window, and item that counts alone, that was seen before; documents come in the order of their ids."""
     seen, out = set(), {}
     for doc_id, text in sorted(rows):
         parts = items(text or "")
@@ -18,6 +18,11 @@ def plain(rows, window, items, rejoin):
             if key in seen:
                 gone.update(range(i, i + window))
             seen.add(key)
+        for i, part in enumerate(parts):
+            if alone(part, parts):
+                if part in seen:
+                    gone.add(i)
+                seen.add(part)
         out[doc_id] = (rejoin(text or "", [k not in gone for k in range(len(parts))]), len(parts), len(gone))
     return out
 
@@ -39,6 +44,10 @@ def kept_lines(text, keep):
     return "\n".join(x for x in text.split("\n") if not words(x) or next(kept))
 
 
+def line_alone(line, all_lines):
+    return len(words(line)) >= 20 or len(all_lines) == 1
+
+
 def corpus(seed):
     """Made-up texts that share passages of 15 to 60 words at any distance from their start."""
     pick = random.Random(seed)
@@ -69,10 +78,21 @@ def test_passages_match_plain_scan(spark, seed):
 
 def test_lines_match_plain_scan(spark):
     pick = random.Random(4)
-    rows = corpus(3) + [(2000 + i, "\n".join(pick.choice("abcdefgh ") for _ in range(12))) for i in range(60)]
+    long = [" ".join(pick.choice("abcdefgh") for _ in range(n)) for n in (19, 20, 21, 60)]
+    rows = corpus(3) + [(2000 + i, "\n".join(pick.choice([*"abcdefgh ", *long]) for _ in range(12))) for i in range(60)]
+    rows += [(3000 + i, pick.choice(["a", "b\n", "\n one line", long[0], long[1]])) for i in range(20)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
     got = {r.doc_id: (r.kept_text, r.n_items, r.n_removed) for r in line_dedup.without_repeated_lines(docs).collect()}
-    assert got == plain(rows, line_dedup.RUN_LINES, lines, kept_lines)
+    assert got == plain(rows, line_dedup.RUN_LINES, lines, kept_lines, line_alone)
+
+
+def test_single_lines_that_repeat(spark):
+    long = " ".join(f"w{i}" for i in range(20))
+    rows = [(1, f"one\n{long}\ntwo\nshort"), (2, f"three\n{long}\nfour"), (3, "short\nfive"), (4, "whole text"),
+            (5, "whole text")]
+    out = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.kept_text for r in out.collect()} == {
+        1: rows[0][1], 2: "three\nfour", 3: "short\nfive", 4: "whole text", 5: ""}
 
 
 def test_every_distance_is_covered():

@@ -1,8 +1,13 @@
-"""Remove runs of lines that repeat across documents, found by winnowing.
+"""Remove lines that repeat across documents, found by winnowing.
+
+A line of ``LONG_WORDS`` words or more is removed wherever it repeats, and so is a
+line that is the whole text of two documents. Shorter lines, such as a greeting or
+a closing bracket, also recur in unrelated texts; they are removed in runs of
+``RUN_LINES`` or more that repeat together.
 
 Of the hashes of every ``RUN_LINES`` consecutive lines, the smallest is selected.
 The choice depends on the lines alone, so two equal runs select the same line:
-a guaranteed fingerprint. Runs around fingerprints that occur twice are compared
+a guaranteed fingerprint. Lines that count alone are fingerprints too. Runs around fingerprints that occur twice are compared
 whole, extended both ways by overlapping runs, and deleted where they are later.
 
 Only lines with a word count; blank lines between them neither break a run nor are
@@ -24,6 +29,7 @@ from turnolog.llm.repeats import Passages, without_repeats
 from turnolog.llm.tables import documents
 
 RUN_LINES = 2
+LONG_WORDS = 20
 
 
 def line_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
@@ -51,6 +57,15 @@ def winnowed(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.unique(start + RUN_LINES - 1 - np.argmin(window, axis=1))
 
 
+def lines_alone(lines: Words) -> np.ndarray:
+    """The lines that repeat by themselves: long ones, and those that are a whole text."""
+    solid = ~IS_SPACE[lines.data]
+    begins = np.concatenate([[0], np.cumsum(solid[1:] & ~solid[:-1], dtype=np.int64)])
+    # A line's first byte begins a word if it is solid, whatever is before it.
+    n_words = begins[lines.end - 1] - begins[lines.start] + solid[lines.start]
+    return np.flatnonzero((n_words >= LONG_WORDS) | np.repeat(lines.counts == 1, lines.counts))
+
+
 def joined_lines(text: bytes, keep: np.ndarray) -> bytes:
     """The text without the lines to delete."""
     if keep.all():
@@ -59,7 +74,7 @@ def joined_lines(text: bytes, keep: np.ndarray) -> bytes:
     return b"\n".join(line for line in text.split(b"\n") if not line.split() or next(kept))
 
 
-PASSAGES = Passages(RUN_LINES, 1, line_blocks, winnowed, joined_lines)
+PASSAGES = Passages(RUN_LINES, 1, line_blocks, winnowed, joined_lines, lines_alone)
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

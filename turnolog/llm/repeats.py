@@ -1,8 +1,8 @@
 """Find and remove passages that repeat across a corpus, in linear space.
 
-A passage is a window of consecutive items (words or lines). A window is removed
-where its sequence of items also starts earlier: in a document with a smaller
-``doc_id``, or earlier in the same one.
+A passage is a window of consecutive items (words or lines), or a single item that
+is chosen to count alone. A passage is removed where its sequence of items also
+starts earlier: in a document with a smaller ``doc_id``, or earlier in the same one.
 
 1. **Anchors.** Each document is hashed at few positions only, chosen so that
    equal windows always contain an equal anchor. Sorting anchors by hash shows
@@ -34,6 +34,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from turnolog.llm.arrow_text import Words, mixed, run_hashes, runs, signed, utf8
 
 
+def no_items(words: Words) -> np.ndarray:
+    """No item is a passage of its own."""
+    return np.zeros(0, np.int64)
+
+
 @dataclass(frozen=True)
 class Passages:
     """What counts as a passage.
@@ -41,7 +46,8 @@ class Passages:
     ``blocks`` splits texts into items; ``anchors`` gives the items at which a
     stretch of ``anchor`` items is hashed, from the items' hashes and each text's
     first item; ``rejoin`` makes a text of the items to keep. Equal windows of
-    ``window`` items must have an anchor at the same place.
+    ``window`` items must have an anchor at the same place. ``alone`` gives the items
+    that are passages of their own; it needs an ``anchor`` of one item.
     """
 
     window: int
@@ -49,11 +55,14 @@ class Passages:
     blocks: Callable[[pa.Array], Iterator[Words]]
     anchors: Callable[[np.ndarray, np.ndarray], np.ndarray]
     rejoin: Callable[[bytes, np.ndarray], bytes]
+    alone: Callable[[Words], np.ndarray] = no_items
 
 
 # In this order of columns, neighbouring rows differ in one stretch of bytes, which compresses well.
 ROW = "key long, at int, state int, doc_id long"
 SINGLE, EARLIEST, KNOWN = 0, 1, 2
+# Added to ``at`` where an item is meant alone, not the window that starts there.
+ALONE = -2**31
 
 
 def dealt(hashes: np.ndarray, doc_id: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
@@ -101,12 +110,15 @@ def repeating(rows: DataFrame, earliest: bool) -> DataFrame:
     return rows.repartition("key").sortWithinPartitions("key", "doc_id", "at").mapInArrow(scan, "doc_id long, at int")
 
 
-def positions(batch: pa.RecordBatch, column: str, words: Words) -> np.ndarray:
-    """The items of a block that the list ``column`` names, as numbers within the block."""
+def positions(batch: pa.RecordBatch, column: str, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The items of a block that the list ``column`` names, as numbers within the block, and which are meant alone."""
     lists = batch.column(column).slice(words.rows.start, words.rows.stop - words.rows.start)
     sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
-    at = lists.flatten().to_numpy().astype(np.int64) + np.repeat(words.first[:-1], sizes)
-    return at[at < np.repeat(words.first[1:], sizes)]
+    at = lists.flatten().to_numpy().astype(np.int64)
+    alone = at < 0
+    at = at - ALONE * alone + np.repeat(words.first[:-1], sizes)
+    inside = at < np.repeat(words.first[1:], sizes)
+    return at[inside], alone[inside]
 
 
 def without_repeats(docs: DataFrame, passages: Passages) -> DataFrame:
@@ -118,7 +130,7 @@ def without_repeats(docs: DataFrame, passages: Passages) -> DataFrame:
             ids = batch["doc_id"].to_numpy()
             for words in passages.blocks(batch["text"]):
                 hashes = words.hashes()
-                start = passages.anchors(hashes, words.first)
+                start = np.union1d(passages.anchors(hashes, words.first), passages.alone(words))
                 text = np.searchsorted(words.first, start, "right") - 1
                 yield dealt(run_hashes(hashes, start, passages.anchor), ids[words.rows][text], start - words.first[text])
 
@@ -129,13 +141,17 @@ def without_repeats(docs: DataFrame, passages: Passages) -> DataFrame:
             ids = batch["doc_id"].fill_null(0).to_numpy()
             for words in passages.blocks(batch["text"]):
                 hit = np.zeros(len(words.start) + spread + 1, np.int64)
-                hit[1 + positions(batch, "anchors", words)] = 1
+                hit[1 + positions(batch, "anchors", words)[0]] = 1
+                alone = passages.alone(words)
+                alone = alone[hit[1 + alone] == 1]
                 hit = np.cumsum(hit)
                 start, text = runs(words.first, passages.window)
                 near = hit[start + spread] > hit[start]
-                start, text = start[near], text[near]
-                yield dealt(run_hashes(words.hashes(), start, passages.window), ids[words.rows][text],
-                            start - words.first[text])
+                start = np.concatenate([start[near], alone])
+                text = np.concatenate([text[near], np.searchsorted(words.first, alone, "right") - 1])
+                length = np.repeat([passages.window, 1], [near.sum(), len(alone)])
+                yield dealt(run_hashes(words.hashes(), start, length), ids[words.rows][text],
+                            start - words.first[text] + np.where(length == 1, ALONE, 0))
 
     names = [c for c in docs.columns if c not in ("kept_text", "n_items", "n_removed")]
 
@@ -145,9 +161,9 @@ def without_repeats(docs: DataFrame, passages: Passages) -> DataFrame:
             kept, sizes, removed = [], [], []
             for words in passages.blocks(batch["text"]):
                 change = np.zeros(len(words.start) + passages.window + 1, np.int64)
-                at = positions(batch, "windows", words)
+                at, alone = positions(batch, "windows", words)
                 np.add.at(change, at, 1)
-                np.add.at(change, at + passages.window, -1)
+                np.add.at(change, at + np.where(alone, 1, passages.window), -1)
                 keep = np.cumsum(change)[:len(words.start)] == 0
                 for i, (low, high) in enumerate(zip(words.first[:-1], words.first[1:])):
                     row = words.rows.start + i
