@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from turnolog.operators.conform import conform_layout_a, conform_layout_b, conform_layout_c
+from turnolog.plans import jobs
 from turnolog.sources.csvlines import parse_records, split_fields
-from turnolog.sources.files import NoLoadableFiles, classify_files, require_some_loadable
+from turnolog.sources.files import NoLoadableFiles, classify_files, load_outcomes, require_some_loadable
 from turnolog.sources.layouts import LAYOUT_C
 
 # File listings and rows below are made up for the tests.
@@ -55,6 +56,26 @@ def test_no_loadable_file_raises(spark):
         require_some_loadable(classify_files(only_missing))
 
 
+def test_load_outcomes(files):
+    assert {r["source"]: (r["status"], r["reason"]) for r in load_outcomes(classify_files(files)).collect()} == {
+        "a.csv": ("loaded", None), "b.csv": ("loaded", None), "c.csv": ("loaded", None),
+        "b2.csv": ("skipped", "missing_column: Responsable"), "never.csv": ("skipped", "missing"),
+        "empty.csv": ("skipped", "empty"), "x.csv": ("skipped", "unknown_layout"),
+        "nohdr.csv": ("skipped", "missing_column: Fecha, Producto, Cantidad, Maquina, Operador")}
+
+
+def test_ingest_loads_what_it_can_and_fails_when_nothing_loads(spark, sf001, tmp_path):
+    loaded = str(tmp_path / "loaded")
+    outcomes = jobs.ingest_skip_failed(spark, sf001, loaded)
+    assert outcomes.columns == ["source", "status", "reason"]
+    assert outcomes.count() == spark.read.parquet(f"{sf001}/export_files.parquet").count()
+    assert spark.read.parquet(loaded).count() == jobs.union_sources(spark, sf001).count()
+    listing(spark, [(1, "a.csv", "A", "Enero 2026", None, None, None)]).write.parquet(f"{tmp_path}/export_files.parquet")
+    with pytest.raises(NoLoadableFiles):
+        jobs.ingest_skip_failed(spark, str(tmp_path), str(tmp_path / "nothing"))
+    assert not (tmp_path / "nothing").exists()
+
+
 SPLIT_CASES = [
     ("a,b,c", ["a", "b", "c"]),
     (",a", ["", "a"]),

@@ -25,7 +25,7 @@ from turnolog.plans.landing import Landing
 from turnolog.session import checkpoint_root, is_written, run_folder, saved
 from turnolog.sources import csvfiles
 from turnolog.sources.csvlines import header_lines, parse_records
-from turnolog.sources.files import classify_files, require_some_loadable, warn_skipped
+from turnolog.sources.files import classify_files, load_outcomes, require_some_loadable, warn_skipped
 from turnolog.sources.layouts import LAYOUT_A, LAYOUT_B, LAYOUT_C, MASTER_COLUMNS, specs_from_table
 from turnolog.sources.store import VersionedTable
 
@@ -170,6 +170,20 @@ def union_sources(spark: SparkSession, tables: str) -> DataFrame:
     return Landing(spark, tables).union
 
 
+def ingest_skip_failed(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Write the conformed rows of every file that can be loaded; returns each file's status and reason.
+
+    Raises ``NoLoadableFiles`` before writing anything when no file loads.
+    """
+    land = Landing(spark, tables)
+    require_some_loadable(land.audit)
+    warn_skipped(land.audit)
+    output = output or run_folder(spark, "ingested")
+    land.union.write.mode("overwrite").parquet(output)
+    log.info("rows of the loaded files written to %s", output)
+    return load_outcomes(land.audit)
+
+
 def count_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Surplus copies of identical conformed rows."""
     return consolidate.count_duplicates(Landing(spark, tables).union)

@@ -103,6 +103,15 @@ def attach_files(rows: DataFrame, files: DataFrame, how: str = "inner",
     return join_small(rows, files, "file_id", how, small=broadcast)
 
 
+def load_outcomes(audit: DataFrame) -> DataFrame:
+    """Per listed file its name as ``source``, the ``status`` loaded or skipped, and the ``reason`` for skipping it."""
+    absent = F.concat(F.lit(f"{MISSING_COLUMN}: "), F.array_join("faltantes", ", "))
+    reason = F.when(F.size("faltantes") > 0, absent).when(F.col("estado") == MISSING_COLUMN, "unknown_layout")
+    return audit.select(
+        F.col("file_name").alias("source"), F.when(F.col("loadable"), LOADED).otherwise("skipped").alias("status"),
+        F.when(~F.col("loadable"), F.coalesce(reason, "estado")).alias("reason"))
+
+
 def warn_skipped(audit: DataFrame) -> int:
     """Log every file that will not be loaded with its state; returns their number.
 
