@@ -1,6 +1,7 @@
 """Pieces against the SentencePiece library, and exact round trips."""
 
 import os
+import tracemalloc
 
 import pytest
 import sentencepiece
@@ -33,3 +34,14 @@ def test_round_trip_and_odd_rows(spark, model):
     assert out.columns == ["text", "pieces", "decoded"]
     assert [(r.text or "") == r.decoded for r in out.collect()] == [True] * len(texts)
     assert p.decoded(p.encoded(docs.limit(0))).collect() == []
+
+
+def test_memory_is_linear_in_the_length_of_a_word():
+    vocabulary = p.Vocabulary({"a": 256, "b": 257, "ab": 258}, {"a": -2.0, "b": -3.0, "ab": -1.0}, list(range(256)), [])
+    tracemalloc.start()
+    found = p.encoded_words(["aab日" * 2500], vocabulary)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    one = b"".join(i.to_bytes(4, "little") for i in (256, 258, *"日".encode()))
+    assert found == {"aab日" * 2500: one * 2500}
+    assert peak < 10_000_000

@@ -6,7 +6,9 @@ merging the two pieces' characters by the model's priorities gives back these tw
 exactly one path through a word meets this, the one that merging the whole word
 leads to. The distinct words of a batch are sorted, which lines them up as a trie
 is traversed depth first: a word keeps the forward states of the prefix that it
-shares with the word before it, and computes only the rest.
+shares with the word before it, and computes only the rest. A prefix keeps its last
+piece only, and the path is followed back once per word, so memory grows linearly
+with the length of a word.
 
 Characters that the vocabulary lacks become byte pieces, so decoding gives back
 every text, character by character. A text that itself holds the mark U+2581 also
@@ -90,28 +92,30 @@ def encoded_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, byt
     ids, longest = vocabulary.ids, max(map(len, vocabulary.ids))
     out: dict[str, bytes] = {}
     previous = ""
-    # For every prefix: its last piece, where that starts, and the ids up to there.
-    last, packed = [""], [b""]
+    # The last piece of every prefix; empty where its last character goes by bytes.
+    last = [""]
     for word in sorted(words):
         shared = 0
         for a, b in zip(word, previous):
             if a != b:
                 break
             shared += 1
-        del last[shared + 1:], packed[shared + 1:]
+        del last[shared + 1:]
         for end in range(shared + 1, len(word) + 1):
             for start in range(max(0, end - longest), end):
                 piece = word[start:end]
                 if piece in ids and vocabulary.may_follow(last[start], piece):
                     last.append(piece)
-                    packed.append(packed[start] + ids[piece].to_bytes(4, "little"))
                     break
             else:
-                # No piece ends here: the character goes by bytes, and nothing merges across it.
-                raw = word[end - 1].encode()
+                # No piece ends here, and nothing merges across the character.
                 last.append("")
-                packed.append(packed[end - 1] + b"".join(vocabulary.byte_ids[b].to_bytes(4, "little") for b in raw))
-        out[word] = packed[-1]
+        found, end = [], len(word)
+        while end:
+            piece = last[end]
+            end -= len(piece) or 1
+            found += [ids[piece]] if piece else [vocabulary.byte_ids[b] for b in reversed(word[end].encode())]
+        out[word] = np.array(found[::-1], "<i4").tobytes()
         previous = word
     return out
 
