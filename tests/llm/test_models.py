@@ -34,6 +34,16 @@ def test_languages_of_held_out_documents(spark, sf01):
     assert n > 250 and right > 0.97
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up words; two of 30,000 labelled texts are in the rare language.
+    common = spark.range(30_000).selectExpr("id AS doc_id", "concat('the word ', id % 50) AS text", "'common' AS lang")
+    rare = spark.createDataFrame([(-1, "zuq xaq", "rare"), (-2, "xaq vuq", "rare")], common.schema)
+    model = lang.learned(common.union(rare))
+    assert model.languages == ["common", "rare"]
+    out = lang.with_languages(rare.select("doc_id", "text"), model)
+    assert [r.lang_pred for r in out.collect()] == ["rare", "rare"]
+
+
 def test_code_switched_text_and_odd_rows(spark, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     model = lang.learned(docs)

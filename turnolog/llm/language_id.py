@@ -7,7 +7,7 @@ next, and the forward-backward algorithm gives every word its distribution over
 languages, given the whole text. A document's language is the one with the highest
 mean over its words.
 
-The model is fitted on a bounded sample of whole labelled texts. As each has one
+The model is fitted on a bounded sample of whole labelled texts of every language. As each has one
 language, runs of words of different texts are strung together, from which the
 transitions learn how languages switch.
 
@@ -156,16 +156,18 @@ def fitted(texts: list[str], languages: list[str], run_words: int = 24, chain_wo
     return LanguageModel(names, weights, transitions)
 
 
-def learned(labelled: DataFrame, sample_rows: int = 1500) -> LanguageModel | None:
-    """The model fitted on ``sample_rows`` whole texts of ``labelled``, those with the smallest hashes.
+def learned(labelled: DataFrame, language_rows: int = 375) -> LanguageModel | None:
+    """The model fitted on whole texts of ``labelled``, in each language those with the smallest hashes.
 
-    The hashes are ranked first, so only the texts of the sample reach the driver.
+    Hashes are spread evenly, so a limit on them leaves about ``language_rows`` texts
+    of a larger language; a smaller one is taken whole. Every language keeps its
+    smallest hash at least. Only the texts of the sample reach the driver.
     """
-    rows = (labelled.filter("text IS NOT NULL AND lang IS NOT NULL")
-            .select("text", "lang", F.xxhash64("doc_id", "text").alias("hash")))
-    last = rows.select("hash").orderBy("hash").limit(sample_rows).agg(F.max("hash")).first()[0]
-    rows = rows.filter(F.col("hash") <= F.lit(last)).limit(sample_rows).collect()
-    rows = [r for r in rows if r.text.split()]
+    rows = (labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\S"))
+            .select("text", "lang", (F.xxhash64("doc_id", "text") / F.lit(2.0**64) + 0.5).alias("hash")))
+    limits = rows.groupBy("lang").agg(F.greatest(F.min("hash"), language_rows / F.count("*")).alias("last"))
+    rows = (rows.join(F.broadcast(limits), "lang").filter("hash <= last")
+            .dropDuplicates(["lang", "hash"]).orderBy("lang", "hash").collect())
     return fitted([r.text for r in rows], [r.lang for r in rows]) if rows else None
 
 
