@@ -1,8 +1,10 @@
 """Hashes of bytes, words and runs of words over whole Arrow columns of text.
 
-All hashes are polynomials modulo 2**64 over random values per byte, so the hash
-of any stretch comes from the difference of two running sums. Texts are worked
-through in blocks of bounded size, which bounds the memory that a task needs.
+Stretches of bytes and runs of words have polynomials modulo 2**64 as hashes, which
+come from the difference of two running sums. Words are hashed eight bytes at a time
+instead, since long words of two letters can be built whose polynomials are equal.
+Texts are worked through in blocks of bounded size, which bounds the memory that a
+task needs.
 """
 
 from __future__ import annotations
@@ -57,8 +59,11 @@ class Polynomial:
 
 _random = np.random.default_rng(20240229)
 BYTE_VALUES = _random.integers(1, 2**64, (2, 256), np.uint64)
-LOWER_CASE_VALUES = BYTE_VALUES[0].copy()
-LOWER_CASE_VALUES[ord("A"):ord("Z") + 1] = BYTE_VALUES[0][ord("a"):ord("z") + 1]
+LOWER_CASE = np.arange(256, dtype=np.uint8)
+LOWER_CASE[ord("A"):ord("Z") + 1] += ord("a") - ord("A")
+# The first n bytes of eight.
+LEADING = np.array([2**(8 * n) - 1 for n in range(9)], np.uint64)
+STEP = np.uint64(0x9E3779B97F4A7C15)
 BYTES = (Polynomial(0x9E3779B97F4A7C15), Polynomial(0xD6E8FEB86659FD93))
 RUNS = Polynomial(0xA0761D6478BD642F)
 
@@ -93,8 +98,17 @@ class Words:
 
     def hashes(self, lower_case: bool = False) -> np.ndarray:
         """A 64-bit hash of each word; ``lower_case`` makes A-Z equal to a-z."""
-        values = (LOWER_CASE_VALUES if lower_case else BYTE_VALUES[0])[self.data]
-        return mixed(BYTES[0].of(values, self.start, self.end))
+        if len(self.start) == 0:
+            return np.zeros(0, np.uint64)
+        data = np.concatenate([LOWER_CASE[self.data] if lower_case else self.data, np.zeros(8, np.uint8)])
+        eights = np.ndarray(len(self.data) + 1, "<u8", data, strides=(1,))
+        size = self.end - self.start
+        parts = (size + 7) // 8
+        first = np.cumsum(parts) - parts
+        number = np.arange(parts.sum()) - np.repeat(first, parts)
+        at = np.repeat(self.start, parts) + 8 * number
+        values = eights[at] & LEADING[np.minimum(np.repeat(self.end, parts) - at, 8)]
+        return mixed(np.add.reduceat(mixed(values + number.astype(np.uint64) * STEP), first) + size.astype(np.uint64))
 
 
 def word_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:

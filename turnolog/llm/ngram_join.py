@@ -14,17 +14,8 @@ group is a signature. Two linked sets then still share a signature, a rare
 shingle or a frequent pair. Classes come from a table of counters of fixed size;
 a wrong class costs time and never a link.
 
-**Candidates.** The sets under one signature are not paired with each other but
-with one hub. The parities of their shingles in hash buckets rule out most pairs
-before whole sets are compared: two sets differ in at least as many shingles as in
-parities. Verified links merge sets into components, and only signatures that
-still hold different components go into the next round, with more hubs and with
-1,024 parities beside each set. The rounds end when no two sets with a common
-signature are both untested and apart.
-
-Defined results for odd input: texts without words have no shingles and no links;
-fewer than five words count as one shingle; null texts count as empty; equal sets
-are one node, so copies cost one comparison; an empty table gives an empty table.
+**Groups.** What shares a signature is compared and joined in ``near_groups``, which
+also states the results for odd input.
 """
 
 from __future__ import annotations
@@ -33,41 +24,17 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from turnolog.llm.arrow_text import mixed, run_hashes, runs, signed, word_blocks
+from turnolog.llm import near_groups
+from turnolog.llm.arrow_text import mixed
+from turnolog.llm.near_groups import SETS_AT_ONCE, TOKEN_BITS, Likeness
 from turnolog.llm.tables import documents
-from turnolog.operators.graph import connected_components
-from turnolog.session import saved
 
-SHINGLE_WORDS = 5
+ALIKE = Likeness(words=5, percent=75)
 COUNTERS = 1 << 22
 SLICES = 64
-TOKEN_BITS = np.uint64(58)
-PARITIES = 1024
-HUB_GROWTH = 64
-ROWS_AT_ONCE = 500
-
-
-def shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    """The index of every text and the sorted 58-bit hashes of its distinct shingles."""
-    for words in word_blocks(column):
-        hashes, counts = words.hashes(lower_case=True), words.counts
-        start, _ = runs(words.first, SHINGLE_WORDS)
-        full = run_hashes(hashes, start, SHINGLE_WORDS) >> (np.uint64(64) - TOKEN_BITS)
-        edges = np.concatenate([[0], np.cumsum(np.maximum(counts - SHINGLE_WORDS + 1, 0))])
-        short = run_hashes(hashes, words.first[:-1], np.minimum(counts, SHINGLE_WORDS)) >> (np.uint64(64) - TOKEN_BITS)
-        for i, n in enumerate(counts):
-            tokens = np.unique(full[edges[i]:edges[i + 1]]) if n >= SHINGLE_WORDS else short[i:i + (n > 0)]
-            yield words.rows.start + i, tokens
-
-
-def node_of(tokens: np.ndarray) -> int:
-    """A 63-bit name for a set of shingles, the same for equal sets."""
-    return int(mixed(np.array([mixed(tokens).sum() + np.uint64(len(tokens))]))[0] >> np.uint64(1))
 
 
 # Classes of frequency
@@ -94,9 +61,9 @@ def frequency_classes(docs: DataFrame) -> np.ndarray:
         counts = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             held: list[np.ndarray] = []
-            for _, tokens in shingle_sets(batch["text"]):
+            for _, tokens in ALIKE.sets(batch["text"]):
                 held.append(tokens)
-                if len(held) == ROWS_AT_ONCE:
+                if len(held) == SETS_AT_ONCE:
                     np.add.at(counts, np.concatenate(held) % np.uint64(COUNTERS), 1)
                     held = []
             if held:
@@ -152,241 +119,25 @@ def signatures(tokens: np.ndarray, classes: np.ndarray, frequent: int) -> np.nda
     return np.concatenate([single, *(frequent_pairs(ordered[rare:], lost - rare, level) for level in levels)])
 
 
-def signature_rows(docs: DataFrame, classes: np.ndarray, frequent: int) -> DataFrame:
-    """``sig``, ``node`` and set size ``n``; equal sets of one batch appear once."""
-    table = docs.sparkSession.sparkContext.broadcast(classes)
-
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen: set[int] = set()
-            sigs, nodes, sizes = [], [], []
-            for _, tokens in shingle_sets(batch["text"]):
-                node = node_of(tokens)
-                if len(tokens) > 1 and node not in seen:
-                    seen.add(node)
-                    sigs.append(signatures(tokens, table.value, frequent))
-                    nodes.append(node)
-                    sizes.append(len(tokens))
-                    if len(sigs) == ROWS_AT_ONCE:
-                        yield rows(sigs, nodes, sizes)
-                        sigs, nodes, sizes = [], [], []
-            if sigs:
-                yield rows(sigs, nodes, sizes)
-
-    def rows(sigs: list[np.ndarray], nodes: list[int], sizes: list[int]) -> pa.RecordBatch:
-        each = [len(s) for s in sigs]
-        return pa.RecordBatch.from_pydict({
-            "sig": signed(np.concatenate(sigs)), "node": np.repeat(np.array(nodes, np.int64), each),
-            "n": np.repeat(np.array(sizes, np.int32), each)})
-
-    return docs.select("text").mapInArrow(index, "sig long, node long, n int")
-
-
-# Candidates
-
-def hub_pairs(rows: DataFrame, hubs: int) -> DataFrame:
-    """Pair every set under a signature with the first ``hubs`` sets there.
-
-    ``rows`` has ``sig``, ``node``, ``n``, ``component`` and perhaps ``parities``.
-    The result has a row with ``hub`` for each pair of different components whose
-    sizes and parities allow a link, and one without for each set that was no hub. Rows stream through a task in the
-    order of their signatures; it holds one batch and the last signature's hubs.
-    """
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            columns = [batch[c].to_numpy() for c in ("sig", "node", "n", "component")]
-            columns.append(np.frombuffer(b"".join(batch["parities"].to_pylist()), np.uint64)
-                           .reshape(batch.num_rows, -1) if "parities" in names else np.zeros((batch.num_rows, 0), np.uint64))
-            old = 0
-            if held is not None:
-                old = len(held[0])
-                columns = [np.concatenate(x) for x in zip(held, columns)]
-            sig, node, n, component, parities = columns
-            repeated = np.zeros(len(sig), bool)
-            repeated[1:] = (sig[1:] == sig[:-1]) & (node[1:] == node[:-1])
-            if repeated.any():
-                old -= int(repeated[:old].sum())
-                sig, node, n, component, parities = (x[~repeated] for x in columns)
-            first = np.flatnonzero(np.concatenate([[True], sig[1:] != sig[:-1]]))
-            start = np.repeat(first, np.diff(np.append(first, len(sig))))
-            rank = np.arange(len(sig)) - start
-            new = np.arange(len(sig)) >= old
-            n = n.astype(np.int64)
-            for k in range(min(hubs, int(rank.max(initial=0)))):
-                at = np.flatnonzero(new & (rank > k))
-                hub = start[at] + k
-                fit = ((component[at] != component[hub])
-                       & (4 * np.minimum(n[at], n[hub]) >= 3 * np.maximum(n[at], n[hub])))
-                at, hub = at[fit], hub[fit]
-                apart = np.bitwise_count(parities[at] ^ parities[hub]).sum(axis=1, dtype=np.int64)
-                near = 7 * apart <= n[at] + n[hub]
-                a, b = node[at[near]], node[hub[near]]
-                if len(a) == 0:
-                    continue
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.nulls(len(a), pa.int64()), pa.nulls(len(a), pa.int32())],
-                    ["hub", "node", "sig", "n"])
-            rest = np.flatnonzero(new & (rank >= hubs))
-            yield pa.RecordBatch.from_arrays(
-                [pa.nulls(len(rest), pa.int64()), pa.array(node[rest]), pa.array(sig[rest]), pa.array(n[rest].astype(np.int32))],
-                ["hub", "node", "sig", "n"])
-            last = slice(first[-1], first[-1] + hubs)
-            held = [x[last] for x in (sig, node, n, component, parities)]
-
-    names = rows.columns
-    return (rows.repartition("sig").sortWithinPartitions("sig", "node")
-            .mapInArrow(pair, "hub long, node long, sig long, n int"))
-
-
-# Verification
-
-def parities(tokens: np.ndarray) -> bytes:
-    """For each bucket by hash, whether it holds an odd number of the shingles.
-
-    There are ``PARITIES`` buckets, or for larger sets the next power of two above their size.
-    """
-    buckets = max(PARITIES, 1 << len(tokens).bit_length())
-    return np.packbits(np.bincount((tokens % np.uint64(buckets)).astype(np.int64), minlength=buckets) & 1).tobytes()
-
-
-def folded(packed: bytes, size: int) -> np.ndarray:
-    """The parities in ``size`` bytes, as if the shingles had been dealt into fewer buckets."""
-    bits = np.frombuffer(packed, np.uint64)
-    while 8 * len(bits) > size:
-        bits = bits[:len(bits) // 2] ^ bits[len(bits) // 2:]
-    return bits
-
-
-def with_short_parities(nodes: DataFrame) -> DataFrame:
-    """``node`` and its parities in ``PARITIES`` buckets."""
-    @F.pandas_udf("binary")
-    def short(packed: pd.Series) -> pd.Series:
-        return packed.map(lambda x: folded(x, PARITIES // 8).tobytes())
-
-    return nodes.select("node", short("parities").alias("parities"))
-
-
-def sized_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, and the ``node`` and ``parities`` of its set for every row of ``docs``."""
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(len(tokens), node_of(tokens), parities(tokens)) for _, tokens in shingle_sets(batch["text"])]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *(pa.array([r[k] for r in rows], kind)
-                                    for k, kind in enumerate((pa.int64(), pa.int64(), pa.binary())))],
-                ["doc_id", "n_shingles", "node", "parities"])
-
-    return docs.select("doc_id", "text").mapInArrow(
-        describe, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, node long, parities binary")
-
-
-def perhaps_linked(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The ``pairs`` that sizes and parities do not rule out."""
-    @F.pandas_udf("boolean")
-    def near(one: pd.Series, two: pd.Series, n: pd.Series) -> pd.Series:
-        def apart(x: bytes, y: bytes) -> int:
-            size = min(len(x), len(y))
-            return int(np.bitwise_count(folded(x, size) ^ folded(y, size)).sum(dtype=np.int64))
-        return pd.Series([7 * apart(x, y) <= both for x, y, both in zip(one, two, n)], dtype=bool)
-
-    def side(name: str) -> DataFrame:
-        return nodes.select(F.col("node").alias(name), F.col("parities").alias(f"_{name}"),
-                            F.col("n_shingles").alias(f"_n{name}"))
-
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .filter(near("_a", "_b", F.col("_na") + F.col("_nb"))).select("a", "b"))
-
-
-def token_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node`` and its shingles packed in ``tokens``, read again from one document of each of ``nodes``."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(node_of(tokens), tokens.tobytes()) for _, tokens in shingle_sets(batch["text"])]
-            yield pa.RecordBatch.from_pydict({"node": pa.array([r[0] for r in rows], pa.int64()),
-                                              "tokens": pa.array([r[1] for r in rows], pa.binary())})
-
-    ids = saved(nodes.select("doc_id"), "documents-to-compare")
-    return docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("text").mapInArrow(
-        pack, "node long, tokens binary")
-
-
-def links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the ``pairs`` of nodes ``a`` and ``b`` whose sets are at least 75 % alike."""
-    @F.pandas_udf("boolean")
-    def linked(left: pd.Series, right: pd.Series) -> pd.Series:
-        def alike(x: bytes, y: bytes) -> bool:
-            one, two = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            both = np.sort(np.concatenate([one, two]), kind="stable")
-            common = int((both[1:] == both[:-1]).sum())
-            return 100 * common >= 75 * (len(both) - common)
-        return pd.Series([alike(x, y) for x, y in zip(left, right)], dtype=bool)
-
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("_b")), "b")
-            .filter(linked("_a", "_b")).select("a", "b"))
-
-
-def joined_components(components: DataFrame, new: DataFrame) -> DataFrame:
-    """``components`` after the links ``new`` have joined some of them.
-
-    Only the components that a new link touches are linked anew, not all their members.
-    """
-    def side(name: str) -> DataFrame:
-        return components.select(F.col("node").alias(name), F.col("component").alias(f"_{name}"))
-
-    between = (new.join(side("a"), "a", "left").join(side("b"), "b", "left")
-               .select(F.coalesce("_a", "a").alias("a"), F.coalesce("_b", "b").alias("b")))
-    found = saved(connected_components(between), "joined-components")
-    # A node without links so far is a component of its own.
-    known = components.union(found.select("node", F.col("node").alias("component"))).distinct()
-    roots = found.select(F.col("node").alias("component"), F.col("component").alias("_root"))
-    return known.join(roots, "component", "left").select("node", F.coalesce("_root", "component").alias("component"))
-
-
 def near_duplicate_groups(docs: DataFrame, frequent: int = 5) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
+    """The near-duplicate group of every row of ``docs``.
 
     ``frequent`` is the binary logarithm of the number of documents from which on
     a shingle is indexed in combinations of two.
     """
-    members = saved(sized_sets(docs), "shingle-sets")
-    nodes = saved(members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
-                                              F.first("parities").alias("parities")), "distinct-sets")
-    rows = signature_rows(docs, frequency_classes(docs), frequent).withColumn("component", F.col("node"))
-    components, hubs = None, 1
-    while True:
-        step = saved(hub_pairs(rows, hubs), "hub-pairs")
-        pairs = saved(step.filter("hub IS NOT NULL").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(),
-                      "candidate-pairs")
-        pairs = saved(perhaps_linked(pairs, nodes), "near-pairs")
-        wanted = nodes.join(pairs.select(F.col("a").alias("node")).union(pairs.select("b")), "node", "left_semi")
-        new = saved(links(pairs, saved(token_sets(docs, wanted), "token-sets")), "near-duplicate-links")
-        if components is None:
-            components = saved(connected_components(new), "near-duplicates")
-        elif not new.isEmpty():
-            components = saved(joined_components(components, new), "near-duplicates")
-        rest = (step.filter("hub IS NULL").join(components, "node", "left")
-                .select("sig", "node", "n", F.coalesce("component", "node").alias("component")))
-        apart = (rest.groupBy("sig").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .filter("low < high").select("sig"))
-        rows = saved(rest.join(apart, "sig", "left_semi").join(with_short_parities(nodes), "node"), "open-signatures")
-        if rows.isEmpty():
-            break
-        hubs *= HUB_GROWTH
-    labelled = members.join(components, "node", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("_class"))
-    smallest = labelled.filter("_class IS NOT NULL").groupBy("_class").agg(F.min("doc_id").alias("component_id"))
-    return labelled.join(smallest, "_class", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    def index(texts: DataFrame) -> DataFrame:
+        classes = texts.sparkSession.sparkContext.broadcast(frequency_classes(texts))
+        return near_groups.signature_rows(
+            texts, ALIKE, lambda sets: [signatures(tokens, classes.value, frequent) for tokens in sets])
+
+    return near_groups.near_duplicate_groups(docs, ALIKE, index)
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is their group's smallest, with all their columns unchanged."""
-    others = near_duplicate_groups(docs).filter("doc_id != component_id").select("doc_id")
-    return docs.join(saved(others, "near-copies"), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One row of ``docs`` for each group of near duplicates, with all its columns unchanged."""
+    return near_groups.keep_one_of_each_group(docs, near_duplicate_groups(docs))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document of the corpus in ``folder``."""
-    return near_duplicate_groups(documents(spark, folder))
+    return near_duplicate_groups(documents(spark, folder)).select("doc_id", "n_shingles", "component_id")
