@@ -89,11 +89,6 @@ def coerce_integer(spark: SparkSession, tables: str) -> DataFrame:
     return _coerced(csv_scan_skip_preamble(spark, tables))
 
 
-def read_export_csv_folder(spark: SparkSession, folder: str, layout: str) -> DataFrame:
-    """Read a folder of CSV exports of one layout, columns renamed to canonical names."""
-    return csvfiles.read_export_folder(spark, folder, {"A": LAYOUT_A, "B": LAYOUT_B}[layout])
-
-
 # ---------------------------------------------------------------------------
 # Conform and consolidate
 # ---------------------------------------------------------------------------
