@@ -118,7 +118,7 @@ def test_spanning_pairs_join_what_all_pairs_join():
     unlike[:] = [{b for b in range(60) if not j.ALIKE.holds(sets[a], sets[b])} for a in range(60)]
     bits = np.stack([near_groups.folded(near_groups.parities(s), near_groups.PARITIES // 8) for s in sets])
     table = near_groups.Sets(np.zeros(60, np.int64), np.arange(60), np.array([len(s) for s in sets]), np.arange(60), bits, unlike)
-    pairs = near_groups.spanning_pairs(table, j.ALIKE)
+    pairs, _ = near_groups.spanning_pairs(table, j.ALIKE)
     group = list(range(60))
     for a in range(60):
         for b in range(a):

@@ -43,7 +43,7 @@ PARITIES = 1024
 HELD_BYTES = 1 << 25
 PIVOTS = 16
 FEW = 5
-SEVERAL = 8
+SEVERAL = 16
 SETS_AT_ONCE = 500
 
 
@@ -242,18 +242,19 @@ def few_pairs(sets: Sets, likeness: Likeness) -> np.ndarray:
     return np.concatenate(found)
 
 
-def spanning_pairs(sets: Sets, likeness: Likeness) -> np.ndarray:
+def spanning_pairs(sets: Sets, likeness: Likeness) -> tuple[np.ndarray, bool]:
     """Pairs that join all components of ``sets`` that have sets close to each other.
 
     Close are sets that parities allow to be alike and that are not known to be unlike. The
-    order of the search differs by signature, so that a set meets other ones under each. Sets
-    of which pairs have failed get up to ``SEVERAL`` pairs at a time.
+    order of the search differs by signature, so that a set meets other ones under each. Where
+    pairs have failed before, sets get up to ``SEVERAL`` pairs at a time. Also returned is
+    whether these are all the pairs of close sets, so that none is left to find.
     """
     label, size = np.unique(sets.component, return_inverse=True, return_counts=True)[1:]
     order = np.lexsort((mixed(sets.node.view(np.uint64) + sets.sig.view(np.uint64)), -size[label]))
     place = np.argsort(order)
-    missing = np.array([SEVERAL if x else 1 for x in sets.unlike])
-    found = []
+    missing = np.full(len(order), SEVERAL if any(sets.unlike) else 1)
+    found, complete = [], True
     for low in range(0, len(order), PIVOTS):
         pivots, others = order[low:low + PIVOTS], order[low + 1:]
         others = others[(label[others][:, None] != label[pivots]).any(axis=1)]
@@ -272,8 +273,9 @@ def spanning_pairs(sets: Sets, likeness: Likeness) -> np.ndarray:
                     found.append((pivots[k], own))
                     missing[own] -= 1
                     if missing[own] == 0:
+                        complete = False
                         label[label == label[own]] = label[pivots[k]]
-    return np.array(found, np.int64).reshape(-1, 2)
+    return np.array(found, np.int64).reshape(-1, 2), complete
 
 
 def whole_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Sets, int]]:
@@ -325,7 +327,7 @@ def joining_pairs(rows: DataFrame, likeness: Likeness) -> DataFrame:
         none = np.zeros(0, np.int64)
         for sets, hubs in whole_signatures(batches):
             if hubs:
-                yield out(sets, spanning_pairs(sets, likeness), np.arange(hubs, len(sets.sig)), False)
+                yield out(sets, spanning_pairs(sets, likeness)[0], np.arange(hubs, len(sets.sig)), False)
                 continue
             first = np.flatnonzero(np.concatenate([[True], sets.sig[1:] != sets.sig[:-1]]))
             size = np.diff(np.append(first, len(sets.sig)))
@@ -333,7 +335,8 @@ def joining_pairs(rows: DataFrame, likeness: Likeness) -> DataFrame:
             yield out(few, few_pairs(few, likeness), none, True)
             for k in np.flatnonzero(size > FEW):
                 part = sets.part(slice(first[k], first[k] + size[k]))
-                yield out(part, spanning_pairs(part, likeness), none, False)
+                pairs, complete = spanning_pairs(part, likeness)
+                yield out(part, pairs, none, complete)
 
     return (rows.repartition("sig").sortWithinPartitions("sig", "node")
             .mapInArrow(pair, "hub long, node long, sig long"))
@@ -428,7 +431,8 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness, index: Callable[[
         unlike = saved(known if unlike is None else unlike.union(known).distinct(), "unlike-sets")
         later = step.filter("hub IS NULL").select("sig", "node").join(failed, "sig", "left_anti")
         again = rows.join(failed, "sig", "left_semi").union(rows.join(later, ["sig", "node"], "left_semi").select(*rows.columns))
-        rows = saved(still_apart(again.drop("unlike"), components).join(
+        rows = saved(again.drop("unlike", "component").join(components, "node", "left")
+                     .withColumn("component", F.coalesce("component", "node")).join(
             unlike.groupBy(F.col("a").alias("node")).agg(F.collect_set("b").alias("unlike")), "node", "left"), "open-signatures")
     labelled = members.join(components, "node", "left").select(
         "doc_id", "text_hash", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).alias("group"))
