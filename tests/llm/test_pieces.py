@@ -3,6 +3,8 @@
 import os
 import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -45,3 +47,11 @@ def test_memory_is_linear_in_the_length_of_a_word():
     one = b"".join(i.to_bytes(4, "little") for i in (256, 258, *"日".encode()))
     assert found == {"aab日" * 2500: one * 2500}
     assert peak < 10_000_000
+
+
+def test_joined_pieces_keep_what_is_no_text():
+    table = np.frombuffer(b" a\xffbc", np.uint8), np.array([0, 2, 3, 5])
+    ids = pa.array([[0, 2], None, [], [0, 1, 0], [2]], pa.list_(pa.int32()))
+    assert p.joined_pieces(ids.slice(0, 3), *table).to_pylist() == ["abc", "", ""]
+    assert p.joined_pieces(ids, *table).to_pylist() == ["abc", "", "", "a� a", "c"]
+    assert p.joined_pieces(ids.slice(1), *table).to_pylist() == ["", "", "a� a", "c"]

@@ -28,14 +28,16 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from turnolog.llm.tables import documents
+from turnolog.llm.tables import documents, other_columns
 
 MARK = "▁"
+PIECES_AT_ONCE = 1 << 19
 WORD = re.compile(r" *[^ \n]+| +|\n")
 
 
@@ -128,7 +130,7 @@ def default_model() -> str:
 def encoded(docs: DataFrame, model: str | None = None, output: str = "pieces") -> DataFrame:
     """``docs`` with the piece ids of ``text`` in the array column ``output``."""
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(model or default_model()))
-    names = [c for c in docs.columns if c != output]
+    names = other_columns(docs, output)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,19 +151,44 @@ def encoded(docs: DataFrame, model: str | None = None, output: str = "pieces") -
     return rows.mapInArrow(encode, StructType([*rows.schema, StructField(output, ArrayType(IntegerType()))]))
 
 
+def joined_pieces(ids: pa.ListArray, table: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The text of each list of ``ids``, less the space that marks its first word.
+
+    The bytes of piece k are those of ``table`` from ``starts[k]`` to ``starts[k + 1]``. Bytes that are no
+    UTF-8 become replacement characters.
+    """
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+    flat = ids.flatten().to_numpy()
+    length = starts[flat + 1] - starts[flat]
+    length[(np.cumsum(sizes) - sizes)[sizes > 0]] -= 1
+    first = starts[flat + 1] - length
+    end = np.cumsum(length)
+    data = table[np.arange(end[-1] if len(end) else 0) + np.repeat(first - end + length, length)]
+    offsets = np.concatenate([[0], end])[np.concatenate([[0], np.cumsum(sizes)])].astype(np.int64)
+    texts = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([t.decode(errors="replace") for t in texts.to_pylist()], pa.string())
+
+
 def decoded(docs: DataFrame, model: str | None = None, pieces: str = "pieces", output: str = "decoded") -> DataFrame:
     """``docs`` with the text that the ids in ``pieces`` stand for in the column ``output``."""
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(model or default_model()).texts)
-    names = [c for c in docs.columns if c != output]
+    texts = Vocabulary.load(model or default_model()).texts
+    table = np.frombuffer(b"".join(texts), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+    names = other_columns(docs, output)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low in range(0, len(batch), 500):
-                part = batch.slice(low, 500)
-                texts = [b"".join(map(shared.value.__getitem__, ids or ()))[1:] for ids in part[pieces].to_pylist()]
+            end = np.cumsum(pc.fill_null(pc.list_value_length(batch[pieces]), 0).to_numpy(), dtype=np.int64)
+            low = 0
+            while low < len(batch):
+                high = max(low + 1, int(np.searchsorted(end, (end[low - 1] if low else 0) + PIECES_AT_ONCE, "right")))
+                part = batch.slice(low, high - low)
                 yield pa.RecordBatch.from_arrays(
-                    [*(part[c] for c in names), pa.array([t.decode(errors="replace") for t in texts], pa.string())],
-                    [*names, output])
+                    [*(part[c] for c in names), joined_pieces(part[pieces], *shared.value)], [*names, output])
+                low = high
 
     rows = docs.select(*[F.col(f"`{c}`") for c in names])
     return rows.mapInArrow(decode, StructType([*rows.schema, StructField(output, StringType())]))
