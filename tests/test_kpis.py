@@ -99,3 +99,17 @@ def test_results_do_not_depend_on_partitioning(master, fn):
     one = sorted(map(tuple, fn(master.repartition(1)).collect()), key=repr)
     many = sorted(map(tuple, fn(master.repartition(7, F.col("Cantidad"))).collect()), key=repr)
     assert one == many
+
+
+def test_huge_quantities_end_no_report(spark):
+    # Made-up junk: two quantities whose sum exceeds a BIGINT.
+    rows = [("2026-01-05", "Eje", 9_000_000_000_000_000_000, "M-1", "ANA", "Enero 2026"), ("2026-01-06", "Eje", 9_000_000_000_000_000_000, "M-1", "ANA", "Enero 2026"),
+            ("2026-01-05", "Eje", 5, "M-2", "EVA", "Enero 2026")]
+    master = spark.createDataFrame(rows, "Fecha string, Producto string, Cantidad long, Maquina string, Operador string, Origen string")
+    reports = [kpis.machine_production_report, kpis.machine_grand_total, kpis.operator_ranking, kpis.top_operator, kpis.top_operator_by_source,
+               kpis.top_operator_best_machine, kpis.production_by_source, kpis.production_by_product, kpis.daily_production, kpis.machine_by_source,
+               kpis.top_operators_per_machine, kpis.cumulative_production_by_machine, kpis.operator_by_source, master_profile]
+    found = {report.__name__: report(master).collect() for report in reports}
+    assert {r.Maquina: r.Total_Piezas for r in found["machine_production_report"]} == {"M-1": None, "M-2": 5}
+    assert found["machine_grand_total"][0][0] is None and found["master_profile"][0].Cantidad_Total is None
+    assert {(r.Maquina, r.Fecha): r.Acumulado for r in found["cumulative_production_by_machine"]}[("M-1", "2026-01-05")] == 9 * 10**18

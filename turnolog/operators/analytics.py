@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnolog.functions.text import is_iso_date, is_real_iso_date
+from turnolog.functions.totals import exact_sum, total
 from turnolog.operators.joins import join_small
 from turnolog.sources.layouts import MASTER_COLUMNS
 
@@ -113,10 +114,10 @@ def monthly_forecast_by_machine(master: DataFrame) -> DataFrame:
     # Daily totals first, with the date test as an aggregate output so it is
     # not pushed into the scan; then months from the real dates.
     daily = (master.filter(F.col("Maquina").isNotNull()).groupBy("Maquina", "Fecha")
-             .agg(F.sum("Cantidad").alias("piezas"), F.max(is_real_iso_date("Fecha")).alias("_real"))
+             .agg(exact_sum("Cantidad").alias("piezas"), F.max(is_real_iso_date("Fecha")).alias("_real"))
              .filter(F.col("_real")))
     month = F.substring("Fecha", 1, 7)
-    monthly = daily.groupBy("Maquina", month.alias("mes")).agg(F.sum("piezas").alias("piezas"))
+    monthly = daily.groupBy("Maquina", month.alias("mes")).agg(total("piezas").alias("piezas"))
     idx = (F.substring("mes", 1, 4).cast("int") * 12 + F.substring("mes", 6, 2).cast("int") - 1)
     monthly = monthly.withColumn("t", idx)
     # The last month of the whole history is a single number, read once.

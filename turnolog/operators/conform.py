@@ -10,7 +10,7 @@ expressions, so a conform job is a scan, a broadcast join and one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnolog.functions.cleaning import (clean_quantity, coerce_integer, normalize_machine,
@@ -67,15 +67,16 @@ def conformed_columns(spec: LayoutSpec) -> list:
 
 
 def conform_layout(export_files: DataFrame, rows: DataFrame, spec: LayoutSpec,
-                   files: DataFrame | None = None, broadcast: bool | None = None) -> DataFrame:
+                   files: DataFrame | None = None, broadcast: bool | None = None,
+                   measures: tuple[Column, ...] = ()) -> DataFrame:
     """Canonical records of every body row of the loadable files of a layout.
 
     Output columns: ``file_id``, ``line_no``, ``Fecha``, ``Producto``,
     ``Cantidad``, ``Maquina``, ``Operador``, ``Origen``. No row is dropped or
-    merged: repeated lines stay repeated.
+    merged: repeated lines stay repeated. ``measures`` adds columns made of the raw fields.
     """
     raw = raw_records(export_files, rows, spec, files, broadcast)
-    return with_stripped_date(raw, spec).select("file_id", "line_no", *conformed_columns(spec))
+    return with_stripped_date(raw, spec).select("file_id", "line_no", *conformed_columns(spec), *measures)
 
 
 def with_stripped_date(raw: DataFrame, spec: LayoutSpec) -> DataFrame:

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from turnolog.functions.labels import label_month
 from turnolog.functions.text import WS_CLASS, is_iso_date, strip
+from turnolog.functions.totals import exact_sum, total
 from turnolog.operators.ordering import with_positions
 from turnolog.sources.layouts import MASTER_COLUMNS
 
 
 def _totals(master: DataFrame, *keys: str) -> DataFrame:
     return master.groupBy(*keys).agg(
-        F.sum("Cantidad").cast("bigint").alias("Total_Piezas"),
+        total("Cantidad").alias("Total_Piezas"),
         F.count(F.lit(1)).alias("Registros"),
     )
 
@@ -38,13 +39,9 @@ def machine_production_report(master: DataFrame) -> DataFrame:
     totals; both are null when that figure is 0. Positions order by pieces
     descending, then name.
     """
-    # One row per machine: the unpartitioned windows see the machine count,
-    # not the record count.
-    everything = Window.partitionBy()
-    t = (machine_totals(master)
-         .withColumn("_total", F.sum("Total_Piezas").over(everything))
-         .withColumn("_largest", F.max("Total_Piezas").over(everything)))
-    pos = F.row_number().over(Window.orderBy(F.desc("Total_Piezas"), F.asc("Maquina")))
+    ranked = with_positions(machine_totals(master), [F.desc("Total_Piezas"), F.asc("Maquina")])
+    # One row, however many machines there are.
+    t = ranked.crossJoin(F.broadcast(ranked.agg(total("Total_Piezas").alias("_total"), F.max("Total_Piezas").alias("_largest"))))
     # The scale is exact integer arithmetic: 30 * total div largest truncates toward zero.
     escala = F.expr("try_multiply(Total_Piezas, 30) div nullif(_largest, 0)")
     return t.select(
@@ -53,14 +50,14 @@ def machine_production_report(master: DataFrame) -> DataFrame:
         F.try_divide(F.col("Total_Piezas") * F.lit(100.0), F.nullif(F.col("_total"), F.lit(0)))
         .alias("Porcentaje"),
         escala.cast("int").alias("Escala"),
-        pos.cast("int").alias("Posicion"),
+        F.col("Posicion").cast("int").alias("Posicion"),
     )
 
 
 def machine_grand_total(master: DataFrame) -> DataFrame:
     """One row, ``Total_General``: pieces over rows that name a machine."""
     return (master.filter(F.col("Maquina").isNotNull())
-            .agg(F.coalesce(F.sum("Cantidad"), F.lit(0)).cast("bigint").alias("Total_General")))
+            .agg(F.when(F.count("Cantidad") == 0, F.lit(0).cast("bigint")).otherwise(total("Cantidad")).alias("Total_General")))
 
 
 def operator_totals(master: DataFrame) -> DataFrame:
@@ -97,7 +94,7 @@ def top_operator_by_source(master: DataFrame, top: DataFrame | None = None) -> D
     top = top if top is not None else top_operator(master)
     per = (_top_rows(master, top)
            .groupBy("Origen", "Operador")
-           .agg(F.sum("Cantidad").cast("bigint").alias("Piezas"), F.count(F.lit(1)).alias("Registros"))
+           .agg(total("Cantidad").alias("Piezas"), F.count(F.lit(1)).alias("Registros"))
            .withColumn("_mes", label_month("Origen"))
            .filter(F.col("_mes").isNotNull()))
     orden = F.row_number().over(Window.orderBy("_mes", "Origen")).cast("int")
@@ -108,7 +105,7 @@ def top_operator_best_machine(master: DataFrame, top: DataFrame | None = None) -
     """The machine on which the top operator made most pieces (ties to the smaller name)."""
     top = top if top is not None else top_operator(master)
     per = (_top_rows(master, top).filter(F.col("Maquina").isNotNull())
-           .groupBy("Operador", "Maquina").agg(F.sum("Cantidad").cast("bigint").alias("Piezas")))
+           .groupBy("Operador", "Maquina").agg(total("Cantidad").alias("Piezas")))
     return (per.orderBy(F.desc("Piezas"), F.asc("Maquina")).limit(1)
             .select("Operador", "Maquina", "Piezas"))
 
@@ -116,14 +113,14 @@ def top_operator_best_machine(master: DataFrame, top: DataFrame | None = None) -
 def production_by_source(master: DataFrame) -> DataFrame:
     """Per source label: pieces, records and mean, all rows counted."""
     return (master.groupBy("Origen")
-            .agg(F.sum("Cantidad").cast("bigint").alias("Piezas"), F.count(F.lit(1)).alias("Registros"))
+            .agg(total("Cantidad").alias("Piezas"), F.count(F.lit(1)).alias("Registros"))
             .withColumn("Promedio", F.col("Piezas") / F.col("Registros")))
 
 
 def production_by_product(master: DataFrame) -> DataFrame:
     """Per cleaned product name: pieces, records, mean and distinct machines."""
     return (master.filter(F.col("Producto").isNotNull()).groupBy("Producto")
-            .agg(F.sum("Cantidad").cast("bigint").alias("Total_Piezas"),
+            .agg(total("Cantidad").alias("Total_Piezas"),
                  F.count(F.lit(1)).alias("Registros"),
                  F.count_distinct("Maquina").alias("Maquinas"))
             .select("Producto", "Total_Piezas", "Registros",
@@ -135,7 +132,7 @@ def daily_production(master: DataFrame) -> DataFrame:
     # The date test is an aggregate output, so it is not pushed into the scan
     # where it would evaluate the date-cleaning expression a second time.
     return (master.groupBy("Fecha")
-            .agg(F.sum("Cantidad").cast("bigint").alias("Piezas"),
+            .agg(total("Cantidad").alias("Piezas"),
                  F.count(F.lit(1)).alias("Registros"),
                  F.count_distinct("Maquina").alias("Maquinas"),
                  F.count_distinct("Operador").alias("Operadores"),
@@ -146,12 +143,12 @@ def daily_production(master: DataFrame) -> DataFrame:
 def machine_by_source(master: DataFrame) -> DataFrame:
     """Per machine and label: pieces, records, share of the label and position in it."""
     per = (master.filter(F.col("Maquina").isNotNull()).groupBy("Maquina", "Origen")
-           .agg(F.sum("Cantidad").cast("bigint").alias("Piezas"), F.count(F.lit(1)).alias("Registros")))
+           .agg(total("Cantidad").alias("Piezas"), F.count(F.lit(1)).alias("Registros")))
     label = Window.partitionBy("Origen")
-    total = F.sum("Piezas").over(label)
+    everything = total("Piezas", label)
     pos = F.row_number().over(label.orderBy(F.desc("Piezas"), F.asc("Maquina"))).cast("int")
     return per.select("Maquina", "Origen", "Piezas", "Registros",
-                      F.try_divide(F.col("Piezas") * F.lit(100.0), F.nullif(total, F.lit(0))).alias("Porcentaje"),
+                      F.try_divide(F.col("Piezas") * F.lit(100.0), F.nullif(everything, F.lit(0))).alias("Porcentaje"),
                       pos.alias("Posicion"))
 
 
@@ -159,7 +156,7 @@ def operator_by_machine(master: DataFrame) -> DataFrame:
     """Pieces and records per operator and machine pair."""
     return (master.filter(F.col("Operador").isNotNull() & F.col("Maquina").isNotNull())
             .groupBy("Operador", "Maquina")
-            .agg(F.sum("Cantidad").cast("bigint").alias("Piezas"), F.count(F.lit(1)).alias("Registros")))
+            .agg(total("Cantidad").alias("Piezas"), F.count(F.lit(1)).alias("Registros")))
 
 
 def top_operators_per_machine(master: DataFrame, k: int = 3) -> DataFrame:
@@ -173,18 +170,18 @@ def top_operators_per_machine(master: DataFrame, k: int = 3) -> DataFrame:
 def cumulative_production_by_machine(master: DataFrame) -> DataFrame:
     """Daily pieces per machine and the running total to date."""
     daily = (master.filter(F.col("Maquina").isNotNull())
-             .groupBy("Maquina", "Fecha").agg(F.sum("Cantidad").cast("bigint").alias("Piezas_Dia"),
+             .groupBy("Maquina", "Fecha").agg(total("Cantidad").alias("Piezas_Dia"),
                                               F.max(is_iso_date("Fecha")).alias("_iso"))
              .filter(F.col("_iso")).drop("_iso"))
     to_date = (Window.partitionBy("Maquina").orderBy("Fecha")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return daily.withColumn("Acumulado", F.sum("Piezas_Dia").over(to_date).cast("bigint"))
+    return daily.withColumn("Acumulado", total("Piezas_Dia", to_date))
 
 
 def operator_by_source(master: DataFrame) -> DataFrame:
     """Pieces, records and mean per operator and source label."""
     return (master.filter(F.col("Operador").isNotNull()).groupBy("Operador", "Origen")
-            .agg(F.sum("Cantidad").cast("bigint").alias("Piezas"), F.count(F.lit(1)).alias("Registros"))
+            .agg(total("Cantidad").alias("Piezas"), F.count(F.lit(1)).alias("Registros"))
             .withColumn("Promedio", F.col("Piezas") / F.col("Registros")))
 
 
@@ -210,11 +207,11 @@ def name_conflicts(master: DataFrame, column: str, fold, with_pieces: bool = Fal
     second grouping sees one row per spelling, never the raw rows.
     """
     spellings = (master.filter(F.col(column).isNotNull()).groupBy(column)
-                 .agg(F.count(F.lit(1)).alias("n"), F.sum("Cantidad").alias("p")))
+                 .agg(F.count(F.lit(1)).alias("n"), exact_sum("Cantidad").alias("p")))
     aggs = [F.array_sort(F.collect_list(column)).alias("nombres"),
             F.sum("n").cast("bigint").alias("filas")]
     if with_pieces:
-        aggs.append(F.sum("p").cast("bigint").alias("piezas"))
+        aggs.append(total("p").alias("piezas"))
     out = (spellings.groupBy(fold(F.col(column)).alias("clave")).agg(*aggs)
            .filter(F.size("nombres") >= 2))
     return out
@@ -245,7 +242,7 @@ def production_by_plant_machine(conformed: DataFrame, files: DataFrame) -> DataF
                                 "file_id")
     records = with_plant.select("Planta", *MASTER_COLUMNS).dropDuplicates()
     return (records.filter(F.col("Maquina").isNotNull()).groupBy("Planta", "Maquina")
-            .agg(F.sum("Cantidad").cast("bigint").alias("Piezas"), F.count(F.lit(1)).alias("Registros")))
+            .agg(total("Cantidad").alias("Piezas"), F.count(F.lit(1)).alias("Registros")))
 
 
 def monthly_production_by_machine(master: DataFrame) -> DataFrame:
@@ -253,4 +250,4 @@ def monthly_production_by_machine(master: DataFrame) -> DataFrame:
     dated = master.filter(F.col("Maquina").isNotNull() & F.try_to_date("Fecha", "yyyy-MM-dd").isNotNull()
                           & F.col("Fecha").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
     return (dated.groupBy("Maquina", F.substring("Fecha", 1, 7).alias("Mes"))
-            .agg(F.sum("Cantidad").cast("bigint").alias("Piezas"), F.count(F.lit(1)).alias("Registros")))
+            .agg(total("Cantidad").alias("Piezas"), F.count(F.lit(1)).alias("Registros")))

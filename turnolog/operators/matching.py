@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnolog.functions.text import WS_CLASS, strip
+from turnolog.functions.totals import exact_sum, total
 from turnolog.operators.kpis import name_fold_key
 from turnolog.operators.ordering import with_positions
 
@@ -83,7 +84,7 @@ def same_people(spellings: DataFrame) -> DataFrame:
 def counted_spellings(master: DataFrame, column: str, key) -> DataFrame:
     """Each distinct spelling of ``column`` with its rows, pieces and ``clave``."""
     return (master.filter(F.col(column).isNotNull()).groupBy(column)
-            .agg(F.count(F.lit(1)).alias("filas"), F.sum("Cantidad").cast("bigint").alias("piezas"))
+            .agg(F.count(F.lit(1)).alias("filas"), exact_sum("Cantidad").alias("piezas"))
             .withColumn("clave", key(F.col(column))))
 
 
@@ -119,7 +120,7 @@ def operator_productivity_per_person(master: DataFrame) -> DataFrame:
     """
     people = (same_people(counted_spellings(master, "Operador", person_key)).groupBy("clave")
               .agg(F.min_by("Operador", F.struct(-F.col("filas"), F.col("Operador"))).alias("Persona"),
-                   F.count(F.lit(1)).alias("Grafias"), F.sum("piezas").cast("bigint").alias("Total_Piezas"),
+                   F.count(F.lit(1)).alias("Grafias"), total("piezas").alias("Total_Piezas"),
                    F.sum("filas").alias("Registros"), F.max("ambiguo").alias("Ambiguo")))
     return with_positions(people, [F.desc("Total_Piezas"), F.asc("Persona")]).select(
         "Persona", "Grafias", "Total_Piezas", "Registros", (F.col("Total_Piezas") / F.col("Registros")).alias("Promedio"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnolog.functions.text import is_real_iso_date
+from turnolog.functions.totals import exact_sum, total
 from turnolog.operators.kpis import machine_fold_key
 from turnolog.sources.files import attach_files
 
@@ -49,10 +50,10 @@ def rejection_trend(counts: DataFrame, export_files: DataFrame) -> DataFrame:
     not count; months without records get no row.
     """
     daily = (with_plant(counts.filter("Maquina IS NOT NULL"), export_files).groupBy("Planta", "Maquina", "Fecha")
-             .agg(F.sum("aprobada").alias("a"), F.sum("rechazada").alias("r"), F.count(F.lit(1)).alias("n"),
+             .agg(exact_sum("aprobada").alias("a"), exact_sum("rechazada").alias("r"), F.count(F.lit(1)).alias("n"),
                   F.max(is_real_iso_date("Fecha")).alias("_real")).filter("_real"))
     monthly = (daily.groupBy("Planta", "Maquina", F.substring("Fecha", 1, 7).alias("Mes"))
-               .agg(F.sum("a").cast("bigint").alias("Aprobadas"), F.sum("r").cast("bigint").alias("Rechazadas"),
+               .agg(total("a").alias("Aprobadas"), total("r").alias("Rechazadas"),
                     F.sum("n").alias("Registros")).withColumn("Tasa", rejection_rate()))
     last = F.lag("Tasa").over(Window.partitionBy("Planta", "Maquina").orderBy("Mes"))
     return monthly.withColumn("Cambio", F.col("Tasa") - last)

@@ -8,12 +8,13 @@ never joined for an audit. Per-row reports are projections and filters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from turnolog.functions.cleaning import is_numeric_text, parse_date_with, quantity_has_number
 from turnolog.functions.labels import label_month
 from turnolog.functions.text import is_iso_date, is_null_token, strip
+from turnolog.functions.totals import total
 from turnolog.sources.files import classify_files
 from turnolog.sources.layouts import LAYOUT_C, MASTER_COLUMNS
 
@@ -67,10 +68,14 @@ def count_null_quantity(files_a: DataFrame, layout_a_rows: DataFrame) -> DataFra
     return per_file_count(files_a, agg, "nulos")
 
 
+def has_text(c: str) -> Column:
+    """Whether a field holds an ASCII letter and is no null token."""
+    return ~is_null_token(c) & F.col(c).rlike("[a-zA-Z]")
+
+
 def count_text_quantity(files_b: DataFrame, layout_b_rows: DataFrame) -> DataFrame:
     """Per loadable layout B file, ``con_texto``: quantities holding an ASCII letter."""
-    has_text = ~is_null_token("qty") & F.col("qty").rlike("[a-zA-Z]")
-    agg = layout_b_rows.groupBy("file_id").agg(F.count_if(has_text).alias("con_texto"))
+    agg = layout_b_rows.groupBy("file_id").agg(F.count_if(has_text("qty")).alias("con_texto"))
     return per_file_count(files_b, agg, "con_texto")
 
 
@@ -79,7 +84,7 @@ def total_rejected(files_c: DataFrame, counts: DataFrame) -> DataFrame:
 
     ``counts`` is the output of ``coerced_counts``.
     """
-    agg = counts.groupBy("file_id").agg(F.sum("rechazada").alias("rechazadas"))
+    agg = counts.groupBy("file_id").agg(total("rechazada").alias("rechazadas"))
     return per_file_count(files_c, agg, "rechazadas")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnolog.functions.cleaning import (clean_quantity as clean_quantity_expr,
@@ -19,6 +19,8 @@ from turnolog.functions.cleaning import (clean_quantity as clean_quantity_expr,
                                          normalize_date as normalize_date_expr,
                                          normalize_machine as normalize_machine_expr,
                                          normalize_product as normalize_product_expr)
+from turnolog.functions.text import is_null_token
+from turnolog.functions.totals import total
 from turnolog.operators import analytics, consolidate, deliveries, graph, kpis, matching, merge, plants, quality
 from turnolog.operators.conform import conform_layout
 from turnolog.plans.landing import Landing
@@ -26,7 +28,7 @@ from turnolog.session import checkpoint_root, is_written, run_folder, saved
 from turnolog.sources import csvfiles
 from turnolog.sources.csvlines import header_lines, parse_records
 from turnolog.sources.files import classify_files, load_outcomes, require_some_loadable, warn_skipped
-from turnolog.sources.layouts import LAYOUT_A, LAYOUT_B, LAYOUT_C, MASTER_COLUMNS, specs_from_table
+from turnolog.sources.layouts import LAYOUT_A, LAYOUT_B, LAYOUT_C, MASTER_COLUMNS, LayoutSpec, specs_from_table
 from turnolog.sources.store import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -94,33 +96,36 @@ def coerce_integer(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _report_layout(land: Landing, layout: str, audit: DataFrame, measure: str) -> None:
-    """Log the skipped files of one layout; write its per-file counts before cleaning as a table."""
-    warn_skipped(land.audit.filter(F.col("layout") == layout))
-    counts = run_folder(audit.sparkSession, f"file-counts-{layout.lower()}")
-    audit.write.parquet(counts)
-    log.info("layout %s: %s of each loadable file written to %s", layout, measure, counts)
+def _conformed_and_counted(land: Landing, spec: LayoutSpec, rows: DataFrame, name: str, measure: Column) -> DataFrame:
+    """The conformed rows of one layout; logs its skipped files, and writes ``name`` per file.
+
+    That is the sum of ``measure`` over a file's raw rows. Both come from one scan of the table.
+    """
+    warn_skipped(land.audit.filter(F.col("layout") == spec.layout))
+    conformed = saved(conform_layout(land.export_files, rows, spec, broadcast=land.listing_fits, measures=(measure.alias(name),)),
+                      f"layout-{spec.layout.lower()}")
+    counts = run_folder(land.spark, f"file-counts-{spec.layout.lower()}")
+    quality.per_file_count(land.loadable(spec.layout), conformed.groupBy("file_id").agg(total(name).alias(name)), name).write.parquet(counts)
+    log.info("layout %s: %s of each loadable file written to %s", spec.layout, name, counts)
+    return conformed.drop(name)
 
 
 def conform_layout_a(spark: SparkSession, tables: str) -> DataFrame:
-    """Canonical records of loadable layout A files; logs skipped files and missing quantities."""
+    """Canonical records of loadable layout A files; reports skipped files and missing quantities."""
     land = Landing(spark, tables)
-    _report_layout(land, "A", quality.count_null_quantity(land.loadable("A"), land.layout_a_rows), "nulos")
-    return land.conformed_a
+    return _conformed_and_counted(land, LAYOUT_A, land.layout_a_rows, "nulos", is_null_token("cantidad").cast("int"))
 
 
 def conform_layout_b(spark: SparkSession, tables: str) -> DataFrame:
-    """Canonical records of loadable layout B files; logs skipped files and quantities with text."""
+    """Canonical records of loadable layout B files; reports skipped files and quantities with text."""
     land = Landing(spark, tables)
-    _report_layout(land, "B", quality.count_text_quantity(land.loadable("B"), land.layout_b_rows), "con_texto")
-    return land.conformed_b
+    return _conformed_and_counted(land, LAYOUT_B, land.layout_b_rows, "con_texto", quality.has_text("qty").cast("int"))
 
 
 def conform_layout_c(spark: SparkSession, tables: str) -> DataFrame:
-    """Canonical records of loadable legacy files; logs skipped files and rejected pieces."""
+    """Canonical records of loadable legacy files; reports skipped files and rejected pieces."""
     land = Landing(spark, tables)
-    _report_layout(land, "C", quality.total_rejected(land.loadable("C"), _coerced(land.c_records)), "rechazadas")
-    return land.conformed_c
+    return _conformed_and_counted(land, LAYOUT_C, land.layout_c_lines, "rechazadas", coerce_integer_expr("cant_rechazada"))
 
 
 def spec_driven_conform(spark: SparkSession, tables: str) -> DataFrame:
@@ -132,7 +137,7 @@ def spec_driven_conform(spark: SparkSession, tables: str) -> DataFrame:
         log.warning("skipping export file %s: layout %s has no spec", row["file_name"], row["layout"])
     parts = []
     for name, spec in sorted(specs.items()):
-        rows = _row_table(land, name)
+        rows = _row_table(land, spec)
         files = (audit.filter(F.col("loadable") & (F.col("layout") == name))
                  .select("file_id", "layout", "source_label", "header", "arrived_at"))
         parts.append(conform_layout(land.export_files, rows, spec, files)
@@ -143,12 +148,9 @@ def spec_driven_conform(spark: SparkSession, tables: str) -> DataFrame:
     return out
 
 
-def _row_table(land: Landing, layout: str) -> DataFrame:
-    stem = f"layout_{layout.lower()}"
-    try:
-        return land.table(f"{stem}_rows")
-    except Exception:
-        return land.table(f"{stem}_lines")
+def _row_table(land: Landing, spec: LayoutSpec) -> DataFrame:
+    """A layout's table: lines where its files have a preamble, else rows of fields."""
+    return land.table(f"layout_{spec.layout.lower()}_{'lines' if spec.preamble_lines else 'rows'}")
 
 
 def source_file_audit(spark: SparkSession, tables: str) -> DataFrame:
@@ -445,8 +447,8 @@ def rejection_rate(spark: SparkSession, tables: str, by: str) -> DataFrame:
     r = coerce_integer_expr("cant_rechazada")
     per = (_counted_c_records(Landing(spark, tables)).select(key.alias(by), a.alias("a"), r.alias("r"))
            .filter(F.col(by).isNotNull())
-           .groupBy(by).agg(F.sum("a").cast("bigint").alias("Aprobadas"),
-                            F.sum("r").cast("bigint").alias("Rechazadas"),
+           .groupBy(by).agg(total("a").alias("Aprobadas"),
+                            total("r").alias("Rechazadas"),
                             F.count(F.lit(1)).alias("Registros")))
     return per.withColumn("Tasa", plants.rejection_rate())
 

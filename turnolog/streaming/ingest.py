@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from turnolog.functions.totals import total
 from turnolog.operators.conform import conform_layout
 from turnolog.operators.consolidate import distinct_records
 from turnolog.sources.files import classify_files
@@ -115,7 +116,7 @@ def merge_batch(spark: SparkSession, notices: DataFrame, batch_id: int, tables:
     # The deltas read back only this batch's partitions instead of recomputing it.
     written = spark.read.schema(MASTER_SCHEMA).parquet(paths.master).filter(F.col("batch") == batch_id)
     deltas = (written.filter(F.col("Maquina").isNotNull()).groupBy("Maquina", "batch")
-              .agg(F.sum("Cantidad").cast("bigint").alias("Total_Piezas"),
+              .agg(total("Cantidad").alias("Total_Piezas"),
                    F.count(F.lit(1)).alias("Registros")))
     (deltas.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch").parquet(paths.totals))
@@ -153,5 +154,5 @@ def current_machine_totals(spark: SparkSession, paths: IngestPaths) -> DataFrame
     if deltas is None:
         return spark.createDataFrame([], "Maquina STRING, Total_Piezas BIGINT, Registros BIGINT")
     return (deltas.groupBy("Maquina")
-            .agg(F.sum("Total_Piezas").cast("bigint").alias("Total_Piezas"),
+            .agg(total("Total_Piezas").alias("Total_Piezas"),
                  F.sum("Registros").cast("bigint").alias("Registros")))
