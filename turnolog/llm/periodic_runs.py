@@ -7,13 +7,14 @@ prolong it.
 **Tiles.** For each octave of periods, from 2**k up to twice that, a text is covered with
 overlapping tiles around every 2**k-th word, wide enough for two periods to either side. A
 run of such a period holds one of these words and its repetition. A tile is solved by
-itself: the Z-functions of the words after and before its middle say, for all periods at
-once, how far the text goes on repeating. Running hashes show beforehand in which tiles
-half a run at least repeats; the others are passed over, and so are tiles within a run of a
-smaller period, which hold its multiples only.
+itself: the values of the Z-function of the words after its middle, and of those before it
+read backwards, say how far the text goes on repeating with each period. Running hashes
+show beforehand for which periods half a run at least repeats, so few values are needed,
+and none for the multiples of a smaller period that is known already.
 
-**Stitching.** Tiles give back intervals. These are shuffled by document and period, and
-those that overlap are joined, so a run may be far longer than any tile.
+**Stitching.** Tiles give back intervals, those of one task joined as far as they overlap.
+They are shuffled by document and period and stitched together, so a run may be far
+longer than any tile.
 
 Defined results for odd input: null and empty texts have no words and no runs; rows without
 ``doc_id`` and rows that share one are told apart by their texts; repeated rows get equal
@@ -34,42 +35,14 @@ from turnolog.llm.arrow_text import RUNS, word_blocks
 from turnolog.llm.tables import other_columns
 
 MIN_WORDS = 12
+CELLS_AT_ONCE = 1 << 20
 RUN = "start long, length long, period long"
 
 
-def z_function(items: list) -> list[int]:
-    """For each position, how many items from there on equal those from the beginning on."""
-    size = len(items)
-    z = [size] + [0] * (size - 1)
-    low = high = 0
-    for i in range(1, size):
-        n = min(high - i, z[i - low]) if i < high else 0
-        while i + n < size and items[n] == items[i + n]:
-            n += 1
-        z[i] = n
-        if i + n > high:
-            low, high = i, i + n
-    return z
-
-
-def solved_tile(items: list, middle: int, periods: range) -> list[tuple[int, int, int]]:
-    """Start, end and period of each stretch around ``middle`` that is long enough to be part of a run."""
-    after = z_function(items[middle:])
-    last = min(periods.stop - 1, len(after) - 1)
-    # Backwards, the words before the middle against those before each repetition of it.
-    before = z_function([*items[:middle][::-1], None, *items[:middle + last][::-1]])
-    found = []
-    for period in range(periods.start, last + 1):
-        forth, back = after[period], before[middle + 1 + last - period] if middle else 0
-        if forth + back >= max(MIN_WORDS - period, period):
-            found.append((middle - back, middle + period + forth, period))
-    return found
-
+def repeated_words(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, known: np.ndarray, octave: int) -> tuple[np.ndarray, np.ndarray]:
+    """The middles of tiles and the periods of this octave with which a run may lie around them.
 
-def live_tiles(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, reach: np.ndarray, octave: int) -> np.ndarray:
-    """The middles of the tiles that may hold a run with a period of this octave.
-
-    ``low`` and ``high`` bound each word's text; ``reach`` says how far known runs go that hold the word.
+    ``low`` and ``high`` bound each word's text; ``known`` has the end and the period of a run that holds the word.
     """
     step = 1 << octave
     middle = np.arange(0, len(hashes), step)
@@ -77,8 +50,10 @@ def live_tiles(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, reach: np.
     inside = np.flatnonzero(middle + period < high[middle])
     inside = inside[hashes[middle[inside]] == hashes[middle[inside] + period[inside]]]
     middle, period = middle[inside], period[inside]
-    known = reach[np.maximum(middle - period, low[middle])] >= np.minimum(middle + 2 * period, high[middle])
-    middle, period = middle[~known], period[~known]
+    # A stretch of which one whole period repeats a smaller one repeats that throughout.
+    end, smaller = known[:, middle]
+    new = (end < middle + period) | (period % smaller != 0)
+    middle, period = middle[new], period[new]
     # Of the repeated words of a run, half lie after or half before the middle.
     matches = np.maximum(MIN_WORDS - period, period)
     live = np.zeros(len(middle), bool)
@@ -86,7 +61,23 @@ def live_tiles(hashes: np.ndarray, low: np.ndarray, high: np.ndarray, reach: np.
         fits = np.flatnonzero((start >= low[middle]) & (end + period <= high[middle]))
         one, two = (RUNS.of(hashes, start[fits] + shift, end[fits] + shift) for shift in (0, period[fits]))
         live[fits[one == two]] = True
-    return np.unique(middle[live])
+    return middle[live], period[live]
+
+
+def z_values(hashes: np.ndarray, middle: np.ndarray, period: np.ndarray, bound: np.ndarray, width: int, step: int) -> np.ndarray:
+    """How many words from each middle on equal those a period later, within the tile.
+
+    ``step`` is 1 to go forth, up to the ``bound`` of the text, or -1 to go back from the word before the middle.
+    """
+    out = np.zeros(len(middle), np.int64)
+    each = max(1, CELLS_AT_ONCE // width)
+    for part in (slice(k, k + each) for k in range(0, len(middle), each)):
+        at = middle[part, None] + (np.arange(width) if step == 1 else -1 - np.arange(width))
+        later = at + period[part, None]
+        inside = later < bound[part, None] if step == 1 else at >= bound[part, None]
+        equal = inside & (hashes[np.where(inside, at, 0)] == hashes[np.where(inside, later, 0)])
+        out[part] = np.where(equal.all(axis=1), width, equal.argmin(axis=1))
+    return out
 
 
 def joined(found: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
@@ -104,17 +95,18 @@ def intervals(hashes: np.ndarray, first: np.ndarray) -> list[tuple[int, int, int
     """Start, end and period of what the tiles of a block of texts find; ``first`` has each text's first word."""
     size = np.diff(first)
     low, high = np.repeat(first[:-1], size), np.repeat(first[1:], size)
-    reach = np.zeros(len(hashes), np.int64)
+    known = np.array([[0], [1]]) * np.ones(len(hashes), np.int64)
     found = []
     for octave in range(max(int(size.max(initial=0)) // 2, 0).bit_length()):
+        middle, period = repeated_words(hashes, low, high, known, octave)
         width = max(2 << octave, MIN_WORDS)
-        own = []
-        for middle in live_tiles(hashes, low, high, reach, octave).tolist():
-            start = max(int(low[middle]), middle - width)
-            tile = hashes[start:min(int(high[middle]), middle + 2 * width)].tolist()
-            own += [(start + a, start + b, q) for a, b, q in solved_tile(tile, middle - start, range(1 << octave, 2 << octave))]
-        for start, end, _ in joined(own):
-            np.maximum(reach[start:end], end, out=reach[start:end])
+        back = z_values(hashes, middle, period, low[middle], width, -1)
+        forth = z_values(hashes, middle, period, high[middle], width, 1)
+        full = back + forth >= np.maximum(MIN_WORDS - period, period)
+        own = joined(list(zip(*((x[full]).tolist() for x in (middle - back, middle + period + forth, period)))))
+        for start, end, q in own:
+            further = start + np.flatnonzero(known[0, start:end] < end)
+            known[0, further], known[1, further] = end, q
         found += own
     return found
 
@@ -135,8 +127,10 @@ def with_runs(docs: DataFrame) -> DataFrame:
     names = other_columns(docs, "runs", "collapsed_text")
     rows = docs.select(*[F.col(f"`{c}`") for c in names])
     key = ["_doc", "_hash"]
-    keyed = rows.select(F.struct(*rows.columns).alias("_row"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_doc"),
-                        F.xxhash64("text").alias("_hash"), "text")
+    # The row's struct holds the only copy of the text that is shuffled.
+    keyed = rows.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("_row"),
+                        F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_doc"), F.xxhash64("text").alias("_hash"))
+    text_at = [c.lower() for c in names].index("text")
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,7 +143,8 @@ def with_runs(docs: DataFrame) -> DataFrame:
                      pa.array(found[:, 0] - words.first[text]), pa.array(found[:, 1] - words.first[text])],
                     [*key, "period", "start", "end"])
 
-    found = keyed.select(*key, "text").mapInArrow(solve, "_doc string, _hash long, period long, start long, end long").distinct()
+    found = keyed.select(*key, F.col("_row.text").alias("text")).mapInArrow(
+        solve, "_doc string, _hash long, period long, start long, end long")
     order = Window.partitionBy(*key, "period").orderBy("start", "end")
     furthest = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce((F.col("start") + F.col("period") > furthest).cast("int"), F.lit(1))
@@ -160,8 +155,8 @@ def with_runs(docs: DataFrame) -> DataFrame:
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, kept = [], []
-            data = batch["text"].cast(pa.binary()).to_pylist()
-            for text, runs in zip(data, batch["_runs"].to_pylist()):
+            fields = batch["_row"].flatten()
+            for text, runs in zip(fields[text_at].cast(pa.binary()).to_pylist(), batch["_runs"].to_pylist()):
                 words = (text or b"").split()
                 runs = primitive([(r["start"], r["length"], r["period"]) for r in runs or ()], len(words))
                 keep = np.ones(len(words), bool)
@@ -171,12 +166,12 @@ def with_runs(docs: DataFrame) -> DataFrame:
                 kept.append(b" ".join(words if keep.all() else [w for w, k in zip(words, keep) if k]))
             kind = pa.list_(pa.struct([(c, pa.int64()) for c in ("start", "length", "period")]))
             yield pa.RecordBatch.from_arrays(
-                [*batch["_row"].flatten(), pa.array(found, kind), pa.array(kept, pa.binary()).cast(pa.string())],
+                [*fields, pa.array(found, kind), pa.array(kept, pa.binary()).cast(pa.string())],
                 [*names, "runs", "collapsed_text"])
 
     schema = StructType([*rows.schema, *docs.sparkSession.createDataFrame([], f"runs array<struct<{RUN.replace(' long', ': long')}>>").schema,
                          StructField("collapsed_text", StringType())])
-    return keyed.join(stitched, key, "left").select("_row", "text", "_runs").mapInArrow(collapse, schema)
+    return keyed.join(stitched, key, "left").select("_row", "_runs").mapInArrow(collapse, schema)
 
 
 def run_report(docs: DataFrame) -> DataFrame:
