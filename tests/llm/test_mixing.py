@@ -51,3 +51,9 @@ def test_odd_rows(spark):
     assert {(r.doc_id, r.text) for r in out.collect()} == {r[:2] for r in rows}
     assert m.mixed_to_weights(docs.limit(0), m.source_rates(docs.limit(0))).collect() == []
     assert m.mixed_to_weights(docs, m.source_rates(docs, {})).collect() == []
+
+
+def test_all_other_columns_are_kept(spark):
+    docs = spark.createDataFrame([(1, "t", "s", 1, 2, 3, 4)], "doc_id long, text string, source string, _order int, _draw int, _cdf int, Copy int")
+    out = m.mixed_to_weights(docs, m.source_rates(docs, epochs=50))
+    assert out.columns == ["doc_id", "text", "source", "_order", "_draw", "_cdf", "copy"] and out.first()[3:6] == (1, 2, 3)

@@ -49,11 +49,11 @@ def test_code_switched_text_and_odd_rows(spark, sf01):
     model = lang.learned(docs)
     one, two = (next(r.text for r in docs.filter(F.col("lang") == x).collect() if len(r.text.split()) > 60) for x in ("de", "es"))
     text = " ".join([*one.split()[:40], *two.split()[:30]])
-    rows = [(1, text, 7), (2, None, 7), (3, "123 ... \n", 7), (4, "", 7)]
-    out = {r.doc_id: r for r in lang.with_languages(spark.createDataFrame(rows, "doc_id long, text string, score int"), model).collect()}
+    rows = [(1, text, 7), (2, None, 7), (3, "123 ... \n", 7), (4, "", 7), (5, "\u00bd \u00b2", 7), (6, "\u2167", 7)]
+    out = {r.doc_id: r for r in lang.with_languages(spark.createDataFrame(rows, "doc_id long, text string, Score int"), model).collect()}
     assert out[1].lang_pred == "de" and sum(out[1].run_words) == 70
     assert out[1].run_langs[0] == "de" and abs(out[1].run_words[0] - 40) < 5 and out[1].run_langs[-1] == "es"
-    assert [(out[i].lang_pred, out[i].score) for i in (2, 3, 4)] == [("und", 0.0)] * 3
+    assert [(out[i].lang_pred, out[i].score) for i in range(2, 7)] == [("und", 0.0)] * 5
     assert lang.learned(docs.limit(0)) is None
     assert lang.with_languages(docs.limit(2), None).first().lang_pred == "und"
 

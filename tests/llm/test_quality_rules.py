@@ -63,3 +63,18 @@ def test_filter_keeps_columns_and_repeated_rows(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], COLUMNS)
     assert q.keep_good_documents(docs).collect() == []
+
+
+def test_verdicts_change_gradually_with_the_size_of_a_group(spark):
+    def highest(n):
+        rows = [(i, " ".join(f"w{i}x{k}#%" for k in range(40)), "en", "code") for i in range(n)] + corpus()[::2]
+        cutoffs = q.adaptive_cutoffs(q.measured(spark.createDataFrame(rows, COLUMNS + ""))).collect()
+        return next(r.max_symbol_ratio for r in cutoffs if r.source == "code")
+
+    found = [highest(n) for n in (5, 199, 201)]
+    assert found[0] < found[1] and abs(found[1] - found[2]) < 0.01
+
+
+def test_clashing_names(spark):
+    docs = spark.createDataFrame([(1, "a b", "en", "s", 5)], COLUMNS + ", N_Words int")
+    assert "N_Words" not in q.measured(docs).columns and q.keep_good_documents(docs).columns == docs.columns

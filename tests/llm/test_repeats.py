@@ -95,6 +95,14 @@ def test_single_lines_that_repeat(spark):
         1: rows[0][1], 2: "three\nfour", 3: "short\nfive", 4: "whole text", 5: ""}
 
 
+def test_long_lines_without_spaces(spark):
+    # A made-up line of 400 characters in a script that sets no spaces, and a short one.
+    line, short = "".join(chr(0x4E00 + 7 * k) for k in range(400)), "\u4e00\u4e8c\u4e09"
+    rows = [(1, f"one\n{line}\n{short}\ntwo"), (2, f"three\n{line}\nfour\n{short}")]
+    out = line_dedup.without_repeated_lines(spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, N_Removed int"))
+    assert {r.doc_id: r.kept_text for r in out.collect()} == {1: rows[0][1], 2: f"three\nfour\n{short}"}
+
+
 def test_every_distance_is_covered():
     period, cover = substring_dedup.PERIOD, substring_dedup.COVER
     assert {(a - b) % period for a in cover for b in cover} == set(range(period))
@@ -108,3 +116,12 @@ def test_odd_rows(spark):
     assert out.columns == ["doc_id", "text", "kept_text", "n_items", "n_removed"]
     assert sorted((str(r.doc_id), r.n_removed) for r in out.collect()) == [("1", 0), ("1", 0), ("2", 25), ("None", 0)]
     assert substring_dedup.without_repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_passages_of_words_with_balanced_patterns(spark):
+    # Two made-up words of 1,024 letters whose polynomials modulo 2**64 are equal.
+    one = "".join("ab"[k.bit_count() % 2] for k in range(1024))
+    two = one.translate(str.maketrans("ab", "ba"))
+    rest = " ".join(f"w{i}" for i in range(19))
+    docs = spark.createDataFrame([(1, f"{one} {rest}"), (2, f"{two} {rest}")], "doc_id long, text string")
+    assert [r.n_removed for r in substring_dedup.without_repeated_passages(docs).collect()] == [0, 0]

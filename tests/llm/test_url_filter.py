@@ -32,3 +32,31 @@ def test_links_spread_trust_and_distrust(spark):
     out = u.judged(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert {r.host: r.verdict for r in out.collect()} == {
         "spam.net": "block", "farm.com": "block", "far.com": "block", "good.org": "allow", "friend.com": "allow", "alone.com": "allow"}
+
+
+def test_blocked_hosts_without_pages_and_long_chains(spark):
+    # h30 links to a blocked host that was never crawled, and each other host to the next one.
+    rows = [page(i, f"http://h{i}.com/", f"http://h{i + 1}.com/" if i < 30 else "http://never-crawled.net/x") for i in range(1, 31)]
+    rows += [(99, "http://h1.com/" + "x" * 100_000, None), rows[0]]
+    docs = spark.createDataFrame([(*r, "kept", 5) for r in rows], "page_id long, url string, html string, `Trust me` string, HOST int")
+    out = u.judged(docs).collect()
+    assert len(out) == 32 and {r.verdict for r in out} == {"block"}
+
+
+def test_ranks_match_a_plain_power_iteration(spark):
+    links = [("a", "b", 2), ("a", "c", 1), ("b", "c", 1), ("c", "a", 1), ("d", "c", 3), ("c", "e", 1)]
+    seeds = {"trust": ["a"], "distrust": ["e", "b"]}
+    found = {r.host: (r.trust, r.distrust) for r in u.spread(
+        spark.createDataFrame(links, "source string, target string, n long"),
+        spark.createDataFrame([(h, k) for k, hosts in seeds.items() for h in hosts], "host string, kind string"), tolerance=1e-9).collect()}
+    for place, (kind, hosts) in enumerate(seeds.items()):
+        edges = [(s, t, n) if kind == "trust" else (t, s, n) for s, t, n in links]
+        start = {h: 1 / len(hosts) for h in hosts}
+        ranks = dict(start)
+        for _ in range(300):
+            new = {h: 0.15 * r for h, r in start.items()}
+            for s, t, n in edges:
+                new[t] = new.get(t, 0) + 0.85 * ranks.get(s, 0) * n / sum(m for x, _, m in edges if x == s)
+            ranks = new
+        for host in "abcde":
+            assert abs(found.get(host, (0, 0))[place] - ranks.get(host, 0)) < 1e-8

@@ -19,7 +19,6 @@ like an output column are replaced.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,12 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from turnolog.llm.arrow_text import Words, mixed, word_blocks
-from turnolog.llm.tables import documents
+from turnolog.llm.tables import documents, other_columns
 
 BUCKETS = 1 << 17
 AFFIXES, NGRAMS = (1, 2, 3, 4), (2, 3)
 TOKENS_AT_ONCE = 1_000_000
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -179,7 +177,7 @@ def with_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     outputs = {"lang_pred": StringType(), "score": DoubleType(), "run_langs": ArrayType(StringType()),
                "run_words": ArrayType(IntegerType())}
-    names = [c for c in docs.columns if c not in outputs]
+    names = other_columns(docs, *outputs)
 
     def judged(texts: list[str | None], scores: list[np.ndarray], sizes: np.ndarray) -> list[pa.Array]:
         crf = shared.value
@@ -188,7 +186,7 @@ def with_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
         best = posterior.argmax(axis=1)
         found = []
         for text, low, high in zip(texts, first, first[1:]):
-            if not text or not LETTER.search(text):
+            if not text or not any(map(str.isalpha, text)):
                 found.append(("und", 0.0, [], []))
                 continue
             mean = posterior[low:high].mean(axis=0, dtype=np.float64)

@@ -1,7 +1,7 @@
 """Remove lines that repeat across documents, found by winnowing.
 
-A line of ``LONG_WORDS`` words or more is removed wherever it repeats, and so is a
-line that is the whole text of two documents. Shorter lines, such as a greeting or
+A line of ``LONG_WORDS`` words or ``LONG_CHARACTERS`` characters or more is removed wherever
+it repeats, and so is a line that is the whole text of two documents. Shorter lines, such as a greeting or
 a closing bracket, also recur in unrelated texts; they are removed in runs of
 ``RUN_LINES`` or more that repeat together.
 
@@ -30,6 +30,8 @@ from turnolog.llm.tables import documents
 
 RUN_LINES = 2
 LONG_WORDS = 20
+# Some scripts have no spaces between words.
+LONG_CHARACTERS = 120
 
 
 def line_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
@@ -63,7 +65,10 @@ def lines_alone(lines: Words) -> np.ndarray:
     begins = np.concatenate([[0], np.cumsum(solid[1:] & ~solid[:-1], dtype=np.int64)])
     # A line's first byte begins a word if it is solid, whatever is before it.
     n_words = begins[lines.end - 1] - begins[lines.start] + solid[lines.start]
-    return np.flatnonzero((n_words >= LONG_WORDS) | np.repeat(lines.counts == 1, lines.counts))
+    # Each character has one byte that continues no other.
+    characters = np.concatenate([[0], np.cumsum((lines.data & 0xC0) != 0x80)])
+    long = (n_words >= LONG_WORDS) | (characters[lines.end] - characters[lines.start] >= LONG_CHARACTERS)
+    return np.flatnonzero(long | np.repeat(lines.counts == 1, lines.counts))
 
 
 def joined_lines(text: bytes, keep: np.ndarray) -> bytes:

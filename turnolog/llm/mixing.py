@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnolog.llm.tables import documents
+from turnolog.llm.tables import documents, other_columns
 from turnolog.session import saved
 
 
@@ -72,13 +72,14 @@ def uniform(*columns: Column | str) -> Column:
 def mixed_to_weights(docs: DataFrame, rates: DataFrame, seed: int = 1) -> DataFrame:
     """``docs`` with every row as often as drawn, numbered by ``copy`` from 1, in random order."""
     known = rates.select(F.col("source").alias("_source"), F.col("cdf").alias("_cdf"))
-    drawn = (docs.drop("copy").withColumn("_draw", uniform(F.lit(seed), "doc_id", "text"))
+    columns = [F.col(f"`{c}`") for c in other_columns(docs, "copy")]
+    drawn = (docs.select(F.struct(*columns).alias("_row"), "doc_id", "source", uniform(F.lit(seed), "doc_id", "text").alias("_draw"))
              .join(known, F.col("source").eqNullSafe(F.col("_source")))
              .withColumn("_copies", F.expr("size(filter(_cdf, c -> c <= _draw))")).filter("_copies > 0")
              .withColumn("copy", F.explode(F.sequence(F.lit(1), "_copies"))))
     order = F.xxhash64(F.lit(seed + 1), "doc_id", F.col("_draw"), "copy")
     return (drawn.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order")
-            .drop("_draw", "_source", "_cdf", "_copies", "_order"))
+            .select("_row.*", "copy"))
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Every document gets a few measures of its text. Mergeable KLL quantile
 sketches describe how each measure is spread within a language and source, and
 a document is rejected where a measure lies far outside the usual spread of its
-own group. Groups too small for quantiles of their own use the merged sketch of
-their language, or of the whole corpus.
+own group. A group's quantiles are averaged with those of its language, and these with
+those of the whole corpus: n documents count against ``PRIOR_ROWS`` of the wider group.
 
 Only SQL functions run on the rows; nothing is shuffled but the sketches.
 
@@ -22,10 +22,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnolog.llm.tables import documents
+from turnolog.llm.tables import documents, other_columns
 from turnolog.session import saved
 
-WHITE = r"[\\x20\\x09-\\x0D]+"
+PRIOR_ROWS = 20
 SYMBOLS = "[#*$%&|<>]"
 
 
@@ -94,7 +94,7 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_repeat_words": f"CASE WHEN size(array_distinct(_windows)) = size(_windows) THEN 0 ELSE {_COVERED} END",
         "n_capital_words": "regexp_count(_text, '[A-Z]{2,}')",
     }
-    kept = [c for c in docs.columns if c not in outputs]
+    kept = other_columns(docs, *outputs)
     trimmed = F.trim(body, white)
     parts = (docs.select(*[F.col(f"`{c}`") for c in kept], body.alias("_text"),
                          F.when(trimmed == "", F.array().cast("array<string>"))
@@ -105,11 +105,11 @@ def measured(docs: DataFrame, text: str = "text") -> DataFrame:
                         *[F.expr(e).cast("long").alias(c) for c, e in outputs.items()])
 
 
-def adaptive_cutoffs(measures: DataFrame, rules: tuple[Rule, ...] = RULES, min_rows: int = 200) -> DataFrame:
+def adaptive_cutoffs(measures: DataFrame, rules: tuple[Rule, ...] = RULES, prior_rows: int = PRIOR_ROWS) -> DataFrame:
     """One row per ``lang`` and ``source`` with the highest accepted value of each rule.
 
-    A group with fewer than ``min_rows`` documents takes its quantiles from the
-    sketch of its language, and a language that small from the whole corpus.
+    The smaller a group is, the more its quantiles lean on those of its language, and
+    likewise a language's on those of the whole corpus.
     """
     def sketches(df: DataFrame, keys: list[str], level: str, merge: bool) -> DataFrame:
         agg = F.kll_merge_agg_double if merge else F.kll_sketch_agg_double
@@ -123,10 +123,14 @@ def adaptive_cutoffs(measures: DataFrame, rules: tuple[Rule, ...] = RULES, min_r
     whole = sketches(groups, [], "all", merge=True)
 
     def cutoff(rule: Rule) -> Column:
-        sketch = (F.when(F.col("n_group") >= min_rows, F.col(f"{rule.name}_group"))
-                  .when(F.col("n_lang") >= min_rows, F.col(f"{rule.name}_lang"))
-                  .otherwise(F.col(f"{rule.name}_all")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        def quantile(q: float) -> Column:
+            value = F.kll_sketch_get_quantile_double(f"{rule.name}_all", F.lit(q))
+            for level in ("lang", "group"):
+                own = F.kll_sketch_get_quantile_double(f"{rule.name}_{level}", F.lit(q))
+                value = value + (own - value) * F.col(f"n_{level}") / (F.col(f"n_{level}") + F.lit(prior_rows))
+            return value
+
+        low, high = quantile(0.25), quantile(0.75)
         return (high + rule.spread * (high - low) + rule.slack).alias(f"max_{rule.name}")
 
     # ``whole`` is a single row, so the join with it only appends columns.
@@ -144,7 +148,7 @@ def judged(measures: DataFrame, cutoffs: DataFrame, rules: tuple[Rule, ...] = RU
                             *[F.col(f"max_{r.name}").alias(f"_max_{r.name}") for r in rules])
     failed = F.array_compact(F.array(*[
         F.when(F.expr(r.ratio) > F.col(f"_max_{r.name}"), F.lit(r.name)) for r in rules]))
-    own = [c for c in measures.columns if c not in ("base_failed", "failed_rules", "kept")]
+    own = other_columns(measures, "base_failed", "failed_rules", "kept")
     return (measures.join(limits, F.col("lang").eqNullSafe(F.col("_lang"))
                           & F.col("source").eqNullSafe(F.col("_source")), "left")
             .select(*[F.col(f"`{c}`") for c in own],

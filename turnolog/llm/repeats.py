@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from turnolog.llm.arrow_text import Words, mixed, run_hashes, runs, signed, utf8
+from turnolog.llm.tables import other_columns
 
 
 def no_items(words: Words) -> np.ndarray:
@@ -153,7 +154,7 @@ def without_repeats(docs: DataFrame, passages: Passages) -> DataFrame:
                 yield dealt(run_hashes(words.hashes(), start, length), ids[words.rows][text],
                             start - words.first[text] + np.where(length == 1, ALONE, 0))
 
-    names = [c for c in docs.columns if c not in ("kept_text", "n_items", "n_removed")]
+    names = other_columns(docs, "kept_text", "n_items", "n_removed")
 
     def removal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

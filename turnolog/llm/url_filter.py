@@ -3,7 +3,7 @@
 A rule names a host with its subdomains and the start of a path; the longest one that
 fits decides. For the other urls, trust spreads from hosts with an allow rule along
 links, and distrust spreads from wholly blocked hosts against them: who links to a
-blocked host is suspect. Both are personalised PageRanks over the graph of hosts,
+blocked host is suspect, whether or not that host has pages here. Both are personalised PageRanks over the graph of hosts,
 computed together, and a host is blocked where its distrust is the greater by a
 factor.
 
@@ -24,6 +24,7 @@ from turnolog.session import saved
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 LINK = r'(?i)href\s*=\s*["\']?[a-z][a-z0-9+.-]*://([^/?#"\'\s>]+)'
+ROUNDS_AT_ONCE = 4
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -51,10 +52,11 @@ def host_links(pages: DataFrame) -> DataFrame:
     return links.groupBy("source", "target").agg(F.count(F.lit(1)).alias("n"))
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = 12, damping: float = 0.85) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """``host``, ``trust`` and ``distrust``: PageRanks that restart at the seeds of either kind.
 
-    ``seeds`` has ``host`` and ``kind``, which is ``trust`` or ``distrust``.
+    ``seeds`` has ``host`` and ``kind``, which is ``trust`` or ``distrust``. Ranks spread until
+    they reach no new host and change by less than ``tolerance`` in all.
     """
     both = (links.select(F.lit("trust").alias("kind"), "source", "target", "n")
             .union(links.select(F.lit("distrust"), "target", "source", "n")))
@@ -65,12 +67,18 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = 12, damping: float
     start = saved(seeds.join(sizes, "kind").select("kind", "host", (1 / F.col("seeds")).alias("rank")), "host-seeds")
     ranks = start
     if not edges.isEmpty():
-        for k in range(1, rounds + 1):
-            moved = (ranks.withColumnRenamed("host", "source").join(edges, ["kind", "source"])
-                     .select("kind", F.col("target").alias("host"), (damping * F.col("rank") * F.col("share")).alias("rank")))
-            again = start.select("kind", "host", ((1 - damping) * F.col("rank")).alias("rank"))
-            ranks = moved.union(again).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-            ranks = saved(ranks, "host-ranks") if k % 4 == 0 else ranks
+        settled = False
+        while not settled:
+            before = ranks
+            for _ in range(ROUNDS_AT_ONCE):
+                moved = (ranks.withColumnRenamed("host", "source").join(edges, ["kind", "source"])
+                         .select("kind", F.col("target").alias("host"), (damping * F.col("rank") * F.col("share")).alias("rank")))
+                again = start.select("kind", "host", ((1 - damping) * F.col("rank")).alias("rank"))
+                ranks = moved.union(again).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+            ranks = saved(ranks, "host-ranks")
+            change = ranks.join(before.withColumnRenamed("rank", "old"), ["kind", "host"], "left").agg(
+                F.count_if(F.col("old").isNull()).alias("new"), F.sum(F.abs(F.col("rank") - F.col("old"))).alias("moved")).first()
+            settled = not change["new"] and (change["moved"] or 0) < tolerance
     parts = [F.sum(F.when(F.col("kind") == k, F.col("rank")).otherwise(0.0)).alias(k) for k in ("trust", "distrust")]
     return ranks.groupBy("host").agg(*parts)
 
@@ -83,10 +91,14 @@ def judged(pages: DataFrame, rules: Mapping[str, str] = RULES, factor: float = 1
     named = named.withColumn("rule", fitting_rule(rules, F.col("host"), F.col("path")))
     allows = F.max(F.col("rule").isin([r for r, v in rules.items() if v == "allow"]))
     blocks = F.max(F.col("rule").isin([r for r, v in rules.items() if v == "block" and r.endswith("/") and r.count("/") == 1]))
-    seeds = (named.filter("host != ''").groupBy("host").agg(allows.alias("allowed"), blocks.alias("blocked"))
+    links = saved(host_links(named), "links-between-hosts")
+    # Of hosts that are only linked to, the rules for whole hosts say what they are.
+    linked = links.select(F.col("target").alias("host")).distinct().withColumn("rule", fitting_rule(rules, F.col("host"), F.lit("/")))
+    seeds = (named.select("host", "rule").union(linked).filter("host != ''").groupBy("host")
+             .agg(allows.alias("allowed"), blocks.alias("blocked"))
              .select("host", F.when(F.col("allowed"), "trust").when(F.col("blocked"), "distrust").alias("kind"))
              .filter("kind IS NOT NULL"))
-    ranks = saved(spread(host_links(named), seeds), "host-trust")
+    ranks = saved(spread(links, seeds), "host-trust")
     by_rule = F.coalesce(*[F.when(F.col("rule") == r, F.lit(v)) for r, v in rules.items()], F.lit(None)) if rules else F.lit(None)
     by_links = F.when(F.col("distrust") > factor * F.col("trust"), "block").otherwise("allow")
     return (named.drop("html").join(ranks, "host", "left").fillna(0.0, ["trust", "distrust"])
