@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from turnolog.operators.restate import merged_periods
 from turnolog.plans import restatement
 from turnolog.sources.layouts import LAYOUT_C
 
@@ -85,3 +86,15 @@ def test_drift_counts_lost_and_new_values(spark, tables):
     # Of file 1, the correction under its own id; of its copy, the one under the copy's.
     assert found["A", "Enero 2026", "Operador"] == (1, 2, 1, 1, 0, 1, 0, 1 / 3)
     assert found["A", "Febrero 2026", "Cantidad"] == (1, 2, 1, 0, 0, 2, 1, 1.0)
+
+
+def test_history_gives_back_every_state(spark, tables):
+    history = restatement.master_history(spark, tables).cache()
+    assert {tuple(r)[:6] for r in history.filter("Hasta IS NULL").collect()} == RESTATED
+    for moment in (day(1), day(2), day(4), day(6), day(30)):
+        then = [tuple(r) for r in restatement.master_as_of(history, moment).collect()]
+        assert sorted(then, key=str) == sorted(map(tuple, restatement.restated_master(spark, tables, as_of=moment).collect()), key=str)
+    # A row that a correction keeps has one period without a break.
+    rows = [("a", day(1), day(3)), ("a", day(3), day(5)), ("a", day(7), None), ("a", day(8), day(9)), (None, day(1), day(2)), (None, day(1), day(2))]
+    found = merged_periods(spark.createDataFrame(rows, "k string, Desde timestamp_ntz, Hasta timestamp_ntz"), ["k"]).collect()
+    assert {tuple(r) for r in found} == {("a", day(1), day(5)), ("a", day(7), None), (None, day(1), day(2))} and len(found) == 3

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnolog.operators.conform import conform_layout
@@ -30,6 +30,34 @@ def corrections_in_force(corrections: DataFrame, correction_rows: DataFrame, ori
             .agg(F.max(F.struct("arrived_at", "correction_id"))["correction_id"].alias("correction_id")))
 
 
+def version_periods(files: DataFrame, corrections: DataFrame, correction_rows: DataFrame, originals: DataFrame) -> DataFrame:
+    """When each version of a file was in force: ``file_id``, ``correction_id``, ``Desde`` and ``Hasta``.
+
+    ``files`` has the ``file_id`` and ``arrived_at`` of those that count themselves; their first
+    version has no ``correction_id``. ``Hasta`` is null while a version is in force. Versions that
+    another one replaced at the instant of their arrival are left out.
+    """
+    filled = correction_rows.select("correction_id").distinct()
+    later = (corrections.filter("arrived_at IS NOT NULL").join(originals, "file_id").join(filled, "correction_id", "left_semi")
+             .select(F.col("original_id").alias("file_id"), "correction_id", F.col("arrived_at").alias("Desde")))
+    first = files.select("file_id", F.lit(None).cast("bigint").alias("correction_id"), F.col("arrived_at").alias("Desde"))
+    # A correction replaces its file even if that should arrive later, and of two at one instant the larger id counts.
+    order = Window.partitionBy("file_id").orderBy(F.col("correction_id").isNotNull(), "Desde", "correction_id")
+    ends = first.unionByName(later).withColumn("Hasta", F.lead("Desde").over(order))
+    return ends.filter("Hasta IS NULL OR Hasta > Desde")
+
+
+def merged_periods(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The unbroken periods of each distinct combination of ``keys``, nulls counting as equal."""
+    order = Window.partitionBy(*keys).orderBy("Desde", "_end")
+    end = F.coalesce("Hasta", F.lit("9999-12-31 23:59:59").cast("timestamp_ntz"))
+    before = F.max("_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = rows.dropDuplicates([*keys, "Desde", "Hasta"]).withColumn("_end", end).withColumn(
+        "_apart", F.coalesce((F.col("Desde") > before).cast("int"), F.lit(1)))
+    return (apart.withColumn("_number", F.sum("_apart").over(order)).groupBy(*keys, "_number")
+            .agg(F.min("Desde").alias("Desde"), F.when(F.count("Hasta") == F.count(F.lit(1)), F.max("Hasta")).alias("Hasta")).drop("_number"))
+
+
 def _field(spec: LayoutSpec, header: str) -> Column:
     """The column of ``correction_rows`` that holds what a file of the layout has under ``header``."""
     if header == REJECTED:

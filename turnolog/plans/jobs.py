@@ -548,7 +548,9 @@ def master_upsert_by_source(spark: SparkSession, tables: str, store: str | None
     fresh = land.master
     if not is_written(spark, path):
         # A new store starts from the prior master, one folder per label.
-        consolidate.distinct_records(land.master_prior).write.partitionBy("Origen").parquet(path)
+        # A run that was stopped here may have left a part of the labels.
+        (consolidate.distinct_records(land.master_prior).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("Origen").parquet(path))
     (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("Origen").parquet(path))
     stored = spark.read.parquet(path).select(*MASTER_COLUMNS)

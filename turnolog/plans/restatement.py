@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from turnolog.operators.deliveries import redelivered_files
 from turnolog.operators.joins import join_small
 from turnolog.plans.landing import Landing
 from turnolog.session import run_folder, saved
+from turnolog.sources.layouts import MASTER_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -69,3 +71,38 @@ def file_content_drift(spark: SparkSession, tables: str) -> DataFrame:
               for rows in (land.conformed_a, land.conformed_b.dropDuplicates(["file_id", "line_no"]), land.conformed_c)]
     after = restate.conformed_corrections(correction_rows, in_force, land.export_files)
     return restate.content_drift(before[0].unionByName(before[1]).unionByName(before[2]), after, land.export_files)
+
+
+def master_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Every row that the restated master ever held, with each period from ``Desde`` until before ``Hasta``.
+
+    ``Hasta`` is null for rows that it holds now. The table is written to ``output``.
+    """
+    land = Landing(spark, tables)
+    correction_rows = land.table("correction_rows")
+    loadable = land.export_files.join(land.loadable().select("file_id"), "file_id", "left_semi")
+    copies = saved(redelivered_files(loadable, land.layout_a_rows, land.layout_b_rows, land.layout_c_lines, same_label=False)
+                   .select("file_id", "original_id"), "copies")
+    originals = land.export_files.select("file_id").join(copies, "file_id", "left").select(
+        "file_id", F.coalesce("original_id", "file_id").alias("original_id"))
+    periods = saved(restate.version_periods(loadable.join(copies, "file_id", "left_anti"), land.table("corrections"), correction_rows, originals),
+                    "version-periods")
+
+    span = ["Desde", "Hasta"]
+    files = periods.filter("correction_id IS NULL").select("file_id", *span)
+    parts = [join_small(rows, files, "file_id").select(*MASTER_COLUMNS, *span) for rows in (land.conformed_a, land.conformed_b, land.conformed_c)]
+    # Each correction is conformed as a file of its own, under its own id.
+    corrected = periods.filter("correction_id IS NOT NULL").join(land.export_files.select("file_id", "layout", "source_label"), "file_id").select(
+        F.col("correction_id").alias("file_id"), "correction_id", "layout", "source_label", *span)
+    rows = restate.conformed_corrections(correction_rows, corrected.select("file_id", "correction_id"), corrected)
+    parts.append(join_small(rows, corrected.select("file_id", *span), "file_id").select(*MASTER_COLUMNS, *span))
+    output = output or run_folder(spark, "master-history")
+    restate.merged_periods(reduce(DataFrame.unionByName, parts), list(MASTER_COLUMNS)).write.mode("overwrite").parquet(output)
+    log.info("history of the master written to %s", output)
+    return spark.read.parquet(output)
+
+
+def master_as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The master as it stood at ``moment``, from its ``history``."""
+    at = F.lit(moment).cast("timestamp_ntz")
+    return history.filter((F.col("Desde") <= at) & (F.col("Hasta").isNull() | (F.col("Hasta") > at))).select(*MASTER_COLUMNS)
