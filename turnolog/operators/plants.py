@@ -57,3 +57,30 @@ def rejection_trend(counts: DataFrame, export_files: DataFrame) -> DataFrame:
                     F.sum("n").alias("Registros")).withColumn("Tasa", rejection_rate()))
     last = F.lag("Tasa").over(Window.partitionBy("Planta", "Maquina").orderBy("Mes"))
     return monthly.withColumn("Cambio", F.col("Tasa") - last)
+
+
+def control_chart(counts: DataFrame, export_files: DataFrame) -> DataFrame:
+    """Each machine's daily rejection rate with limits three deviations from its centre.
+
+    ``counts`` is as for ``rejection_trend``; days without approved pieces are not listed. The
+    deviation is the binomial one of a day's pieces times a factor for how much the machine's
+    rates really change from day to day, since large days vary more than chance alone
+    would have it. Machines with one day, or that reject none or all, have no limits.
+    """
+    days = (with_plant(counts.filter("Maquina IS NOT NULL"), export_files)
+            .groupBy("Planta", machine_fold_key(F.col("Maquina")).alias("Clave"), "Fecha")
+            .agg(total("aprobada").alias("Aprobadas"), total("rechazada").alias("Rechazadas"), F.max(is_real_iso_date("Fecha")).alias("_real"))
+            .filter("_real AND Aprobadas > 0"))
+    machine = Window.partitionBy("Planta", "Clave")
+    centre = total("Rechazadas", machine).cast("double") / total("Aprobadas", machine)
+    rates = (days.withColumn("Dia", F.try_to_date("Fecha", "yyyy-MM-dd")).withColumn("Tasa", rejection_rate()).withColumn("Centro", centre)
+             .withColumn("_s", F.when((F.col("Centro") > 0) & (F.col("Centro") < 1),
+                                      F.sqrt(F.col("Centro") * (1 - F.col("Centro")) / F.col("Aprobadas"))))
+             .withColumn("_z", (F.col("Tasa") - F.col("Centro")) / F.col("_s"))
+             .withColumn("_change", F.abs(F.col("_z") - F.lag("_z").over(machine.orderBy("Dia")))))
+    reach = 3 * F.col("_s") * F.avg("_change").over(machine) / 1.128
+    return (rates.withColumn("_reach", reach)
+            .withColumn("Limite_Inferior", F.when(F.col("_reach").isNotNull(), F.greatest(F.col("Centro") - F.col("_reach"), F.lit(0.0))))
+            .withColumn("Limite_Superior", F.col("Centro") + F.col("_reach"))
+            .select("Planta", "Clave", "Dia", "Aprobadas", "Rechazadas", "Tasa", "Centro", "Limite_Inferior", "Limite_Superior",
+                    F.coalesce((F.col("Tasa") < F.col("Limite_Inferior")) | (F.col("Tasa") > F.col("Limite_Superior")), F.lit(False)).alias("Fuera")))

@@ -88,15 +88,18 @@ def total_rejected(files_c: DataFrame, counts: DataFrame) -> DataFrame:
     return per_file_count(files_c, agg, "rechazadas")
 
 
+def other_reading(text: Column) -> Column:
+    """The month-first date, as ISO text, of a stripped value that reads as another date day-first; else null."""
+    day_first, month_first = parse_date_with(text, "%d/%m/%Y"), parse_date_with(text, "%m/%d/%Y")
+    return F.when(day_first != month_first, F.date_format(month_first, "yyyy-MM-dd"))
+
+
 def ambiguous_dates(files_ab: DataFrame, raw_dates: DataFrame) -> DataFrame:
     """Per file, raw dates that read as two different real dates day- and month-first.
 
     ``raw_dates`` holds ``file_id`` and ``raw``. Only files in ``files_ab`` count.
     """
-    text = strip("raw")
-    day_first = parse_date_with(text, "%d/%m/%Y")
-    month_first = parse_date_with(text, "%m/%d/%Y")
-    amb = raw_dates.filter(day_first.isNotNull() & month_first.isNotNull() & (day_first != month_first))
+    amb = raw_dates.filter(other_reading(strip("raw")).isNotNull())
     agg = (amb.join(files_ab.select("file_id"), "file_id", "left_semi")
            .groupBy("file_id")
            .agg(F.count(F.lit(1)).alias("ambiguas"), F.count_distinct("raw").alias("distintas")))

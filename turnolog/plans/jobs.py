@@ -19,10 +19,11 @@ from turnolog.functions.cleaning import (clean_quantity as clean_quantity_expr,
                                          normalize_date as normalize_date_expr,
                                          normalize_machine as normalize_machine_expr,
                                          normalize_product as normalize_product_expr)
+from turnolog.functions.labels import label_month
 from turnolog.functions.text import is_null_token
 from turnolog.functions.totals import total
 from turnolog.operators import analytics, consolidate, deliveries, graph, kpis, matching, merge, plants, quality
-from turnolog.operators.conform import conform_layout
+from turnolog.operators.conform import STRIPPED_DATE, conform_layout
 from turnolog.plans.landing import Landing
 from turnolog.session import checkpoint_root, is_written, run_folder, saved
 from turnolog.sources import csvfiles
@@ -453,13 +454,47 @@ def rejection_rate(spark: SparkSession, tables: str, by: str) -> DataFrame:
     return per.withColumn("Tasa", plants.rejection_rate())
 
 
+def _daily_c_counts(land: Landing) -> DataFrame:
+    """Machine, date, approved and rejected pieces of every legacy record that counts."""
+    return _counted_c_records(land).select(
+        "file_id", normalize_machine_expr(F.col("maquina")).alias("Maquina"), normalize_date_expr("fecha").alias("Fecha"),
+        coerce_integer_expr("cant_aprobada").alias("aprobada"), coerce_integer_expr("cant_rechazada").alias("rechazada"))
+
+
 def shift_level_rejection_trend(spark: SparkSession, tables: str) -> DataFrame:
     """Rejection rate per plant, machine and month of the legacy records, with its change."""
     land = Landing(spark, tables)
-    counts = _counted_c_records(land).select(
-        "file_id", normalize_machine_expr(F.col("maquina")).alias("Maquina"), normalize_date_expr("fecha").alias("Fecha"),
-        coerce_integer_expr("cant_aprobada").alias("aprobada"), coerce_integer_expr("cant_rechazada").alias("rechazada"))
-    return plants.rejection_trend(counts, land.export_files)
+    return plants.rejection_trend(_daily_c_counts(land), land.export_files)
+
+
+def rejection_control_chart(spark: SparkSession, tables: str) -> DataFrame:
+    """Each machine's daily rejection rate with control limits, and the days beyond them."""
+    land = Landing(spark, tables)
+    return plants.control_chart(_daily_c_counts(land), land.export_files)
+
+
+def master_dates_resolved(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """The master with month-first dates where only that reading fits the month of the file's label.
+
+    ``output`` receives ``master/``, ordered by date, and ``redated/``, each record whose date
+    changed with its file, line and both dates.
+    """
+    land = Landing(spark, tables)
+    out = (output or run_folder(spark, "dates-resolved")).rstrip("/")
+    other = quality.other_reading(F.col(STRIPPED_DATE)).alias("Fecha_Mes_Primero")
+    parts = [conform_layout(land.export_files, rows, spec, broadcast=land.listing_fits, measures=(other,))
+             for rows, spec in ((land.layout_a_rows, LAYOUT_A), (land.layout_b_rows, LAYOUT_B), (land.layout_c_lines, LAYOUT_C))]
+    month = label_month("Origen")
+    fits = [F.trunc(F.to_date(c, "yyyy-MM-dd"), "month") == month for c in ("Fecha", "Fecha_Mes_Primero")]
+    # A second reading exists only where the first is a date as well.
+    better = F.coalesce(F.when(F.col("Fecha_Mes_Primero").isNotNull(), ~fits[0] & fits[1]), F.lit(False))
+    rows = saved(parts[0].unionByName(parts[1]).unionByName(parts[2]).withColumn("_better", better), "rows-with-both-dates")
+    (rows.filter("_better").select("file_id", "line_no", "Fecha", "Fecha_Mes_Primero")
+     .write.mode("overwrite").parquet(f"{out}/redated"))
+    resolved = rows.withColumn("Fecha", F.when(F.col("_better"), F.col("Fecha_Mes_Primero")).otherwise(F.col("Fecha")))
+    consolidate.write_master(consolidate.distinct_records(resolved), f"{out}/master")
+    log.info("master with resolved dates written to %s", out)
+    return spark.read.parquet(f"{out}/master")
 
 
 def machine_idle_spans(spark: SparkSession, tables: str) -> DataFrame:
