@@ -2,6 +2,10 @@
 
 Each stage takes (spark, docs, folder) and returns a DataFrame; its result is
 written as Parquet and read again as the next stage's ``docs``.
+
+Defined results for odd input: null and empty texts are too short and go in the first
+stage; null languages and sources are groups of their own; of repeated rows one stays;
+all other columns are kept, whatever their names; an empty table gives an empty table.
 """
 
 from __future__ import annotations
