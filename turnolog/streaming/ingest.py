@@ -1,14 +1,14 @@
 """Continuous ingest of export files as they land.
 
 The stream is the landing listing itself: each time export files arrive, a
-notice (rows of the ``export_files`` schema) is dropped in a notices folder.
+notice (rows of the ``export_files`` schema, one for each file) is dropped in a notices folder.
 A Structured Streaming query reads new notices in arrival order and, for
 each micro-batch, conforms the rows of the announced files from the row
 tables and merges them into the master:
 
 * the master is a Parquet data set partitioned by ``Origen`` and ``batch``;
-  a batch writes only the records that no earlier batch holds (a null-safe
-  anti-join restricted, by partition pruning, to the labels in the batch),
+  a batch writes only the records that no earlier batch holds (one aggregate over
+  both, restricted by partition pruning to the labels in the batch),
   so the union of all batches is the de-duplicated master;
 * every batch writes its own ``batch=<id>`` partitions with dynamic
   partition overwrite and compares only against batches before it, so a
@@ -32,7 +32,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from turnolog.functions.totals import total
 from turnolog.operators.conform import conform_layout
-from turnolog.operators.consolidate import distinct_records
+from turnolog.operators.consolidate import union_sources
+from turnolog.operators.joins import fits_broadcast
 from turnolog.sources.files import classify_files
 from turnolog.sources.layouts import LAYOUT_A, LAYOUT_B, LAYOUT_C, MASTER_COLUMNS
 from turnolog.sources.tables import read_table
@@ -92,24 +93,23 @@ def merge_batch(spark: SparkSession, notices: DataFrame, batch_id: int, tables:
      .partitionBy("batch").parquet(paths.errors))
     files = audit.filter(F.col("loadable")).select("file_id", "layout", "source_label", "header",
                                                    "arrived_at").cache()
-    # A micro-batch announces at most files_per_batch files, so their ids are a
-    # short literal list; as a scan filter it lets the row tables skip every
-    # row group and partition that holds other files.
-    ids = [r["file_id"] for r in files.select("file_id").collect()]
+    # The bounds let the scans skip row groups of other files; the join picks the rows.
+    first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+    small = fits_broadcast(files)
     parts = []
     for spec, table in _ROW_TABLES:
-        rows = read_table(spark, tables, table).filter(F.col("file_id").isin(ids))
+        rows = read_table(spark, tables, table).filter(F.col("file_id").between(first, last))
         parts.append(conform_layout(notices, rows, spec, files.filter(F.col("layout") == spec.layout),
-                                    broadcast=True)
-                     .select(*MASTER_COLUMNS))
-    fresh = distinct_records(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+                                    broadcast=small))
+    rows = union_sources(*parts).withColumn("_held", F.lit(False))
     held = _read_or_none(spark, paths.master, MASTER_SCHEMA)
     if held is not None:
-        labels = files.select(F.col("source_label").alias("Origen")).distinct()
-        earlier = (held.filter(F.col("batch") < batch_id)
-                   .join(F.broadcast(labels), "Origen", "left_semi")
-                   .select(*MASTER_COLUMNS))
-        fresh = fresh.subtract(earlier)
+        labels = [r["source_label"] for r in files.select("source_label").distinct().collect()]
+        earlier = held.filter((F.col("batch") < batch_id) & F.col("Origen").isin(labels))
+        rows = rows.unionByName(earlier.select(*MASTER_COLUMNS, F.lit(True).alias("_held")))
+    # One aggregate drops copies and held records alike. A join would broadcast the held
+    # ones while their files are small, though they are many times larger in memory.
+    fresh = rows.groupBy(*MASTER_COLUMNS).agg(F.max("_held").alias("_held")).filter(~F.col("_held")).drop("_held")
     added = fresh.withColumn("batch", F.lit(batch_id).cast("bigint"))
     (added.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("Origen", "batch").parquet(paths.master))
