@@ -31,3 +31,12 @@ def test_contents_are_hashed_once_to_find_redelivered_files(spark):
     found = deliveries.redelivered_files(files, a, b, c)
     assert times_made(found, "xxhash64(") == 0
     assert [(r["file_id"], r["original_id"]) for r in found.collect()] == [(2, 1)]
+
+
+def test_tables_that_are_joined_to_their_own_figures_are_made_once(master):
+    assert times_made(analytics.quantity_outliers(master)) == 0
+    assert times_made(matching.product_catalog(master)) == 0
+    assert times_made(matching.operator_identities(master)) == 0
+    versions = master.withColumn("file_id", F.lit(1))
+    files = master.sparkSession.sql("SELECT 1 AS file_id, 'A' AS layout, 'Enero 2026' AS source_label")
+    assert times_made(restate.content_drift(versions, versions.filter("Cantidad > 1"), files)) == 0

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from turnolog.functions.text import is_iso_date, is_real_iso_date
 from turnolog.functions.totals import exact_sum, total
 from turnolog.operators.joins import join_small
+from turnolog.session import saved
 from turnolog.sources.layouts import MASTER_COLUMNS
 
 
@@ -84,12 +85,13 @@ def quantity_outliers(master: DataFrame, threshold: float = 3.5, accuracy: int =
     against a positive median, is flagged as a likely unit or typing error.
     """
     keys = ["Maquina", "Producto"]
-    rows = master.filter(F.col("Maquina").isNotNull() & F.col("Producto").isNotNull())
-    med = (rows.groupBy(*keys)
-           .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("Cantidad", 0.5, accuracy).alias("mediana")))
+    # The rows and both figures are read several times; each is made once.
+    rows = saved(master, "outlier-rows").filter(F.col("Maquina").isNotNull() & F.col("Producto").isNotNull())
+    med = saved(rows.groupBy(*keys)
+                .agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("Cantidad", 0.5, accuracy).alias("mediana")), "medians")
     with_med = join_small(rows, med, keys)
-    mad = (with_med.groupBy(*keys)
-           .agg(F.percentile_approx(F.abs(F.col("Cantidad") - F.col("mediana")), 0.5, accuracy).alias("mad")))
+    mad = saved(with_med.groupBy(*keys)
+                .agg(F.percentile_approx(F.abs(F.col("Cantidad") - F.col("mediana")), 0.5, accuracy).alias("mad")), "deviations")
     scored = join_small(with_med, mad, keys).withColumn(
         "z", F.when(F.col("mad") > 0,
                     F.abs(F.col("Cantidad") - F.col("mediana")) / (F.lit(1.4826) * F.col("mad"))))

@@ -17,6 +17,7 @@ from turnolog.functions.text import WS_CLASS, strip
 from turnolog.functions.totals import exact_sum, total
 from turnolog.operators.kpis import name_fold_key
 from turnolog.operators.ordering import with_positions
+from turnolog.session import saved
 
 # Accented capitals and their plain letters, in matching order.
 _ACCENTED = "ÁÀÂÄÉÈÊËÍÌÎÏÓÒÔÖÚÙÛÜÑÇ"
@@ -82,10 +83,13 @@ def same_people(spellings: DataFrame) -> DataFrame:
 
 
 def counted_spellings(master: DataFrame, column: str, key) -> DataFrame:
-    """Each distinct spelling of ``column`` with its rows, pieces and ``clave``."""
-    return (master.filter(F.col(column).isNotNull()).groupBy(column)
-            .agg(F.count(F.lit(1)).alias("filas"), exact_sum("Cantidad").alias("piezas"))
-            .withColumn("clave", key(F.col(column))))
+    """Each distinct spelling of ``column`` with its rows, pieces and ``clave``.
+
+    The table is written once, since its readers join it to figures of its own.
+    """
+    return saved(master.groupBy(column)
+                 .agg(F.count(column).alias("filas"), exact_sum("Cantidad").alias("piezas")).filter("filas > 0")
+                 .withColumn("clave", key(F.col(column))), "spellings")
 
 
 def with_canonical(spellings: DataFrame, column: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from turnolog.operators.conform import conform_layout
 from turnolog.operators.joins import join_small
+from turnolog.session import saved
 from turnolog.sources.layouts import APPROVED, CANONICAL, PRESETS, REJECTED, LayoutSpec, table_column
 
 
@@ -85,7 +86,7 @@ def content_drift(before: DataFrame, after: DataFrame, files: DataFrame) -> Data
     """
     rows = before.select("file_id", *CANONICAL, F.lit(1).alias("n"), F.lit(0).alias("m")).unionByName(
         after.select("file_id", *CANONICAL, F.lit(0).alias("n"), F.lit(1).alias("m")))
-    counts = rows.groupBy("file_id", *CANONICAL).agg(F.sum("n").alias("n"), F.sum("m").alias("m"))
+    counts = saved(rows.groupBy("file_id", *CANONICAL).agg(F.sum("n").alias("n"), F.sum("m").alias("m")), "row-counts-of-versions")
     changed = counts.filter("n != m").select("file_id").distinct()
     cells = F.explode(F.array(*[F.struct(F.lit(c).alias("Columna"), F.col(c).cast("string").alias("valor")) for c in CANONICAL]))
     values = (join_small(counts, changed, "file_id", "left_semi").select("file_id", "n", "m", cells.alias("cell"))
