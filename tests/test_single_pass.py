@@ -40,3 +40,14 @@ def test_tables_that_are_joined_to_their_own_figures_are_made_once(master):
     versions = master.withColumn("file_id", F.lit(1))
     files = master.sparkSession.sql("SELECT 1 AS file_id, 'A' AS layout, 'Enero 2026' AS source_label")
     assert times_made(restate.content_drift(versions, versions.filter("Cantidad > 1"), files)) == 0
+
+
+def test_facts_give_the_master_back_only_if_every_row_agrees(master):
+    dimensions = {c: star.grown(None, master, c) for c in star.DIMENSIONS}
+    facts = star.fact_table(master, dimensions)
+    assert star.gives_back(facts, dimensions, master)
+    assert sorted(map(str, star.with_values(facts, dimensions).collect())) == sorted(map(str, master.collect()))
+    assert not star.gives_back(facts.filter("Cantidad != 7"), dimensions, master)
+    assert not star.gives_back(facts.unionByName(facts.limit(1)), dimensions, master)
+    twice = dimensions["Maquina"].unionByName(dimensions["Maquina"].limit(1))
+    assert not star.gives_back(facts, dimensions | {"Maquina": twice}, master)

@@ -50,6 +50,21 @@ def with_values(facts: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame
     return out.select(*MASTER_COLUMNS)
 
 
+def gives_back(facts: DataFrame, dimensions: dict[str, DataFrame], master: DataFrame) -> bool:
+    """Whether ``facts`` joined to ``dimensions`` are the rows of ``master``, each as often as there.
+
+    If every value has one key and every key one value, the rows agree exactly when their keys
+    do, and keys are much shorter to compare than values.
+    """
+    if not all(d.groupBy(c).count().filter("count > 1").isEmpty() for d in dimensions.values() for c in ("Valor", "Clave")):
+        return False
+    keys = [f"Clave_{c}" for c in dimensions]
+    wanted = fact_table(master, dimensions).withColumn("_n", F.lit(1))
+    both = wanted.unionByName(facts.select(*keys, "Cantidad", F.lit(-1).alias("_n")))
+    lacking = " OR ".join(f"{k} IS NULL" for k in keys)
+    return both.groupBy(*keys, "Cantidad").agg(F.sum("_n").alias("_n")).filter(f"_n != 0 OR {lacking}").isEmpty()
+
+
 def member_report(facts: DataFrame, dimensions: dict[str, DataFrame], before: dict[str, DataFrame]) -> DataFrame:
     """Every member with its key, whether it is new since ``before``, and its rows and pieces in ``facts``."""
     parts = []

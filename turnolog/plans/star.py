@@ -10,7 +10,6 @@ from turnolog.operators import star
 from turnolog.plans import jobs
 from turnolog.plans.landing import Landing
 from turnolog.session import run_folder
-from turnolog.sources.layouts import MASTER_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -26,9 +25,7 @@ def publish(spark: SparkSession, master: DataFrame, output: str, earlier: str |
         star.grown(old, master, column).write.parquet(f"{output}/{column}")
         dimensions[column] = spark.read.parquet(f"{output}/{column}")
     star.fact_table(master, dimensions).write.parquet(f"{output}/facts")
-    back = star.with_values(spark.read.parquet(f"{output}/facts"), dimensions)
-    rows = master.select(*MASTER_COLUMNS)
-    if not (back.exceptAll(rows).isEmpty() and rows.exceptAll(back).isEmpty()):
+    if not star.gives_back(spark.read.parquet(f"{output}/facts"), dimensions, master):
         raise ValueError(f"the star schema in {output} does not give the master back")
     return dimensions
 
