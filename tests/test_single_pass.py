@@ -51,3 +51,16 @@ def test_facts_give_the_master_back_only_if_every_row_agrees(master):
     assert not star.gives_back(facts.unionByName(facts.limit(1)), dimensions, master)
     twice = dimensions["Maquina"].unionByName(dimensions["Maquina"].limit(1))
     assert not star.gives_back(facts, dimensions | {"Maquina": twice}, master)
+
+
+
+def test_null_names_are_left_out_without_making_names_twice(master):
+    found = kpis.production_by_product(master)
+    assert times_made(found) <= 4
+    assert {(r["Producto"], r["Total_Piezas"], r["Maquinas"]) for r in found.collect()} == {("Eje", 12, 1), ("Eje ", 1, 1)}
+    found = kpis.name_conflicts(master, "Producto", kpis.name_fold_key)
+    assert times_made(found) <= 4
+    assert [tuple(r) for r in found.collect()] == [("EJE", ["Eje", "Eje "], 3)]
+    found = kpis.monthly_production_by_machine(master)
+    assert times_made(found) <= 4
+    assert [tuple(r) for r in found.collect()] == [("Cnc", "2026-01", 12, 2)]
