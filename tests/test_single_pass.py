@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from turnolog.operators import analytics, deliveries, kpis, matching, restate, star
+from turnolog.operators import analytics, deliveries, graph, kpis, matching, restate, star
 from turnolog.operators.consolidate import distinct_records
 
 
@@ -64,3 +64,12 @@ def test_null_names_are_left_out_without_making_names_twice(master):
     found = kpis.monthly_production_by_machine(master)
     assert times_made(found) <= 4
     assert [tuple(r) for r in found.collect()] == [("Cnc", "2026-01", 12, 2)]
+
+
+def test_totals_leave_out_null_names_without_making_names_twice(master):
+    for found, rows in ((kpis.operator_totals(master), [("Ana", 6, 2, 3.0), ("Eva", 7, 1, 7.0)]),
+                        (kpis.machine_totals(master), [("Cnc", 13, 3)]), (kpis.machine_grand_total(master), [(13,)]),
+                        (kpis.operator_by_machine(master), [("Ana", "Cnc", 6, 2), ("Eva", "Cnc", 7, 1)]),
+                        (graph.memberships(master).select("Operador", "slot.Fecha"), [("Ana", "2026-01-02"), ("Ana", "2026-02-30"), ("Eva", "2026-01-03")])):
+        assert times_made(found) <= 4
+        assert sorted(map(tuple, found.collect())) == rows

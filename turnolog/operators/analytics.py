@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from turnolog.functions.text import is_iso_date, is_real_iso_date
 from turnolog.functions.totals import exact_sum, total
 from turnolog.operators.joins import join_small
+from turnolog.operators.kpis import per_name
 from turnolog.session import saved
 from turnolog.sources.layouts import MASTER_COLUMNS
 
@@ -25,8 +26,7 @@ def approx_quantiles_by_machine(master: DataFrame, accuracy: int = 10_000) -> Da
     With ``accuracy`` 10,000 the rank error is at most 1/10,000 of the records.
     """
     q = F.percentile_approx("Cantidad", [0.5, 0.9, 0.99], accuracy)
-    return (master.filter(F.col("Maquina").isNotNull()).groupBy("Maquina")
-            .agg(F.count(F.lit(1)).alias("Registros"), q.alias("_q"))
+    return (per_name(master, ["Maquina"], F.count(F.lit(1)).alias("Registros"), q.alias("_q"))
             .select("Maquina", "Registros",
                     *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(("p50", "p90", "p99"))]))
 
@@ -37,8 +37,7 @@ def heavy_hitter_operators(master: DataFrame, share: float = 0.01) -> DataFrame:
     Counting per operator is a partially aggregated shuffle whose size is the
     number of operators, so the counts are exact rather than sketched.
     """
-    counts = (master.filter(F.col("Operador").isNotNull()).groupBy("Operador")
-              .agg(F.count(F.lit(1)).alias("filas")))
+    counts = per_name(master, ["Operador"], F.count(F.lit(1)).alias("filas"))
     # The row total is a single number, read once and used as a literal.
     n = master.count()
     return (counts.filter(F.col("filas") >= F.lit(share * n))
@@ -115,8 +114,7 @@ def monthly_forecast_by_machine(master: DataFrame) -> DataFrame:
     """
     # Daily totals first, with the date test as an aggregate output so it is
     # not pushed into the scan; then months from the real dates.
-    daily = (master.filter(F.col("Maquina").isNotNull()).groupBy("Maquina", "Fecha")
-             .agg(exact_sum("Cantidad").alias("piezas"), F.max(is_real_iso_date("Fecha")).alias("_real"))
+    daily = (per_name(master, ["Maquina", "Fecha"], exact_sum("Cantidad").alias("piezas"), F.max(is_real_iso_date("Fecha")).alias("_real"))
              .filter(F.col("_real")))
     month = F.substring("Fecha", 1, 7)
     monthly = daily.groupBy("Maquina", month.alias("mes")).agg(total("piezas").alias("piezas"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnolog.functions.text import is_iso_date
+from turnolog.operators.kpis import per_name
 from turnolog.session import saved
 
 log = logging.getLogger(__name__)
@@ -53,9 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def memberships(master: DataFrame) -> DataFrame:
     """Distinct ``(Operador, slot)`` pairs; a slot is one machine on one day written yyyy-MM-dd."""
     # The date test is an aggregate output so it is not pushed into the scan.
-    rows = master.filter(F.col("Operador").isNotNull() & F.col("Maquina").isNotNull())
-    pairs = (rows.groupBy("Operador", "Maquina", "Fecha").agg(F.max(is_iso_date("Fecha")).alias("_iso"))
-             .filter(F.col("_iso")))
+    pairs = per_name(master, ["Operador", "Maquina", "Fecha"], F.max(is_iso_date("Fecha")).alias("_iso")).filter(F.col("_iso"))
     return pairs.select("Operador", F.struct("Maquina", "Fecha").alias("slot"))
 
 
