@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from turnolog.operators import analytics, deliveries, graph, kpis, matching, restate, star
+from turnolog.operators import analytics, deliveries, graph, kpis, matching, plants, restate, star
 from turnolog.operators.consolidate import distinct_records
 
 
@@ -73,3 +73,12 @@ def test_totals_leave_out_null_names_without_making_names_twice(master):
                         (graph.memberships(master).select("Operador", "slot.Fecha"), [("Ana", "2026-01-02"), ("Ana", "2026-02-30"), ("Eva", "2026-01-03")])):
         assert times_made(found) <= 4
         assert sorted(map(tuple, found.collect())) == rows
+
+
+def test_totals_per_plant_leave_out_null_machines_without_making_names_twice(master):
+    files = master.sparkSession.sql("SELECT 1 AS file_id, 'PL001/a.csv' AS file_name")
+    rows = master.withColumn("file_id", F.lit(1))
+    found = kpis.production_by_plant_machine(rows, files)
+    assert times_made(found) <= 4
+    assert [tuple(r) for r in found.collect()] == [("PL001", "Cnc", 13, 3)]
+    assert times_made(plants.idle_spans(rows, files)) <= 4

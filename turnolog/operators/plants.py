@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from turnolog.functions.text import is_real_iso_date
 from turnolog.functions.totals import exact_sum, total
-from turnolog.operators.kpis import machine_fold_key
+from turnolog.operators.kpis import machine_fold_key, per_name
 from turnolog.sources.files import attach_files
 
 
@@ -27,9 +27,8 @@ def idle_spans(conformed: DataFrame, export_files: DataFrame) -> DataFrame:
     quantity; case, hyphens and spaces in its name do not matter. Days are made
     distinct first, so the window sees at most one row per machine and day.
     """
-    days = (with_plant(conformed.filter("Maquina IS NOT NULL").select("file_id", "Maquina", "Fecha"), export_files)
-            .groupBy("Planta", machine_fold_key(F.col("Maquina")).alias("Clave"), "Fecha")
-            .agg(F.max(is_real_iso_date("Fecha")).alias("_real")).filter("_real")
+    days = (per_name(with_plant(conformed.select("file_id", "Maquina", "Fecha"), export_files).withColumn("Clave", machine_fold_key(F.col("Maquina"))),
+                     ["Clave", "Fecha"], F.max(is_real_iso_date("Fecha")).alias("_real"), by=("Planta",)).filter("_real")
             .select("Planta", "Clave", F.try_to_date("Fecha", "yyyy-MM-dd").alias("_day")))
     before = F.lag("_day").over(Window.partitionBy("Planta", "Clave").orderBy("_day"))
     return (days.withColumn("_before", before).filter(F.date_diff("_day", "_before") > 1)
@@ -49,9 +48,8 @@ def rejection_trend(counts: DataFrame, export_files: DataFrame) -> DataFrame:
     ``rechazada`` for every record. Records without a machine or a real date do
     not count; months without records get no row.
     """
-    daily = (with_plant(counts.filter("Maquina IS NOT NULL"), export_files).groupBy("Planta", "Maquina", "Fecha")
-             .agg(exact_sum("aprobada").alias("a"), exact_sum("rechazada").alias("r"), F.count(F.lit(1)).alias("n"),
-                  F.max(is_real_iso_date("Fecha")).alias("_real")).filter("_real"))
+    daily = per_name(with_plant(counts, export_files), ["Maquina", "Fecha"], exact_sum("aprobada").alias("a"), exact_sum("rechazada").alias("r"),
+                     F.count(F.lit(1)).alias("n"), F.max(is_real_iso_date("Fecha")).alias("_real"), by=("Planta",)).filter("_real")
     monthly = (daily.groupBy("Planta", "Maquina", F.substring("Fecha", 1, 7).alias("Mes"))
                .agg(total("a").alias("Aprobadas"), total("r").alias("Rechazadas"),
                     F.sum("n").alias("Registros")).withColumn("Tasa", rejection_rate()))
@@ -67,9 +65,8 @@ def control_chart(counts: DataFrame, export_files: DataFrame) -> DataFrame:
     rates really change from day to day, since large days vary more than chance alone
     would have it. Machines with one day, or that reject none or all, have no limits.
     """
-    days = (with_plant(counts.filter("Maquina IS NOT NULL"), export_files)
-            .groupBy("Planta", machine_fold_key(F.col("Maquina")).alias("Clave"), "Fecha")
-            .agg(total("aprobada").alias("Aprobadas"), total("rechazada").alias("Rechazadas"), F.max(is_real_iso_date("Fecha")).alias("_real"))
+    days = (per_name(with_plant(counts, export_files).withColumn("Clave", machine_fold_key(F.col("Maquina"))), ["Clave", "Fecha"],
+                     total("aprobada").alias("Aprobadas"), total("rechazada").alias("Rechazadas"), F.max(is_real_iso_date("Fecha")).alias("_real"), by=("Planta",))
             .filter("_real AND Aprobadas > 0"))
     machine = Window.partitionBy("Planta", "Clave")
     centre = total("Rechazadas", machine).cast("double") / total("Aprobadas", machine)
