@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from turnolog.operators import analytics, deliveries, graph, kpis, matching, plants, restate, star
-from turnolog.operators.consolidate import distinct_records
+from turnolog.operators.consolidate import distinct_records, distinct_stored_records
 
 
 @pytest.fixture(scope="module")
@@ -82,3 +82,12 @@ def test_totals_per_plant_leave_out_null_machines_without_making_names_twice(mas
     assert times_made(found) <= 4
     assert [tuple(r) for r in found.collect()] == [("PL001", "Cnc", 13, 3)]
     assert times_made(plants.idle_spans(rows, files)) <= 4
+
+
+def test_rows_of_a_stored_table_are_dealt_out_before_copies_are_sought(spark, master):
+    path = f"{spark.conf.get('spark.checkpoint.dir')}/stored-records"
+    master.unionByName(master).write.mode("overwrite").parquet(path)
+    found = distinct_stored_records(spark.read.parquet(path))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert sorted(map(str, found.collect())) == sorted(map(str, master.collect()))
