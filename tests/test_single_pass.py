@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from turnolog.operators import analytics, deliveries, graph, kpis, matching, plants, restate, star
 from turnolog.operators.consolidate import distinct_records, distinct_stored_records
+from turnolog.sources.tables import spread_thin_scan
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +92,11 @@ def test_rows_of_a_stored_table_are_dealt_out_before_copies_are_sought(spark, ma
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
     assert sorted(map(str, found.collect())) == sorted(map(str, master.collect()))
+
+
+def test_only_scans_that_leave_most_cores_idle_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    path = f"{spark.conf.get('spark.checkpoint.dir')}/scans"
+    for files, splits in ((1, cores), (cores - 1, cores - 1)):
+        spark.range(100).repartition(files).write.mode("overwrite").parquet(f"{path}-{files}")
+        assert spread_thin_scan(spark.read.parquet(f"{path}-{files}")).rdd.getNumPartitions() == splits
