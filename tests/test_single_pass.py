@@ -100,3 +100,12 @@ def test_only_scans_that_leave_most_cores_idle_are_spread(spark):
     for files, splits in ((1, cores), (cores - 1, cores - 1)):
         spark.range(100).repartition(files).write.mode("overwrite").parquet(f"{path}-{files}")
         assert spread_thin_scan(spark.read.parquet(f"{path}-{files}")).rdd.getNumPartitions() == splits
+
+
+def test_periods_of_rows_are_merged_in_one_shuffle(master):
+    rows = master.selectExpr("*", "explode(array(1, 1, 2, 5)) AS d").selectExpr(
+        "Producto", "Operador", "make_timestamp_ntz(2026, 1, d, 0, 0, 0) AS Desde", "make_timestamp_ntz(2026, 1, d + 1, 0, 0, 0) AS Hasta")
+    rows = rows.filter("Operador = 'Eva'").coalesce(1).localCheckpoint()
+    found = restate.merged_periods(rows, ["Producto", "Operador"])
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r["Desde"].day, r["Hasta"].day) for r in found.collect()) == [(1, 3), (5, 6)]

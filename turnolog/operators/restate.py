@@ -53,7 +53,8 @@ def merged_periods(rows: DataFrame, keys: list[str]) -> DataFrame:
     order = Window.partitionBy(*keys).orderBy("Desde", "_end")
     end = F.coalesce("Hasta", F.lit("9999-12-31 23:59:59").cast("timestamp_ntz"))
     before = F.max("_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    apart = rows.dropDuplicates([*keys, "Desde", "Hasta"]).withColumn("_end", end).withColumn(
+    # A copy of a row starts within the row's own period, so it is merged like any other that overlaps.
+    apart = rows.withColumn("_end", end).withColumn(
         "_apart", F.coalesce((F.col("Desde") > before).cast("int"), F.lit(1)))
     return (apart.withColumn("_number", F.sum("_apart").over(order)).groupBy(*keys, "_number")
             .agg(F.min("Desde").alias("Desde"), F.when(F.count("Hasta") == F.count(F.lit(1)), F.max("Hasta")).alias("Hasta")).drop("_number"))
