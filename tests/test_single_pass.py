@@ -109,3 +109,12 @@ def test_periods_of_rows_are_merged_in_one_shuffle(master):
     found = restate.merged_periods(rows, ["Producto", "Operador"])
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert sorted((r["Desde"].day, r["Hasta"].day) for r in found.collect()) == [(1, 3), (5, 6)]
+
+
+def test_copies_are_sought_among_corrected_files_only(master):
+    rows = master.selectExpr("explode(array(1, 1, 2)) AS file_id", "Cantidad AS line_no", "*")
+    in_force = master.sparkSession.sql("SELECT 1 AS file_id, 7 AS correction_id")
+    found = restate.first_versions((rows.filter("false"), rows, rows.filter("false")), in_force)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [file_id") < plan.index("Join LeftSemi")
+    assert sorted((r["file_id"], r["line_no"]) for r in found.collect()) == [(1, 1), (1, 2), (1, 5), (1, 7)]

@@ -78,6 +78,14 @@ def conformed_corrections(correction_rows: DataFrame, in_force: DataFrame, files
     return reduce(DataFrame.unionByName, parts)
 
 
+def first_versions(conformed: tuple[DataFrame, DataFrame, DataFrame], in_force: DataFrame) -> DataFrame:
+    """The rows that the files corrected by ``in_force`` were delivered with, from the ``conformed`` rows of layouts A, B and C."""
+    a, b, c = [join_small(rows, in_force, "file_id", "left_semi") for rows in conformed]
+    # A row of layout B may have been landed twice under one line number. Such copies are
+    # sought among the corrected files only, so the rows of all others are never cleaned.
+    return a.unionByName(b.dropDuplicates(["file_id", "line_no"])).unionByName(c)
+
+
 def content_drift(before: DataFrame, after: DataFrame, files: DataFrame) -> DataFrame:
     """How the values of each column changed between two versions of files, per layout and label.
 

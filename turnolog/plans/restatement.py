@@ -66,11 +66,9 @@ def file_content_drift(spark: SparkSession, tables: str) -> DataFrame:
     correction_rows = land.table("correction_rows")
     own = land.loadable().select("file_id", F.col("file_id").alias("original_id"))
     in_force = saved(restate.corrections_in_force(land.table("corrections"), correction_rows, own), "corrections-in-force")
-    # A row of layout B may have been landed twice under one line number.
-    before = [join_small(rows, in_force, "file_id", "left_semi")
-              for rows in (land.conformed_a, land.conformed_b.dropDuplicates(["file_id", "line_no"]), land.conformed_c)]
+    before = restate.first_versions((land.conformed_a, land.conformed_b, land.conformed_c), in_force)
     after = restate.conformed_corrections(correction_rows, in_force, land.export_files)
-    return restate.content_drift(before[0].unionByName(before[1]).unionByName(before[2]), after, land.export_files)
+    return restate.content_drift(before, after, land.export_files)
 
 
 def master_history(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
