@@ -87,6 +87,10 @@ SPLIT_CASES = [
     (' "q" ,b', [' "q" ', "b"]),
     ("  spaced  ,\ttab", ["  spaced  ", "\ttab"]),
     ('"long ' + "x" * 5000 + '"', ["long " + "x" * 5000]),
+    (",a,,", ["", "a", "", ""]),
+    ("a\nb,c", ["a\nb", "c"]),
+    ('"a\nb,c",d', ["a\nb,c", "d"]),
+    ('"open,b"x,"c"', ['"open', 'b"x', "c"]),
 ]
 
 
