@@ -110,7 +110,9 @@ def merge_batch(spark: SparkSession, notices: DataFrame, batch_id: int, tables:
     # One aggregate drops copies and held records alike. A join would broadcast the held
     # ones while their files are small, though they are many times larger in memory.
     fresh = rows.groupBy(*MASTER_COLUMNS).agg(F.max("_held").alias("_held")).filter(~F.col("_held")).drop("_held")
-    added = fresh.withColumn("batch", F.lit(batch_id).cast("bigint"))
+    # Each label's records go to few files. Else every task writes one for each label, and the
+    # Spark driver lists the files of all batches again in every later batch.
+    added = fresh.withColumn("batch", F.lit(batch_id).cast("bigint")).hint("rebalance", "Origen")
     (added.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("Origen", "batch").parquet(paths.master))
     # The deltas read back only this batch's partitions instead of recomputing it.
