@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from turnolog.operators import analytics, deliveries, graph, kpis, matching, plants, restate, star
 from turnolog.operators.consolidate import distinct_records, distinct_stored_records
+from turnolog.plans.landing import Landing
 from turnolog.sources.tables import spread_thin_scan
 
 
@@ -55,6 +56,16 @@ def test_facts_give_the_master_back_only_if_every_row_agrees(master):
 
 
 
+def test_tasks_that_read_exports_hold_no_rows_to_find_copies(spark):
+    land = Landing(spark, "not read")
+    land.union = spark.sql("""SELECT '2026-01-02' AS Fecha, 'eje' AS Producto, id % 5 AS Cantidad, 'cnc' AS Maquina, 'ana' AS Operador,
+        'Enero 2026' AS Origen FROM range(20)""")
+    plan = land.master._jdf.queryExecution().executedPlan().toString()
+    reading = plan[plan.rindex("Exchange"):]
+    assert "Range" in reading and "Aggregate" not in reading
+    assert land.master.count() == 5
+
+
 def test_null_names_are_left_out_without_making_names_twice(master):
     found = kpis.production_by_product(master)
     assert times_made(found) <= 4
